@@ -71,6 +71,14 @@ def moment_aggs(prefix: str, volume: Column, price: Column, condition: Column |
     ]
 
 
+MOMENT_SUFFIXES = ["w", "n", "s1", "a", "b", "c", "inexact", "d1", "d2"]
+
+
+def moment_names(prefix: str) -> list[str]:
+    """Column names produced by :func:`moment_aggs`, in order."""
+    return [f"{prefix}_{s}" for s in MOMENT_SUFFIXES]
+
+
 def _int_div(col: Column, divisor: int) -> Column:
     """Integer part of ``col / divisor`` for an integral decimal, exactly."""
     # Decimal remainder is exact; subtracting it leaves an exact multiple.

@@ -36,7 +36,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
-from bookflow.operators.cycles import archive_cycles, cycle_regions, with_apply_order
+from bookflow.operators.cycles import cycle_regions, with_apply_order
 from bookflow.operators.dedup import by_order_id, first_seen
 from bookflow.session import cut_lineage
 from bookflow.sources.tables import BOOK_COLUMNS
@@ -93,13 +93,23 @@ class ArchiveReplay:
     (for example rows converted from landed pages).
     """
 
-    def __init__(self, cycles: DataFrame, snapshots: DataFrame | None = None, first_seen_rows: DataFrame | None = None):
+    def __init__(
+        self,
+        cycles: DataFrame,
+        snapshots: DataFrame | None = None,
+        first_seen_rows: DataFrame | None = None,
+        stored_as: str = "rows",
+        prechecked: dict[int, str] | None = None,
+    ):
         self.spark: SparkSession = cycles.sparkSession
         self.manifests = cycles
         if first_seen_rows is None:
             first_seen_rows = first_seen(by_order_id(snapshots))
         self.first_seen = first_seen_rows
-        arc = with_apply_order(archive_cycles(cycles))
+        # Reasons decided before the key-clash check (page and item rules of
+        # landed cycles); when given, they replace the null-value check.
+        self.prechecked = prechecked
+        arc = with_apply_order(cycles.where(F.col("stored_as") == stored_as))
         meta_rows = arc.select("cycle_id", "seq", "frame_ts", "scanner_id").orderBy("seq").collect()
         self._order = [(r.cycle_id, r.seq, r.frame_ts, r.scanner_id) for r in meta_rows]
         self.archive = arc.select("cycle_id", "seq", "frame_ts", "scanner_id", "regions")
@@ -213,6 +223,8 @@ class ArchiveReplay:
             self._clashes = None
             return self._validity
         null_cycles, cand = self._prepare()
+        if self.prechecked is not None:
+            null_cycles = set(self.prechecked)
         current = {cid: cid not in null_cycles for cid in ids}
         clashes = None
         for _ in range(len(ids) + 1):
@@ -225,7 +237,9 @@ class ArchiveReplay:
         self._clashes = clashes
         result = {}
         for cid in ids:
-            if cid in null_cycles:
+            if self.prechecked is not None and cid in self.prechecked:
+                result[cid] = (False, self.prechecked[cid])
+            elif cid in null_cycles:
                 result[cid] = (False, "null_value")
             elif not current[cid]:
                 result[cid] = (False, "key_clash")

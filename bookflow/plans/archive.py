@@ -12,9 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bookflow.operators import approx, quality, stats
+from bookflow.operators import book as bookops
 from bookflow.operators import cycles as cyc
-from bookflow.operators import dedup, stats
-from bookflow.operators.replay import ArchiveReplay
+from bookflow.operators import dedup
+from bookflow.operators import history as hist
+from bookflow.operators import snapshots as snaps
+from bookflow.operators.replay import ArchiveReplay, small
 from bookflow.session import scratch_path
 from bookflow.sinks import tables as sink
 from bookflow.sources import tables as src
@@ -140,4 +144,168 @@ def book_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return _replay(spark, base_dir).book()
 
 
-__all__ = [name for name in dir() if not name.startswith("_") and name not in {"DataFrame", "SparkSession", "F"}]
+# ------------------------------------------------------------------ history analytics
+
+
+def frame_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return hist.frame_summary(history_rows(spark, base_dir))
+
+
+def market_spread(spark: SparkSession, base_dir: str) -> DataFrame:
+    return hist.market_spread(history_rows(spark, base_dir))
+
+
+def latest_market_prices(spark: SparkSession, base_dir: str) -> DataFrame:
+    return hist.latest_market_prices(history_rows(spark, base_dir))
+
+
+def top_markets_by_volume(spark: SparkSession, base_dir: str) -> DataFrame:
+    return hist.top_markets_by_volume(history_rows(spark, base_dir))
+
+
+def price_change(spark: SparkSession, base_dir: str) -> DataFrame:
+    return hist.price_change(history_rows(spark, base_dir))
+
+
+def market_candles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return hist.market_candles(history_rows(spark, base_dir))
+
+
+def rolling_avg_price(spark: SparkSession, base_dir: str) -> DataFrame:
+    return hist.rolling_avg_price(history_rows(spark, base_dir))
+
+
+def price_spikes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return hist.price_spikes(history_rows(spark, base_dir))
+
+
+def station_concentration(spark: SparkSession, base_dir: str) -> DataFrame:
+    return hist.station_concentration(history_rows(spark, base_dir))
+
+
+def cross_region_arbitrage(spark: SparkSession, base_dir: str) -> DataFrame:
+    return hist.cross_region_arbitrage(hist.latest_market_prices(history_rows(spark, base_dir)))
+
+
+# ------------------------------------------------------------------ book reports
+
+
+def region_book_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return bookops.region_book_summary(book_rows(spark, base_dir))
+
+
+def station_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+    return bookops.station_activity(book_rows(spark, base_dir), src.stations(spark, base_dir))
+
+
+def market_depth(spark: SparkSession, base_dir: str) -> DataFrame:
+    return bookops.market_depth(book_rows(spark, base_dir))
+
+
+def depth_near_best(spark: SparkSession, base_dir: str) -> DataFrame:
+    return bookops.depth_near_best(book_rows(spark, base_dir))
+
+
+def expired_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Book rows already past their expiry at the latest valid frame."""
+    replay = _replay(spark, base_dir)
+    validity = replay.validity()
+    frames = [c[2] for c in replay._meta.cycles if validity[c[0]][0]]
+    if not frames:
+        return bookops.expired_orders(replay.book(), F.lit(None).cast("long")).limit(0)
+    return bookops.expired_orders(replay.book(), F.lit(max(frames)))
+
+
+# ------------------------------------------------------------------ consecutive snapshots
+
+
+def _consecutive(replay: ArchiveReplay) -> tuple[DataFrame, DataFrame]:
+    """(next_of, last_cycles): each valid cycle's predecessor and each scanner's last valid cycle."""
+    validity = replay.validity()
+    per_scanner: dict[int, list[tuple]] = {}
+    for cid, seq, frame_ts, scanner in replay._meta.cycles:
+        if validity[cid][0]:
+            per_scanner.setdefault(scanner, []).append((frame_ts, cid))
+    pairs, last = [], []
+    for items in per_scanner.values():
+        items.sort()
+        pairs += [(items[k][1], items[k - 1][1]) for k in range(1, len(items))]
+        last.append((items[-1][1],))
+    spark = replay.spark
+    next_of = small(spark.createDataFrame(pairs, "cycle_id long, prev_cycle_id long"), len(pairs))
+    last_df = small(spark.createDataFrame(last, "cycle_id long"), len(last))
+    return next_of, last_df
+
+
+def new_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    replay = _replay(spark, base_dir)
+    next_of, _ = _consecutive(replay)
+    return snaps.new_orders(replay.valid_rows(), next_of, replay.polled)
+
+
+def vanished_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    replay = _replay(spark, base_dir)
+    next_of, _ = _consecutive(replay)
+    return snaps.vanished_orders(replay.valid_rows(), next_of, replay.polled)
+
+
+def traded_volume_estimate(spark: SparkSession, base_dir: str) -> DataFrame:
+    replay = _replay(spark, base_dir)
+    next_of, _ = _consecutive(replay)
+    return snaps.traded_volume_estimate(replay.valid_rows(), next_of)
+
+
+def price_modifications(spark: SparkSession, base_dir: str) -> DataFrame:
+    replay = _replay(spark, base_dir)
+    next_of, _ = _consecutive(replay)
+    return snaps.price_modifications(replay.valid_rows(), next_of)
+
+
+def order_lifecycle(spark: SparkSession, base_dir: str) -> DataFrame:
+    replay = _replay(spark, base_dir)
+    _, last = _consecutive(replay)
+    return snaps.order_lifecycle(replay.valid_rows(), last)
+
+
+# ------------------------------------------------------------------ quality and catalogues
+
+
+def archive_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.archive_quality_report(
+        src.order_snapshots(spark, base_dir), src.item_types(spark, base_dir), src.stations(spark, base_dir)
+    )
+
+
+def unknown_references(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.unknown_references(
+        src.order_snapshots(spark, base_dir), src.item_types(spark, base_dir), src.stations(spark, base_dir)
+    )
+
+
+def category_volume(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.category_volume(_valid_rows(spark, base_dir), src.item_types(spark, base_dir))
+
+
+def price_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.price_outliers(_valid_rows(spark, base_dir))
+
+
+# ------------------------------------------------------------------ sketches
+
+
+def approx_distinct_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx.approx_distinct_orders(src.order_snapshots(spark, base_dir))
+
+
+def approx_markets_per_cycle(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx.approx_markets_per_cycle(src.order_snapshots(spark, base_dir))
+
+
+def approx_heavy_types(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx.approx_heavy_types(src.order_snapshots(spark, base_dir))
+
+
+def approx_price_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx.approx_price_quantiles(_valid_rows(spark, base_dir))
+
+

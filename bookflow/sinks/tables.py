@@ -93,3 +93,54 @@ def write_book(book: DataFrame, path: str) -> None:
 
 def read_book(spark: SparkSession, path: str) -> DataFrame:
     return conform(spark.read.schema(BOOK).parquet(path), BOOK)
+
+
+def write_archive(rows: DataFrame, path: str) -> None:
+    """Append typed order rows to the archive, partitioned by cycle.
+
+    Dynamic partition overwrite makes a repeated cycle replace itself, so the
+    archive holds every cycle exactly once.
+    """
+    (
+        rows.repartition("cycle_id")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("cycle_id")
+        .parquet(path)
+    )
+
+
+ARCHIVE_COLUMNS = [
+    ("cycle_id", "bigint"),
+    ("region_id", "bigint"),
+    ("region_rank", "int"),
+    ("page_no", "int"),
+    ("item_pos", "int"),
+    ("order_id", "string"),
+    ("type_id", "int"),
+    ("station_id", "bigint"),
+    ("volume_entered", "int"),
+    ("volume", "int"),
+    ("min_volume", "int"),
+    ("buy", "boolean"),
+    ("price", "double"),
+    ("issued_date", "string"),
+    ("duration", "string"),
+]
+
+
+def read_archive(spark: SparkSession, path: str) -> DataFrame:
+    ddl = ", ".join(f"{c} {t}" for c, t in ARCHIVE_COLUMNS)
+    df = spark.read.schema(ddl).parquet(path)
+    return df.select([F.col(c).cast(t).alias(c) for c, t in ARCHIVE_COLUMNS])
+
+
+def write_quarantine(rejects: DataFrame, path: str) -> None:
+    """Write rejected pages or items with their reasons, partitioned by cycle."""
+    (
+        rejects.repartition("cycle_id")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("cycle_id")
+        .parquet(path)
+    )
