@@ -25,10 +25,10 @@ CYCLE_RULES = ["bad_page", "broken_chain", "missing_key", "null_value"]
 class LandedFeed:
     """The landed pages of one folder, decoded once per job."""
 
-    def __init__(self, spark: SparkSession, base_dir: str):
+    def __init__(self, spark: SparkSession, base_dir: str | None = None, cycles: DataFrame | None = None, pages: DataFrame | None = None):
         self.spark = spark
-        self.cycles = src.poll_cycles(spark, base_dir)
-        self.raw_pages = src.feed_pages(spark, base_dir)
+        self.cycles = cycles if cycles is not None else src.poll_cycles(spark, base_dir)
+        self.raw_pages = pages if pages is not None else src.feed_pages(spark, base_dir)
         self.pages = feedsrc.landed_pages(self.raw_pages, self.cycles)
         self.parsed = feedsrc.parse_pages(self.pages)
         self.walked = feedsrc.walk_chains(self.parsed, self.cycles)
@@ -60,6 +60,10 @@ class LandedFeed:
 
     def precheck(self) -> dict[int, str]:
         """Landed cycles that break a page or item rule, with the first rule broken."""
+        return {r.cycle_id: r.reason for r in self.precheck_rows().collect()}
+
+    def precheck_rows(self) -> DataFrame:
+        """(cycle_id, reason) of landed cycles that break a page or item rule."""
         chain_pages = self.walked.where(F.col("chain_pos").isNotNull()).select("cycle_id", "region_id", "page_no", "url")
         bad_page = self.parsed.where(F.col("reason").isNotNull()).join(
             chain_pages, ["cycle_id", "region_id", "page_no", "url"], "left_semi"
@@ -73,7 +77,8 @@ class LandedFeed:
         found = bad_page.unionByName(broken).unionByName(missing).unionByName(nulls).groupBy("cycle_id").agg(
             F.min("rule").alias("rule")
         )
-        return {r.cycle_id: CYCLE_RULES[r.rule] for r in found.collect()}
+        names = F.array(*[F.lit(r) for r in CYCLE_RULES])
+        return found.select("cycle_id", F.element_at(names, F.col("rule") + 1).alias("reason"))
 
     def replay(self) -> ArchiveReplay:
         return ArchiveReplay(
