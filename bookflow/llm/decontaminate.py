@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bookflow.llm.text import small_batches
+from bookflow.llm.text import once, small_batches
 
 WINDOW = 10
 #: Benchmark text that is broadcast at most; larger ones must be searched in parts.
@@ -136,7 +136,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> Dat
         kind = pa.struct([("n_words", pa.int64()), ("n_hit", pa.int64()), ("items", pa.list_(pa.string())), ("matches", pa.list_(pa.struct([("item", pa.string()), ("start", pa.int32()), ("words", pa.int32())])))])
         return pa.array([{"n_words": n, "n_hit": h, "items": i, "matches": [{"item": a, "start": b, "words": c} for a, b, c in m]} for n, h, i, m in rows], kind)
 
-    found = docs.withColumn("leak_", searched(F.col(text)))
+    found = docs.withColumn("leak_", once(searched)(F.col(text)))
     results = {
         "n_words": F.col("leak_.n_words"),
         "n_hit": F.col("leak_.n_hit"),

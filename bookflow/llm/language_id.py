@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bookflow.llm.text import small_batches
+from bookflow.llm.text import once, small_batches
 
 BUCKETS = 1 << 15
 ORDERS = (1, 2, 3)
@@ -126,6 +126,6 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataF
         return pa.StructArray.from_arrays([pa.array([b for b, _ in best], pa.string()), pa.array([s for _, s in best], pa.float64())], names=["lang_pred", "score"])
 
     has_letter = F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False)) & F.lit(bool(model.languages))
-    found = docs.withColumns(dict(letter_=has_letter, found_=predict(F.col(text))))
+    found = docs.withColumns(dict(letter_=has_letter, found_=once(predict)(F.col(text))))
     pick: dict[str, Column] = {"lang_pred": F.when(F.col("letter_"), F.col("found_.lang_pred")).otherwise("und"), "score": F.when(F.col("letter_"), F.col("found_.score")).otherwise(0.0)}
     return found.withColumns(pick).drop("letter_", "found_")

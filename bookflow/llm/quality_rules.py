@@ -33,7 +33,7 @@ def repeated_word_count(windows: Column) -> Column:
     same = lambda x, y: x["h"] == y["h"]
     repeats = F.filter(windows, lambda x, i: same(x, F.get(windows, i - 1)) | same(x, F.get(windows, i + 1)))
     return F.aggregate(
-        F.array_sort(F.transform(repeats, lambda x: x["i"])),
+        F.sort_array(F.transform(repeats, lambda x: x["i"])),
         F.struct(F.lit(0).cast("long").alias("n"), F.lit(-3).alias("last")),
         lambda acc, i: F.struct((acc["n"] + F.least(F.lit(3), i - acc["last"])).alias("n"), i.alias("last")),
         lambda acc: acc["n"],
@@ -112,7 +112,8 @@ def judge(measured: DataFrame, bounds: DataFrame) -> DataFrame:
     limits = bounds.select(F.col("lang").alias("lang_"), F.col("source").alias("source_"), *(f"max_{m}" for m in MEASURES))
     joined = measured.drop(*limits.columns).join(small_enough(limits), F.col("lang").eqNullSafe(F.col("lang_")) & F.col("source").eqNullSafe(F.col("source_")), "left")
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    inside = F.lit(True)
+    # One sum over measures and bounds: a filter on it can't be split and computed again from the text.
+    broken = failed.cast("int")
     for m in MEASURES:
-        inside &= F.col(m) <= F.col(f"max_{m}")
-    return joined.withColumns({"base_failed": failed, "kept": ~failed & F.coalesce(inside, F.lit(True))}).drop("lang_", "source_", *(f"max_{m}" for m in MEASURES))
+        broken += F.coalesce(F.col(m) > F.col(f"max_{m}"), F.lit(False)).cast("int")
+    return joined.withColumns({"base_failed": failed, "kept": broken == 0}).drop("lang_", "source_", *(f"max_{m}" for m in MEASURES))
