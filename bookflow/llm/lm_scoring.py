@@ -256,8 +256,8 @@ def score_texts(docs: DataFrame) -> DataFrame:
         w = mix[bucket(context)]
         return np.log10(w[:, 0] * pair / np.maximum(context, 1) + w[:, 1] * own / max(known.total, 1) + w[:, 2] / (known.distinct + 1))
 
-    fields = [("part", pa.int32()), ("row", pa.int64()), ("doc_id", pa.int64()), ("train", pa.bool_()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64()), ("words", pa.binary()), ("contexts", pa.binary()), ("rows", pa.binary())]
-    ddl = "part int, row long, doc_id long, train boolean, n_tokens long, n_known long, base_score double, score double, words binary, contexts binary, rows binary"
+    fields = [("part", pa.int32()), ("chunk", pa.int64()), ("row", pa.int64()), ("doc_id", pa.int64()), ("train", pa.bool_()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64()), ("words", pa.binary()), ("contexts", pa.binary()), ("rows", pa.binary())]
+    ddl = "part int, chunk long, row long, doc_id long, train boolean, n_tokens long, n_known long, base_score double, score double, words binary, contexts binary, rows binary"
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, mix, pairs, pair_counts = shared.value
@@ -271,41 +271,51 @@ def score_texts(docs: DataFrame) -> DataFrame:
             done = frequent & (pairs[at] == keys.astype(np.int64)) if len(pairs) else np.zeros(len(words), bool)
             scores = mixture(pair_counts[at[done]], known.counts[words[done].astype(np.int64)], contexts[done].astype(np.int64), known, mix)
             own = {
-                "row": first + np.arange(len(rows)), "doc_id": [r["doc_id"] for r in rows], "train": [r["train"] for r in rows], "n_tokens": np.bincount(owner, minlength=len(rows)),
+                "chunk": np.full(len(rows), first), "row": np.arange(len(rows)), "doc_id": [r["doc_id"] for r in rows], "train": [r["train"] for r in rows], "n_tokens": np.bincount(owner, minlength=len(rows)),
                 "n_known": total(frequent, counts > 0).astype(np.int64), "base_score": total(frequent, base(counts, known)), "score": total(done, scores),
             }
-            own["part"] = own["row"] % parts
+            own["part"] = (first + own["row"]) % parts
             yield pa.RecordBatch.from_arrays([pa.array(own[k], t) if k in own else pa.nulls(len(rows), t) for k, t in fields], schema=pa.schema(fields))
             left = ~done
             trained = np.array([r["train"] for r in rows])[owner[left]]
             # A row number and, in its lowest bit, whether the row trains the model.
             ref = owner[left] * np.uint32(2) + trained.astype(np.uint32)
             out = packed(parts, route(words[left], contexts[left]), {"words": words[left], "contexts": contexts[left].astype(np.uint32), "rows": ref})
-            yield pa.RecordBatch.from_pylist([{"part": p, "row": first} | x for p, x in out.items()], pa.schema(fields))
+            yield pa.RecordBatch.from_pylist([{"part": p, "chunk": first} | x for p, x in out.items()], pa.schema(fields))
             first += len(rows)
 
     def score(table: pa.Table) -> pa.Table:
         known, mix, _, _ = shared.value
         is_text = pa.compute.is_null(table["words"])
         texts, pieces = table.filter(is_text), table.filter(pa.compute.invert(is_text))
-        results = [texts.select([k for k, _ in fields[1:8]])]
+        results = [texts.select([k for k, _ in fields[1:9]]).append_column("rows", pa.nulls(texts.num_rows, pa.binary())).append_column("sums", pa.nulls(texts.num_rows, pa.binary()))]
         if pieces.num_rows:
             words, contexts, refs = unpacked(pieces, "words", np.uint64), unpacked(pieces, "contexts", np.uint32), unpacked(pieces, "rows", np.uint32)
             sizes = [len(x) // 4 for x in pieces["rows"].to_pylist()]
-            rows = np.repeat(pieces["row"].to_numpy(), sizes) + (refs >> np.uint32(1))
+            rows = np.repeat(pieces["chunk"].to_numpy(), sizes) + (refs >> np.uint32(1))
             order, starts, pair, own = pair_groups(words, contexts, (refs & np.uint32(1)).astype(np.int64), known)
             each = np.diff([*starts, len(order)])
             c = contexts[order][starts]
             rare = words[order][starts] >= RARE
             values = np.repeat(np.stack([mixture(pair, own, c, known, mix), np.where(rare, base(own, known), 0), rare & (own > 0)]), each, axis=1)
             docs_here, where = np.unique(rows[order], return_inverse=True)
-            sums = [np.bincount(where, v) for v in values]
-            zero = np.zeros(len(docs_here), np.int64)
-            results.append(pa.table({"row": docs_here, "doc_id": pa.nulls(len(zero), pa.int64()), "train": pa.nulls(len(zero), pa.bool_()), "n_tokens": zero, "n_known": sums[2].astype(np.int64), "base_score": sums[1], "score": sums[0]}))
+            sums = np.stack([np.bincount(where, v) for v in values])
+            chunks = np.unique(pieces["chunk"].to_numpy())
+            ends = [*np.searchsorted(docs_here, chunks), len(docs_here)]
+            packs = [{"chunk": c, "rows": (docs_here[a:b] - c).astype(np.uint32).tobytes(), "sums": sums[:, a:b].tobytes()} for c, a, b in zip(chunks.tolist(), ends, ends[1:], strict=False)]
+            results.append(pa.Table.from_pylist(packs, results[0].schema))
         return pa.concat_tables(results)
 
+    def combine(table: pa.Table) -> pa.Table:
+        """Add the sums of all parts to the texts of one chunk."""
+        is_text = pa.compute.is_null(table["rows"])
+        texts, packs = table.filter(is_text).sort_by("row"), table.filter(pa.compute.invert(is_text)).select(["rows", "sums"]).to_pylist()
+        total = np.stack([texts[k].to_numpy().astype(float) for k in ("score", "base_score", "n_known")])
+        for pack in packs:
+            total[:, np.frombuffer(pack["rows"], np.uint32)] += np.frombuffer(pack["sums"]).reshape(3, -1)
+        return pa.table({"doc_id": texts["doc_id"], "train": texts["train"], "n_tokens": texts["n_tokens"], "n_known": total[2].astype(np.int64), "base_score": total[1], "score": total[0]})
+
     pieces = docs.select(F.col("doc_id").cast("long"), "train", "text").mapInArrow(read, ddl)
-    scored = pieces.groupBy("part").applyInArrow(score, "row long, doc_id long, train boolean, n_tokens long, n_known long, base_score double, score double")
-    sums = [F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")]
-    whole = scored.groupBy("row").agg(F.max("doc_id").alias("doc_id"), F.max("train").alias("train"), *sums)
+    scored = pieces.groupBy("part").applyInArrow(score, "chunk long, row long, doc_id long, train boolean, n_tokens long, n_known long, base_score double, score double, rows binary, sums binary")
+    whole = scored.groupBy("chunk").applyInArrow(combine, "doc_id long, train boolean, n_tokens long, n_known long, base_score double, score double")
     return whole.select("doc_id", "train", "n_tokens", "n_known", F.lit(vocabulary.total).cast("long").alias("train_tokens"), "base_score", "score")
