@@ -94,8 +94,8 @@ def upper_bounds(sketches: DataFrame) -> DataFrame:
 
     own = bounds(sketches, "lang", "source").alias("own")
     by_lang = bounds(merge_sketches(sketches, "lang"), "lang").alias("lang")
-    overall = bounds(merge_sketches(sketches)).first()
-    every = F.struct(*(F.lit(overall["bounds"][m] if overall["bounds"] else None).cast("double").alias(m) for m in MEASURES))
+    overall = bounds(merge_sketches(sketches).where("n > 0")).first()
+    every = F.struct(*(F.lit(overall["bounds"][m] if overall else None).cast("double").alias(m) for m in MEASURES))
     joined = own.join(by_lang, F.col("own.lang").eqNullSafe(F.col("lang.lang")))
     best = F.when(F.col("own.n") >= MIN_GROUP, F.col("own.bounds")).when(F.col("lang.n") >= MIN_GROUP, F.col("lang.bounds")).otherwise(every)
     limits = joined.select(F.col("own.lang").alias("lang"), F.col("own.source").alias("source"), best.alias("b"))
