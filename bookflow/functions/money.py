@@ -28,11 +28,6 @@ MONEY_TYPE = "decimal(15,4)"
 SPLIT = 10**9
 
 
-def money(col: Column) -> Column:
-    """Round a price half up to 4 places; NULL beyond DECIMAL(15,4)."""
-    return col.try_cast(MONEY_TYPE)
-
-
 def price_ticks(price: Column) -> Column:
     """Price rounded half up to 4 places, as an integer count of 0.0001 ticks."""
     rounded = price.try_cast("decimal(24,4)")
@@ -71,14 +66,6 @@ def moment_aggs(prefix: str, volume: Column, price: Column, condition: Column |
     ]
 
 
-MOMENT_SUFFIXES = ["w", "n", "s1", "a", "b", "c", "inexact", "d1", "d2"]
-
-
-def moment_names(prefix: str) -> list[str]:
-    """Column names produced by :func:`moment_aggs`, in order."""
-    return [f"{prefix}_{s}" for s in MOMENT_SUFFIXES]
-
-
 def _int_div(col: Column, divisor: int) -> Column:
     """Integer part of ``col / divisor`` for an integral decimal, exactly."""
     # Decimal remainder is exact; subtracting it leaves an exact multiple.
@@ -117,6 +104,37 @@ def weighted_mean(prefix: str) -> Column:
     ).otherwise(approx)
 
 
+def _centred_variance(prefix: str) -> Column:
+    """The variance in squared ticks, from sums centred on the whole-tick mean.
+
+    Centring before the parts are combined keeps every term small when prices are
+    close together, however high they are. Terms beyond 38 digits only arise from
+    prices far apart, where doubles lose nothing that matters.
+    """
+    w = F.col(f"{prefix}_w").cast("decimal(20,0)")
+    s1 = F.col(f"{prefix}_s1")
+    r = s1 % w
+    mean = ((s1 - r) / w).cast("decimal(24,0)")
+    hi = _int_div(mean, SPLIT)
+    lo = (mean - hi * F.lit(SPLIT)).cast("decimal(10,0)")
+    hi = hi.cast("decimal(15,0)")
+    times = F.try_multiply
+    parts = [
+        (F.try_subtract(F.col(f"{prefix}_a"), times(times(w, hi), hi)), SPLIT * SPLIT),
+        (F.try_subtract(F.col(f"{prefix}_b"), times(times(w, hi), lo)), 2 * SPLIT),
+        (F.try_subtract(F.col(f"{prefix}_c"), times(times(w, lo), lo)), 1),
+        (times(mean, r), -2),
+    ]
+    exact = rough = None
+    for term, factor in parts:
+        scaled = times(term, F.lit(factor).cast("decimal(19,0)"))
+        exact = scaled if exact is None else F.try_add(exact, scaled)
+        part = term.cast("double") * F.lit(float(factor))
+        rough = part if rough is None else rough + part
+    rest = r.cast("double") / w.cast("double")
+    return F.coalesce(exact.cast("double"), rough) / w.cast("double") - rest * rest
+
+
 def weighted_stddev(prefix: str) -> Column:
     """Weighted population deviation sqrt(sum(v*p^2)/sum(v) - mean^2).
 
@@ -124,25 +142,15 @@ def weighted_stddev(prefix: str) -> Column:
     sum(v) is 0 or the value exceeds 99,999,999,999.9999.
     """
     w = F.col(f"{prefix}_w")
-    w_dec = w.cast("decimal(20,0)")
-    s1 = F.col(f"{prefix}_s1")
-    a = F.col(f"{prefix}_a")
-    b = F.col(f"{prefix}_b")
-    c = F.col(f"{prefix}_c")
-    split = F.lit(SPLIT).cast("decimal(10,0)")
-    s2 = F.try_add(
-        F.try_add(F.try_multiply(F.try_multiply(a, split), split), F.try_multiply(F.try_multiply(b, split), F.lit(2).cast("decimal(1,0)"))),
-        c,
-    )
-    x = F.try_subtract(F.try_multiply(w_dec, s2), F.try_multiply(s1, s1))
-    dev_ticks = F.floor(F.sqrt(x.cast("double")) / w.cast("double") + F.lit(0.5))
+    variance = _centred_variance(prefix)
+    dev_ticks = F.floor(F.sqrt(F.greatest(variance, F.lit(0.0))) + F.lit(0.5))
     exact = (dev_ticks.cast("decimal(20,0)") / F.lit(TICKS_PER_UNIT)).try_cast(MONEY_TYPE)
     mean_d = F.col(f"{prefix}_d1") / w.cast("double")
     var_d = F.col(f"{prefix}_d2") / w.cast("double") - mean_d * mean_d
     approx = F.sqrt(F.greatest(var_d, F.lit(0.0))).try_cast(MONEY_TYPE)
     usable = w.isNotNull() & (w != 0)
     return F.when(~usable, F.lit(None).cast(MONEY_TYPE)).when(
-        _exact_ok(prefix) & x.isNotNull(), exact
+        _exact_ok(prefix), exact
     ).otherwise(approx)
 
 

@@ -91,6 +91,11 @@ def market_candles(history: DataFrame) -> DataFrame:
     ).select(*MARKET, F.col("hour_start").cast("long"), "open", "high", "low", "close", "frames", "mean_volume")
 
 
+def _mean(name: str, window) -> F.Column:
+    """The mean of a decimal column over a window: its exact sum and its count, divided as doubles."""
+    return F.sum(name).over(window).cast("double") / F.nullif(F.count(name).over(window), F.lit(0)).cast("double")
+
+
 def rolling_avg_price(history: DataFrame, frames: int = 6) -> DataFrame:
     """Moving average of the pooled mean over a market's last ``frames`` frames."""
     w = _market_window().rowsBetween(-(frames - 1), 0)
@@ -98,7 +103,7 @@ def rolling_avg_price(history: DataFrame, frames: int = 6) -> DataFrame:
         *MARKET,
         "datetime",
         F.count("all_avg").over(w).cast("int").alias("window_frames"),
-        F.avg("all_avg").over(w).cast("double").alias("rolling_avg"),
+        _mean("all_avg", w).alias("rolling_avg"),
     )
 
 
@@ -111,7 +116,7 @@ def price_spikes(history: DataFrame, frames: int = 6, threshold: float = 3.0) ->
         "datetime",
         "all_avg",
         F.count("all_avg").over(w).alias("_n"),
-        F.avg("all_avg").over(w).cast("double").alias("trailing_mean"),
+        _mean("all_avg", w).alias("trailing_mean"),
         F.stddev_pop(x).over(w).alias("trailing_stddev"),
     )
     z = (F.col("all_avg").cast("double") - F.col("trailing_mean")) / F.col("trailing_stddev")

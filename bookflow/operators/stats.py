@@ -8,7 +8,7 @@ that aggregate filtered to two-sided markets with a station.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bookflow.functions.money import best_price, moment_aggs, weighted_mean, weighted_stddev
@@ -182,45 +182,40 @@ def history_frame_float32(rows: DataFrame) -> DataFrame:
 
     No 4-place rounding; means and deviations are returned as doubles.
     """
-    buy = is_buy()
+    keys = ["cycle_id", "frame_ts", *MARKET]
     f = F.col("price").cast("float").cast("double")
-    v = F.col("volume").cast("double")
+    # One row for each distinct price of a side, however many orders name it.
+    prices = rows.groupBy(*keys, is_buy().alias("_buy"), f.alias("_f")).agg(F.sum(F.col("volume").cast("long")).alias("_v"), F.count("*").alias("_n"))
+    # Distances from the market's lowest price keep close, high prices apart.
+    based = prices.withColumn("_low", F.min("_f").over(Window.partitionBy(*keys))).withColumn("_d", F.col("_f") - F.col("_low"))
 
     def sums(prefix, cond):
-        c = F.lit(True) if cond is None else cond
+        when = lambda x: F.when(cond, x)
         return [
-            F.sum(F.when(c, F.col("volume").cast("long"))).alias(f"{prefix}_w"),
-            F.count_if(c).cast("long").alias(f"{prefix}_n"),
-            # Exact weighted sum of the narrowed prices; float32 values have at
-            # most 24 significant bits, so 12 decimal places keep them exact
-            # down to 1e-12.
-            F.try_sum(F.when(c, F.col("volume").cast("decimal(10,0)") * f.try_cast("decimal(24,12)"))).alias(f"{prefix}_s1"),
-            F.sum(F.when(c, v * f)).alias(f"{prefix}_d1"),
-            F.sum(F.when(c, v * f * f)).alias(f"{prefix}_d2"),
+            F.sum(when(F.col("_v"))).alias(f"{prefix}_w"),
+            F.coalesce(F.sum(when(F.col("_n"))), F.lit(0)).alias(f"{prefix}_n"),
+            F.sum(when(F.col("_v") * F.col("_d"))).alias(f"{prefix}_d1"),
+            F.sum(when(F.col("_v") * F.col("_d") * F.col("_d"))).alias(f"{prefix}_d2"),
+            (F.min(when(F.col("_f"))) == F.max(when(F.col("_f")))).alias(f"{prefix}_one"),
         ]
 
-    m = rows.groupBy("cycle_id", "frame_ts", *MARKET).agg(
-        *sums("buy", buy),
-        *sums("sell", ~buy),
-        *sums("all", None),
-        F.max(F.when(buy, f)).alias("max_buy"),
-        F.min(F.when(~buy, f)).alias("min_sell"),
+    m = based.groupBy(*keys).agg(
+        *sums("buy", F.col("_buy")),
+        *sums("sell", ~F.col("_buy")),
+        *sums("all", F.lit(True)),
+        F.max(F.when(F.col("_buy"), F.col("_f"))).alias("max_buy"),
+        F.min(F.when(~F.col("_buy"), F.col("_f"))).alias("min_sell"),
+        F.min("_low").alias("_low"),
     )
 
     def mean(prefix):
-        w = F.col(f"{prefix}_w")
-        exact = (F.col(f"{prefix}_s1") / w.cast("decimal(20,0)")).cast("double")
-        return F.when(w == 0, F.lit(None).cast("double")).otherwise(
-            F.coalesce(exact, F.col(f"{prefix}_d1") / w.cast("double"))
-        )
+        return F.col("_low") + F.col(f"{prefix}_d1") / F.nullif(F.col(f"{prefix}_w"), F.lit(0)).cast("double")
 
     def stddev(prefix):
-        w = F.col(f"{prefix}_w").cast("double")
-        mu = mean(prefix)
-        var = F.col(f"{prefix}_d2") / w - mu * mu
-        return F.when(F.col(f"{prefix}_w") == 0, F.lit(None).cast("double")).otherwise(
-            F.sqrt(F.greatest(var, F.lit(0.0)))
-        )
+        w = F.nullif(F.col(f"{prefix}_w"), F.lit(0)).cast("double")
+        shift = F.col(f"{prefix}_d1") / w
+        spread = F.sqrt(F.greatest(F.col(f"{prefix}_d2") / w - shift * shift, F.lit(0.0)))
+        return F.when(w.isNotNull(), F.when(F.col(f"{prefix}_one"), F.lit(0.0)).otherwise(spread))
 
     framed = m.where(F.col("station_id").isNotNull() & (F.col("buy_n") > 0) & (F.col("sell_n") > 0))
     return framed.select(

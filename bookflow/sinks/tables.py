@@ -44,16 +44,22 @@ def history_ddl() -> str:
     return ", ".join(f"{c} {HISTORY_TYPES[c]}" for c in HISTORY_COLUMNS)
 
 
+def spread(df: DataFrame, *partition: str) -> DataFrame:
+    """Cluster rows by their partition for a write, in tasks of even size.
+
+    A partition with much data is written by several tasks, small ones share one.
+    """
+    return df.hint("rebalance", *map(F.col, partition))
+
+
 def write_history(frame: DataFrame, path: str) -> None:
     """Append frames to the history table at ``path``; a replayed frame replaces itself.
 
-    Rows are clustered by their partition before the write, so each task
-    writes whole ``(region_id, datetime)`` partitions and no partition is
-    split into many small files.
+    Rows are clustered by their partition before the write, so partitions
+    don't fall apart into many small files.
     """
     (
-        frame.select(*HISTORY_COLUMNS)
-        .repartition("region_id", "datetime")
+        spread(frame.select(*HISTORY_COLUMNS), "region_id", "datetime")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("region_id", "datetime")
@@ -67,16 +73,16 @@ def read_history(spark: SparkSession, path: str) -> DataFrame:
     return df.select([F.col(c).cast(HISTORY_TYPES[c]).alias(c) for c in HISTORY_COLUMNS])
 
 
-def compact_history(spark: SparkSession, path: str, target: str, files_per_region: int = 1) -> DataFrame:
-    """Rewrite the history at ``path`` into ``target`` with few files per region.
+def compact_history(spark: SparkSession, path: str, target: str) -> DataFrame:
+    """Rewrite the history at ``path`` into ``target`` with few, large files.
 
     The rewrite goes to a new location; readers switch to ``target`` only
     after the write job committed, so they never see a partial rewrite.
-    Partitions become ``region_id`` only, with ``files_per_region`` files each.
+    Partitions become ``region_id`` only.
     """
     rows = read_history(spark, path)
     (
-        rows.repartition(files_per_region, "region_id")
+        spread(rows, "region_id")
         .sortWithinPartitions("region_id", "datetime", "type_id", "station_id")
         .write.mode("errorifexists")
         .partitionBy("region_id")
@@ -88,7 +94,7 @@ def compact_history(spark: SparkSession, path: str, target: str, files_per_regio
 
 def write_book(book: DataFrame, path: str) -> None:
     """Write a whole book, partitioned by region, replacing what is there."""
-    conform(book, BOOK).repartition("region_id").write.mode("overwrite").partitionBy("region_id").parquet(path)
+    spread(conform(book, BOOK), "region_id").write.mode("overwrite").partitionBy("region_id").parquet(path)
 
 
 def read_book(spark: SparkSession, path: str) -> DataFrame:
@@ -102,7 +108,7 @@ def write_archive(rows: DataFrame, path: str) -> None:
     archive holds every cycle exactly once.
     """
     (
-        rows.repartition("cycle_id")
+        spread(rows, "cycle_id")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("cycle_id")
@@ -138,7 +144,7 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
 def write_quarantine(rejects: DataFrame, path: str) -> None:
     """Write rejected pages or items with their reasons, partitioned by cycle."""
     (
-        rejects.repartition("cycle_id")
+        spread(rejects, "cycle_id")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("cycle_id")

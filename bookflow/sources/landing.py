@@ -24,7 +24,10 @@ WALK_SCHEMA = (
 def landed_pages(pages: DataFrame, cycles: DataFrame) -> DataFrame:
     """Distinct page rows of cycles whose manifest says the cycle is stored as pages."""
     manifests = landed_cycles(cycles).select("cycle_id")
-    return pages.dropDuplicates().join(manifests, "cycle_id", "left_semi")
+    first = F.struct("fetched_at", "body")
+    once = pages.groupBy("cycle_id", "region_id", "page_no", "url").agg(F.min(first).alias("_first"))
+    # A page that was fetched again counts once, as it was first seen.
+    return once.select("cycle_id", "region_id", "page_no", "url", "_first.*").join(manifests, "cycle_id", "left_semi")
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
