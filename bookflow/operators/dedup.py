@@ -29,7 +29,7 @@ def by_order_id(snapshots: DataFrame) -> DataFrame:
     return snapshots.repartition("order_id")
 
 
-def first_seen(snapshots: DataFrame) -> DataFrame:
+def first_seen(snapshots: DataFrame, columns: list[str] = FIRST_SEEN_COLUMNS) -> DataFrame:
     """One row per ``(cycle_id, order_id)``: the copy that arrived first.
 
     Exact copies of a row share one arrival position, so any of them is the
@@ -37,7 +37,7 @@ def first_seen(snapshots: DataFrame) -> DataFrame:
     """
     w = Window.partitionBy("cycle_id", "order_id").orderBy(*ARRIVAL)
     return (
-        snapshots.select(*FIRST_SEEN_COLUMNS)
+        snapshots.select(*columns)
         .withColumn("_rn", F.row_number().over(w))
         .where(F.col("_rn") == 1)
         .drop("_rn")
@@ -55,7 +55,7 @@ def duplicate_orders(snapshots: DataFrame) -> DataFrame:
     ``values_differ`` compares every value column of each copy with the
     first-seen copy, two NULLs counting as equal.
     """
-    rows = distinct_positions(snapshots)
+    rows = snapshots.dropDuplicates(["order_id", "cycle_id", *ARRIVAL])
     w = Window.partitionBy("cycle_id", "order_id")
     first = F.min_by(F.struct("region_id", *ARRIVAL, *ORDER_VALUE_COLUMNS), F.struct(*ARRIVAL))
     ranked = rows.withColumn("_first", first.over(w))

@@ -178,3 +178,33 @@ def cross_region_arbitrage(latest: DataFrame) -> DataFrame:
     return pairs.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1).select(
         "type_id", "ask_region_id", "ask_station_id", "min_sell", "bid_region_id", "bid_station_id", "max_buy", "gap"
     )
+
+
+def price_index(history: DataFrame, item_types: DataFrame) -> DataFrame:
+    """Chained price index per region and item category, 100 in the group's first frame.
+
+    Each frame's link is the geometric mean, over markets with a best ask in this frame and the
+    group's frame before it, of how that ask changed. Every market looks back at its own last
+    row; the partial sums per frame keep those whose last row was in the group's last frame.
+    """
+    market = Window.partitionBy("region_id", "type_id", "station_id").orderBy("datetime")
+    last = F.lag(F.struct("datetime", "min_sell")).over(market)
+    rows = history.withColumn("last", last).join(item_types.select("type_id", "category"), "type_id", "left")
+    usable = (F.col("min_sell") > 0) & (F.col("last.min_sell") > 0)
+    change = F.when(usable, F.log(F.col("min_sell").cast("double") / F.col("last.min_sell").cast("double")))
+    group = ["region_id", "category"]
+    sums = rows.groupBy(*group, "datetime", F.col("last.datetime").alias("since")).agg(
+        F.sum(change).alias("total"), F.count(change).alias("markets")
+    )
+    frames = Window.partitionBy(*group).orderBy("datetime")
+    before = F.max("datetime").over(frames.rangeBetween(Window.unboundedPreceding, -1))
+    linked = (
+        sums.withColumn("linked", F.coalesce(F.col("since") == before, F.lit(False)))
+        .groupBy(*group, "datetime")
+        .agg(
+            F.coalesce(F.sum(F.when(F.col("linked"), F.col("total"))), F.lit(0.0)).alias("total"),
+            F.coalesce(F.sum(F.when(F.col("linked"), F.col("markets"))), F.lit(0)).alias("markets"),
+        )
+    )
+    level = F.sum(F.col("total") / F.greatest("markets", F.lit(1))).over(frames)
+    return linked.select(*group, "datetime", "markets", (100 * F.exp(level)).alias("price_index"))

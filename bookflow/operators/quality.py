@@ -27,7 +27,7 @@ def archive_quality_report(snapshots: DataFrame, item_types: DataFrame, stations
     grouped = snapshots.groupBy(*cols).agg(F.count("*").alias("_k"))
     types = _known(item_types, "type_id", "_t")
     known_st = _known(stations, "station_id", "_s")
-    g = grouped.join(F.broadcast(types), grouped["type_id"] == types["_t"], "left").join(
+    g = grouped.join(types, grouped["type_id"] == types["_t"], "left").join(
         known_st, grouped["station_id"] == known_st["_s"], "left"
     )
     k = F.col("_k")
@@ -63,12 +63,12 @@ def unknown_references(snapshots: DataFrame, item_types: DataFrame, stations: Da
             F.count_distinct("order_id").alias("distinct_orders"),
         ).select(F.lit(kind).alias("kind"), "id", "rows", "cycles", "distinct_orders")
 
-    return report("type", "type_id", F.broadcast(types)).unionByName(report("station", "station_id", st))
+    return report("type", "type_id", types).unionByName(report("station", "station_id", st))
 
 
 def category_volume(rows: DataFrame, item_types: DataFrame) -> DataFrame:
     """Orders and volume per side for every valid cycle and item category."""
-    cats = F.broadcast(item_types.select("type_id", "category"))
+    cats = item_types.select("type_id", "category")
     buy = F.coalesce(F.col("buy"), F.lit(False))
     joined = rows.join(cats, "type_id", "left")
     return joined.groupBy("cycle_id", "category").agg(

@@ -31,15 +31,17 @@ size series.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
 from bookflow.operators.cycles import cycle_regions, with_apply_order
-from bookflow.operators.dedup import by_order_id, first_seen
+from bookflow.operators.dedup import ARRIVAL, FIRST_SEEN_COLUMNS, by_order_id, first_seen
 from bookflow.session import cut_lineage
-from bookflow.sources.tables import BOOK_COLUMNS
+from bookflow.sources.tables import BOOK_COLUMNS, ORDER_VALUE_COLUMNS
 
 # Columns a first-seen row must carry for its cycle to be loadable.
 REQUIRED_VALUES = ["type_id", "volume", "price", "issued_date", "duration"]
@@ -48,6 +50,9 @@ REQUIRED_VALUES = ["type_id", "volume", "price", "issued_date", "duration"]
 # stays below this many rows; beyond it the join shuffles like any other.
 BROADCAST_ROW_LIMIT = 2_000_000
 
+# Stands for the stored book among the cycles: applied before all of them.
+STORED = -1
+
 VALIDITY_SCHEMA = StructType(
     [
         StructField("cycle_id", LongType(), False),
@@ -86,11 +91,12 @@ class _Meta:
 
 
 class ArchiveReplay:
-    """Validity and book states for the archived cycles.
+    """Validity and book states for a series of cycles.
 
-    ``snapshots`` are the raw fetched rows; ``cycles`` the manifests.
-    ``first_seen_rows`` may be given when the caller already deduplicated
-    (for example rows converted from landed pages).
+    ``snapshots`` are raw fetched rows; ``first_seen_rows`` are rows that the caller already
+    deduplicated (those of landed pages). Either or both may be given. ``stored_as`` picks the
+    manifests, None takes all. ``prechecked`` names landed cycles that broke a page or item rule.
+    ``held`` is the stored book that the cycles are applied to; without it the book starts empty.
     """
 
     def __init__(
@@ -98,26 +104,26 @@ class ArchiveReplay:
         cycles: DataFrame,
         snapshots: DataFrame | None = None,
         first_seen_rows: DataFrame | None = None,
-        stored_as: str = "rows",
+        stored_as: str | None = "rows",
         prechecked: dict[int, str] | None = None,
+        held: DataFrame | None = None,
     ):
         self.spark: SparkSession = cycles.sparkSession
-        self.manifests = cycles
-        if first_seen_rows is None:
-            first_seen_rows = first_seen(by_order_id(snapshots))
-        self.first_seen = first_seen_rows
-        # Reasons decided before the key-clash check (page and item rules of
-        # landed cycles); when given, they replace the null-value check.
-        self.prechecked = prechecked
-        arc = with_apply_order(cycles.where(F.col("stored_as") == stored_as))
-        meta_rows = arc.select("cycle_id", "seq", "frame_ts", "scanner_id").orderBy("seq").collect()
+        self.snapshots = snapshots
+        self.deduplicated = first_seen_rows
+        self.prechecked = prechecked or {}
+        self.held = held
+        arc = with_apply_order(cycles if stored_as is None else cycles.where(F.col("stored_as") == stored_as))
+        meta_rows = arc.select("cycle_id", "seq", "frame_ts", "scanner_id", "stored_as").orderBy("seq").collect()
         self._order = [(r.cycle_id, r.seq, r.frame_ts, r.scanner_id) for r in meta_rows]
+        self._archived = {r.cycle_id for r in meta_rows if r.stored_as == "rows"}
         self.archive = arc.select("cycle_id", "seq", "frame_ts", "scanner_id", "regions")
         self.polled = cycle_regions(arc)
         n_regions = self.polled.select("region_id").distinct().count() if self._order else 0
         self._meta = _Meta(self._order, n_regions)
         self._validity: dict[int, tuple[bool, str | None]] | None = None
         self._clashes: DataFrame | None = None
+        self._stray: set[int] = set()
 
     # ----------------------------------------------------------- metadata
     @property
@@ -136,28 +142,58 @@ class ArchiveReplay:
         return small(self.spark.createDataFrame(rows, schema), len(rows))
 
     # ----------------------------------------------------------- validity
-    def _archived_first_seen(self) -> DataFrame:
-        return self.first_seen.join(self._cycle_table(), "cycle_id")
-
-    def _prepare(self) -> tuple[set[int], DataFrame]:
-        """One pass over the first-seen rows: null-value cycles and clash candidates."""
-        fs = self._archived_first_seen()
+    def _rows_of(self, cycles: DataFrame) -> DataFrame:
+        """First-seen rows of some cycles with the columns of ``cycles``; no other cycle is shuffled."""
+        parts = []
+        if self.snapshots is not None:
+            wanted = self.snapshots.join(cycles.select("cycle_id"), "cycle_id", "left_semi")
+            parts.append(first_seen(by_order_id(wanted)))
+        if self.deduplicated is not None:
+            parts.append(self.deduplicated.select(*FIRST_SEEN_COLUMNS))
+        return reduce(DataFrame.unionByName, parts).join(cycles, "cycle_id")
+
+    def _keys(self) -> DataFrame:
+        """Order id, place and ``missing`` flag of every first-seen row, and of the stored book."""
+        missing = reduce(or_, [F.col(c).isNull() for c in REQUIRED_VALUES]).alias("missing")
+        columns = ["cycle_id", "order_id", "region_id", *ARRIVAL]
+        parts = []
+        if self.snapshots is not None:
+            cycles = self._cycle_table().select("cycle_id")
+            narrow = self.snapshots.join(cycles, "cycle_id", "left_semi").select(*columns, missing)
+            parts.append(first_seen(by_order_id(narrow), [*columns, "missing"]))
+        if self.deduplicated is not None:
+            parts.append(self.deduplicated.select(*columns, missing))
         listed = small(self.polled.select("cycle_id", "region_id", F.lit(True).alias("_listed")), self._pairs_bound())
-        fs = fs.join(listed, ["cycle_id", "region_id"], "left").withColumn(
-            "in_list", F.coalesce("_listed", F.lit(False))
+        keys = (
+            reduce(DataFrame.unionByName, parts)
+            .join(self._cycle_table().select("cycle_id", "seq"), "cycle_id")
+            .join(listed, ["cycle_id", "region_id"], "left")
+            .select("cycle_id", "seq", "order_id", "region_id", "missing", F.coalesce("_listed", F.lit(False)).alias("in_list"))
+        )
+        if self.held is None:
+            return keys
+        stored = self.held.select(
+            F.lit(STORED).cast("long").alias("cycle_id"),
+            F.lit(0).cast("long").alias("seq"),
+            F.col("id").alias("order_id"),
+            "region_id",
+            F.lit(False).alias("missing"),
+            F.lit(True).alias("in_list"),
         )
-        missing = F.lit(False)
-        for c in REQUIRED_VALUES:
-            missing = missing | F.col(c).isNull()
-        nulls = fs.where(missing).select("cycle_id").distinct()
+        return keys.unionByName(stored)
+
+    def _prepare(self) -> tuple[set[int], DataFrame]:
+        """One pass over the keys: cycles with missing values, and ids that may clash."""
+        fs = self._keys()
+        nulls = fs.where("missing").select("cycle_id").distinct()
         id_w = Window.partitionBy("order_id")
         mobile = (
-            fs.withColumn("_regions", F.size(F.collect_set("region_id").over(id_w)))
-            .withColumn("_unlisted", F.max((~F.col("in_list")).cast("int")).over(id_w))
-            .where((F.col("_regions") > 1) | (F.col("_unlisted") > 0))
+            fs.withColumn("_moves", F.min("region_id").over(id_w) != F.max("region_id").over(id_w))
+            .withColumn("_unlisted", ~F.min("in_list").over(id_w))
+            .where("_moves or _unlisted")
         )
         both = mobile.select(
-            F.lit("cand").alias("kind"), "order_id", "cycle_id", "seq", "region_id"
+            F.when(F.col("in_list"), "cand").otherwise("stray").alias("kind"), "order_id", "cycle_id", "seq", "region_id"
         ).unionByName(
             nulls.select(
                 F.lit("null").alias("kind"),
@@ -168,13 +204,15 @@ class ArchiveReplay:
             )
         )
         both = cut_lineage(both)
-        null_cycles = {r.cycle_id for r in both.where(F.col("kind") == "null").select("cycle_id").collect()}
-        cand = both.where(F.col("kind") == "cand").drop("kind")
+        special = both.where("kind <> 'cand'").select("kind", "cycle_id").distinct().collect()
+        null_cycles = {r.cycle_id for r in special if r.kind == "null"}
+        self._stray = {r.cycle_id for r in special if r.kind == "stray"}
+        cand = both.where("kind <> 'null'").drop("kind")
         return null_cycles, cand
 
     def _clash_rows(self, cand: DataFrame, validity: dict[int, bool]) -> DataFrame:
         """Candidate rows whose id the book holds under a region the cycle did not poll."""
-        vdf = self._validity_df(validity)
+        vdf = self._validity_df({**validity, STORED: True})
         w = Window.partitionBy("order_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
         prev = F.last(F.when(F.col("valid"), F.struct("seq", "region_id")), ignorenulls=True).over(w)
         held = (
@@ -223,24 +261,22 @@ class ArchiveReplay:
             self._clashes = None
             return self._validity
         null_cycles, cand = self._prepare()
-        if self.prechecked is not None:
-            null_cycles = set(self.prechecked)
-        current = {cid: cid not in null_cycles for cid in ids}
+        # Landed cycles were checked for missing values as they were decoded.
+        reasons = {cid: "null_value" for cid in null_cycles & self._archived} | self.prechecked
+        current = {cid: cid not in reasons for cid in ids}
         clashes = None
         for _ in range(len(ids) + 1):
             clashes = self._clash_rows(cand, current)
             clashing = {r.cycle_id for r in clashes.select("cycle_id").distinct().collect()}
-            updated = {cid: (cid not in null_cycles and cid not in clashing) for cid in ids}
+            updated = {cid: (cid not in reasons and cid not in clashing) for cid in ids}
             if updated == current:
                 break
             current = updated
         self._clashes = clashes
         result = {}
         for cid in ids:
-            if self.prechecked is not None and cid in self.prechecked:
-                result[cid] = (False, self.prechecked[cid])
-            elif cid in null_cycles:
-                result[cid] = (False, "null_value")
+            if cid in reasons:
+                result[cid] = (False, reasons[cid])
             elif not current[cid]:
                 result[cid] = (False, "key_clash")
             else:
@@ -262,65 +298,88 @@ class ArchiveReplay:
         return self._validity_df({cid: v for cid, (v, _) in self.validity().items()})
 
     # ----------------------------------------------------------- book states
+    def valid_table(self) -> DataFrame:
+        """Valid cycles with seq, frame_ts and scanner_id."""
+        valid = self._valid_flags().where("valid").select("cycle_id")
+        return small(self._cycle_table().join(valid, "cycle_id", "left_semi"), self.n_cycles)
+
     def valid_rows(self) -> DataFrame:
-        """First-seen rows of valid archived cycles with seq, frame_ts and scanner_id."""
-        valid = self._valid_flags().where(F.col("valid")).select("cycle_id")
-        return self._archived_first_seen().join(valid, "cycle_id", "left_semi")
+        """First-seen rows of valid cycles with seq, frame_ts and scanner_id."""
+        return self._rows_of(self.valid_table())
 
-    def _lifetimes(self, max_frame_ts: int | None = None) -> DataFrame:
+    def _lifetimes(self) -> DataFrame:
         """Valid rows with ``killer_seq``: the seq of the valid cycle that removes them."""
-        rows = self.valid_rows()
-        vdf = self._valid_flags()
-        polls = self._valid_polls(vdf)
-        if max_frame_ts is not None:
-            rows = rows.where(F.col("frame_ts") <= F.lit(max_frame_ts))
-            last_seq = max([c[1] for c in self._meta.cycles if c[2] <= max_frame_ts], default=0)
-            polls = polls.where(F.col("seq") <= F.lit(last_seq))
-        queries = rows.select("region_id", F.col("seq").alias("after_seq")).distinct()
-        nxt = small(next_poll(polls, queries), self._pairs_bound())
-        return rows.join(
-            nxt.withColumnRenamed("after_seq", "seq"), ["region_id", "seq"], "left"
-        ).withColumnRenamed("next_poll_seq", "killer_seq")
+        polls = self._valid_polls(self._valid_flags())
+        every_seq = F.sequence(F.lit(1), F.lit(max(self.n_cycles, 1))).cast("array<long>")
+        queries = polls.select("region_id").distinct().select("region_id", F.explode(every_seq).alias("after_seq"))
+        ends = next_poll(polls, queries).select("region_id", F.col("after_seq").alias("seq"), F.col("next_poll_seq").alias("killer_seq"))
+        return self.valid_rows().join(small(ends, self._pairs_bound()), ["region_id", "seq"], "left")
 
     def book(self, as_of: int | None = None) -> DataFrame:
-        """The book after the last cycle (or the last cycle stamped at or before ``as_of``)."""
-        alive = self._lifetimes(as_of).where(F.col("killer_seq").isNull())
-        return to_book(alive)
+        """The book after the last cycle (or the last cycle stamped at or before ``as_of``).
+
+        A row is in the book unless a later valid cycle polled its region, so only cycles that
+        were the last to poll some region are read.
+        """
+        validity = self.validity()
+        applied = {seq: cid for cid, seq, frame_ts, _ in self._order if validity[cid][0] and (as_of is None or frame_ts <= as_of)}
+        last_seq = max(applied, default=0)
+        polls = self._valid_polls(self._valid_flags()).where(F.col("seq") <= last_seq)
+        last = [(r.region_id, r.seq) for r in polls.groupBy("region_id").agg(F.max("seq").alias("seq")).collect()]
+        alive = {applied[seq] for _, seq in last} | (self._stray & set(applied.values()))
+        cycles = self._cycle_table().join(small(self.spark.createDataFrame([(c,) for c in alive], "cycle_id long"), len(alive)), "cycle_id", "left_semi")
+        last_poll = small(self.spark.createDataFrame(last, "region_id long, last_poll long"), len(last))
+        rows = self._rows_of(small(cycles, self.n_cycles)).join(last_poll, "region_id", "left")
+        return to_book(rows.where("last_poll is null or seq >= last_poll"))
+
+    def replaced_regions(self) -> DataFrame:
+        """Regions that a valid cycle polled."""
+        return self._valid_polls(self._valid_flags()).select("region_id").distinct()
 
     def book_changes(self) -> DataFrame:
-        """Per valid cycle, every id inserted, deleted or updated by its replacement."""
-        life = self._lifetimes()
-        seq_to_cycle = self._cycle_table().select(F.col("seq").alias("killer_seq"), F.col("cycle_id").alias("killer_cycle"))
-        before = life.join(seq_to_cycle, "killer_seq").select(
-            F.col("killer_cycle").alias("b_cycle"), *[_book_col(c).alias(f"b_{c}") for c in BOOK_COLUMNS]
+        """Per valid cycle, every id inserted, deleted or updated by its replacement.
+
+        The stays of one id in the book never overlap. So each row only looks at the stay before
+        it (updated, or inserted anew?) and the one after it (updated, or deleted?).
+        """
+        stays = self._lifetimes().withColumn("buy", F.coalesce("buy", F.lit(False)))
+        w = Window.partitionBy("order_id").orderBy("seq")
+        values = ["region_id", *ORDER_VALUE_COLUMNS]
+        before = F.lag(F.struct("killer_seq", *values)).over(w)
+        stays = stays.withColumn("_before", before).withColumn("_next_seq", F.lead("seq").over(w))
+        born = F.when(~F.col("_before.killer_seq").eqNullSafe(F.col("seq")), "insert").when(differs("_before", values), "update")
+        died = F.when(F.col("killer_seq").isNotNull() & ~F.col("_next_seq").eqNullSafe(F.col("killer_seq")), "delete")
+        events = F.array(
+            F.struct(F.col("seq").alias("seq"), born.alias("change")), F.struct(F.col("killer_seq").alias("seq"), died.alias("change"))
         )
-        after = life.select(F.col("cycle_id").alias("a_cycle"), *[_book_col(c).alias(f"a_{c}") for c in BOOK_COLUMNS])
-        joined = before.join(
-            after,
-            (F.col("b_cycle") == F.col("a_cycle")) & (F.col("b_id") == F.col("a_id")),
-            "full_outer",
-        ).withColumn("cycle_id", F.coalesce("a_cycle", "b_cycle"))
-        differs = F.lit(False)
-        for c in BOOK_COLUMNS:
-            differs = differs | ~F.col(f"b_{c}").eqNullSafe(F.col(f"a_{c}"))
-        change = (
-            F.when(F.col("b_id").isNull(), F.lit("insert"))
-            .when(F.col("a_id").isNull(), F.lit("delete"))
-            .when(differs, F.lit("update"))
+        shown = ["region_id", "type_id", "volume", "price"]
+        changes = stays.select(F.col("order_id").alias("id"), *shown, F.inline(events)).where("change is not null")
+        return changes.join(self._cycle_table().select("cycle_id", "seq"), "seq").select("cycle_id", "id", "change", *shown)
+
+    def versions(self) -> DataFrame:
+        """One row per id and longest time that the book shows it with the same values.
+
+        Times are frame times; what a later cycle of the same frame time replaces never shows.
+        ``valid_to`` is NULL for what the book still holds.
+        """
+        ends = self._cycle_table().select(F.col("seq").alias("killer_seq"), F.col("frame_ts").alias("valid_to"))
+        stays = (
+            self._lifetimes()
+            .join(ends, "killer_seq", "left")
+            .withColumn("buy", F.coalesce("buy", F.lit(False)))
+            .where("valid_to is null or valid_to > frame_ts")
         )
-
-        def pick(c):
-            return F.when(F.col("a_id").isNull(), F.col(f"b_{c}")).otherwise(F.col(f"a_{c}"))
-
-        return joined.select(
-            "cycle_id",
-            F.coalesce("a_id", "b_id").alias("id"),
-            change.alias("change"),
-            pick("region_id").alias("region_id"),
-            pick("type_id").alias("type_id"),
-            pick("volume").alias("volume"),
-            pick("price").alias("price"),
-        ).where(F.col("change").isNotNull())
+        w = Window.partitionBy("order_id").orderBy("frame_ts")
+        values = ["region_id", *ORDER_VALUE_COLUMNS]
+        before = F.lag(F.struct("valid_to", *values)).over(w)
+        fresh = ~F.col("_before.valid_to").eqNullSafe(F.col("frame_ts")) | differs("_before", values)
+        runs = stays.withColumn("_before", before).withColumn("_run", F.count_if(fresh).over(w))
+        found = runs.groupBy("order_id", "_run").agg(
+            *[F.first(c).alias(c) for c in values],
+            F.min("frame_ts").alias("valid_from"),
+            F.max_by("valid_to", "frame_ts").alias("valid_to"),
+        )
+        return found.withColumnRenamed("order_id", "id").select(*BOOK_COLUMNS, "valid_from", "valid_to")
 
     def book_size_series(self) -> DataFrame:
         """Orders and volume per region held in the book after each valid cycle."""
@@ -357,12 +416,9 @@ class ArchiveReplay:
         )
 
 
-def _book_col(name: str):
-    if name == "id":
-        return F.col("order_id")
-    if name == "buy":
-        return F.coalesce("buy", F.lit(False))
-    return F.col(name)
+def differs(other: str, columns: list[str]) -> Column:
+    """Whether any column differs from the same field of the struct ``other``; NULLs are equal."""
+    return reduce(or_, [~F.col(c).eqNullSafe(F.col(f"{other}.{c}")) for c in columns])
 
 
 def next_poll(polls: DataFrame, queries: DataFrame) -> DataFrame:

@@ -1,79 +1,66 @@
-"""Comparisons of consecutive good snapshots of a scanner.
-
-For every valid archived cycle ``c`` the previous valid cycle ``p`` of the
-same scanner (by frame time) is metadata. Rows of ``p`` are re-keyed to
-``c`` and joined to the rows of ``c`` on ``(cycle_id, order_id)``. Both sides
-come from first-seen rows hash-partitioned by ``order_id``, which already
-satisfies the join's distribution, so the comparison adds no shuffle of its
-own.
+"""Comparisons of consecutive good snapshots of a scanner, and how long orders last.
+
+Every order row looks at its own neighbours: one window per order id and scanner gives the
+row that the scanner saw before and the one it saw next. Whether those are the snapshots
+just before and after is metadata. The window works on rows that the dedup already
+partitioned by ``order_id``, so a comparison needs no join of order rows and no further
+shuffle of them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bookflow.operators.stats import MARKET, is_buy
 
 
-def previous_rows(rows: DataFrame, next_of: DataFrame) -> DataFrame:
-    """Rows of each cycle ``p`` re-keyed to the following valid cycle ``c`` of its scanner.
+def with_neighbours(rows: DataFrame, neighbours: DataFrame) -> DataFrame:
+    """Order rows with ``before`` (the order in the previous snapshot, or NULL) and ``stays``.
 
-    ``next_of`` maps ``prev_cycle_id`` to ``cycle_id``.
+    ``neighbours`` gives ``prev_cycle_id`` and ``next_cycle_id`` of every valid cycle in its
+    scanner's series. ``stays`` tells whether the next snapshot still has the order.
     """
-    return rows.join(next_of, rows["cycle_id"] == next_of["prev_cycle_id"]).select(
-        next_of["cycle_id"].alias("cycle_id"),
-        *[rows[c].alias(f"p_{c}") for c in rows.columns if c != "cycle_id"],
+    w = Window.partitionBy("order_id", "scanner_id").orderBy("frame_ts", "cycle_id")
+    return (
+        rows.join(neighbours, "cycle_id")
+        .withColumn("before", F.lag(F.struct("cycle_id", "volume", "price")).over(w))
+        .withColumn("stays", F.lead("cycle_id").over(w).eqNullSafe(F.col("next_cycle_id")))
+        .withColumn("before", F.when(F.col("before.cycle_id") == F.col("prev_cycle_id"), F.col("before")))
     )
 
 
-def new_orders(rows: DataFrame, next_of: DataFrame, polled: DataFrame) -> DataFrame:
-    """Per cycle and polled region: first-seen orders absent from the previous snapshot."""
-    current = rows.join(next_of.select("cycle_id"), "cycle_id", "left_semi")
-    prev = previous_rows(rows, next_of).select("cycle_id", F.col("p_order_id").alias("order_id"))
-    fresh = current.join(prev, ["cycle_id", "order_id"], "left_anti")
-    counts = fresh.groupBy("cycle_id", "region_id").agg(
-        F.count("*").alias("new_orders"), F.sum(F.col("volume").cast("long")).alias("new_volume")
+def _per_region(orders: DataFrame, neighbours: DataFrame, polled: DataFrame, prefix: str) -> DataFrame:
+    """Count and volume of orders per cycle and polled region, zero where there are none."""
+    counts = orders.groupBy("cycle_id", "region_id").agg(
+        F.count("*").alias("orders"), F.sum(F.col("volume").cast("long")).alias("total")
     )
-    targets = polled.join(next_of.select("cycle_id"), "cycle_id", "left_semi").select("cycle_id", "region_id")
+    followers = neighbours.where("prev_cycle_id is not null").select("cycle_id")
+    targets = polled.join(followers, "cycle_id", "left_semi").select("cycle_id", "region_id")
     return targets.join(counts, ["cycle_id", "region_id"], "left").select(
         "cycle_id",
         "region_id",
-        F.coalesce("new_orders", F.lit(0)).cast("long").alias("new_orders"),
-        F.coalesce("new_volume", F.lit(0)).cast("long").alias("new_volume"),
+        F.coalesce("orders", F.lit(0)).cast("long").alias(f"{prefix}_orders"),
+        F.coalesce("total", F.lit(0)).cast("long").alias(f"{prefix}_volume"),
     )
 
 
-def vanished_orders(rows: DataFrame, next_of: DataFrame, polled: DataFrame) -> DataFrame:
-    """Per cycle and polled region: orders of the previous snapshot gone now."""
-    prev = previous_rows(rows, next_of).select(
-        "cycle_id", F.col("p_order_id").alias("order_id"), F.col("p_region_id").alias("region_id"), F.col("p_volume").alias("volume")
-    )
-    current = rows.select("cycle_id", "order_id")
-    gone = prev.join(current, ["cycle_id", "order_id"], "left_anti")
-    counts = gone.groupBy("cycle_id", "region_id").agg(
-        F.count("*").alias("gone_orders"), F.sum(F.col("volume").cast("long")).alias("gone_volume")
-    )
-    targets = polled.join(next_of.select("cycle_id"), "cycle_id", "left_semi").select("cycle_id", "region_id")
-    return targets.join(counts, ["cycle_id", "region_id"], "left").select(
-        "cycle_id",
-        "region_id",
-        F.coalesce("gone_orders", F.lit(0)).cast("long").alias("gone_orders"),
-        F.coalesce("gone_volume", F.lit(0)).cast("long").alias("gone_volume"),
-    )
+def new_orders(rows: DataFrame, neighbours: DataFrame, polled: DataFrame) -> DataFrame:
+    """Per cycle and polled region: first-seen orders absent from the previous snapshot."""
+    fresh = with_neighbours(rows, neighbours).where("prev_cycle_id is not null and before is null")
+    return _per_region(fresh, neighbours, polled, "new")
 
 
-def _survivors(rows: DataFrame, next_of: DataFrame) -> DataFrame:
-    prev = previous_rows(rows, next_of).select(
-        "cycle_id", F.col("p_order_id").alias("order_id"), F.col("p_volume").alias("prev_volume"), F.col("p_price").alias("prev_price")
-    )
-    return rows.join(prev, ["cycle_id", "order_id"])
+def vanished_orders(rows: DataFrame, neighbours: DataFrame, polled: DataFrame) -> DataFrame:
+    """Per cycle and polled region: orders of the previous snapshot gone now."""
+    gone = with_neighbours(rows, neighbours).where("next_cycle_id is not null and not stays")
+    return _per_region(gone.select(F.col("next_cycle_id").alias("cycle_id"), "region_id", "volume"), neighbours, polled, "gone")
 
 
-def traded_volume_estimate(rows: DataFrame, next_of: DataFrame) -> DataFrame:
+def traded_volume_estimate(rows: DataFrame, neighbours: DataFrame) -> DataFrame:
     """Traded volume per market between consecutive snapshots from shrinking survivors."""
-    s = _survivors(rows, next_of).where(F.col("station_id").isNotNull())
-    fall = F.greatest(F.lit(0), F.col("prev_volume").cast("long") - F.col("volume").cast("long"))
+    s = with_neighbours(rows, neighbours).where("before is not null and station_id is not null")
+    fall = F.greatest(F.lit(0), F.col("before.volume").cast("long") - F.col("volume").cast("long"))
     buy = is_buy()
     return s.groupBy("cycle_id", *MARKET).agg(
         F.count("*").alias("survivors"),
@@ -82,12 +69,63 @@ def traded_volume_estimate(rows: DataFrame, next_of: DataFrame) -> DataFrame:
     )
 
 
-def price_modifications(rows: DataFrame, next_of: DataFrame) -> DataFrame:
+def price_modifications(rows: DataFrame, neighbours: DataFrame) -> DataFrame:
     """Orders whose stored price changed since the previous snapshot."""
-    s = _survivors(rows, next_of)
-    return s.where(
-        F.col("price").isNotNull() & F.col("prev_price").isNotNull() & (F.col("price") != F.col("prev_price"))
-    ).select("cycle_id", "order_id", "region_id", "type_id", F.col("prev_price").alias("old_price"), F.col("price").alias("new_price"))
+    return (
+        with_neighbours(rows, neighbours)
+        .where(F.col("price") != F.col("before.price"))
+        .select("cycle_id", "order_id", "region_id", "type_id", F.col("before.price").alias("old_price"), F.col("price").alias("new_price"))
+    )
+
+
+def order_survival(rows: DataFrame, polls: DataFrame, item_types: DataFrame) -> DataFrame:
+    """Share of orders still open after each further snapshot of their region, per category and side.
+
+    ``polls`` numbers the snapshots of every region (``region_id, cycle_id, seq, poll_no`` from 1).
+    Region, type and side of an order are those of its first row; orders in a region's first
+    snapshot are left out, as their start is unknown. An order is gone at the first snapshot of
+    its region that lacks it; one that all of them hold is censored (Kaplan-Meier).
+    """
+    w = Window.partitionBy("order_id").orderBy("seq")
+    home = F.first(F.struct("region_id", "type_id", is_buy().alias("buy"), "seq")).over(w)
+    sightings = rows.select("order_id", "cycle_id", "seq", home.alias("home"))
+    numbered = sightings.withColumn("region_id", F.col("home.region_id")).join(
+        polls.select("region_id", "cycle_id", "poll_no"), ["region_id", "cycle_id"]
+    )
+    # Ages run 0, 1, 2... without a gap as long as the order is open.
+    age = F.col("poll_no") - F.first("poll_no").over(w)
+    orders = (
+        numbered.withColumn("age", age)
+        .withColumn("unbroken", F.col("age") == F.row_number().over(w) - 1)
+        .groupBy("order_id")
+        .agg(F.first("home").alias("home"), F.min("poll_no").alias("start"), F.count_if("unbroken").alias("gone_at"))
+        .where("start > 1")
+    )
+    last = polls.groupBy("region_id").agg(F.max("poll_no").alias("last_poll"))
+    lives = (
+        orders.select("home.*", "start", "gone_at")
+        .join(last, "region_id")
+        .join(item_types.select("type_id", "category"), "type_id", "left")
+        .select(
+            "category",
+            F.when(F.col("buy"), "buy").otherwise("sell").alias("side"),
+            F.least("gone_at", F.col("last_poll") - F.col("start")).cast("int").alias("age"),
+            (F.col("gone_at") <= F.col("last_poll") - F.col("start")).alias("gone"),
+        )
+        .where("age > 0")
+    )
+    group = ["category", "side"]
+    ends = lives.groupBy(*group, "age").agg(F.count("*").alias("ended"), F.count_if("gone").alias("gone"))
+    # Ages at which nothing ends are rows too.
+    ages = ends.groupBy(*group).agg(F.max("age").alias("last")).select(*group, F.explode(F.sequence(F.lit(1), "last")).alias("age"))
+    full = ages.withColumn("ended", F.lit(0).cast("long")).withColumn("gone", F.lit(0).cast("long")).unionByName(ends)
+    table = full.groupBy(*group, "age").agg(F.sum("ended").alias("ended"), F.sum("gone").alias("gone"))
+    onward = Window.partitionBy(*group).orderBy(F.desc("age"))
+    so_far = Window.partitionBy(*group).orderBy("age")
+    shares = table.withColumn("at_risk", F.sum("ended").over(onward)).withColumn("stay", 1 - F.col("gone") / F.col("at_risk"))
+    # A group that has died out stays at zero, which has no logarithm.
+    product = F.when(F.min("stay").over(so_far) > 0, F.exp(F.sum(F.log("stay")).over(so_far))).otherwise(0.0)
+    return shares.select(*group, "age", "at_risk", "gone", product.alias("survival"))
 
 
 def order_lifecycle(rows: DataFrame, last_cycles: DataFrame) -> DataFrame:

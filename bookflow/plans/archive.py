@@ -9,7 +9,7 @@ directory, and return the rows read back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bookflow.operators import approx, quality, stats
@@ -88,6 +88,13 @@ def book_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     return _replay(spark, base_dir).book_changes()
 
 
+def order_book_versions(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write one row per version of each order, from which the book of any moment can be read."""
+    path = out_dir or scratch_path(spark, "order_versions")
+    sink.spread(_replay(spark, base_dir).versions(), "region_id").write.partitionBy("region_id").parquet(path)
+    return sink.read_versions(spark, path)
+
+
 def book_size_series(spark: SparkSession, base_dir: str) -> DataFrame:
     return _replay(spark, base_dir).book_size_series()
 
@@ -187,6 +194,11 @@ def cross_region_arbitrage(spark: SparkSession, base_dir: str) -> DataFrame:
     return hist.cross_region_arbitrage(hist.latest_market_prices(history_rows(spark, base_dir)))
 
 
+def price_index(spark: SparkSession, base_dir: str) -> DataFrame:
+    """General price level per region and item category, chained from frame to frame."""
+    return hist.price_index(history_rows(spark, base_dir), src.item_types(spark, base_dir))
+
+
 # ------------------------------------------------------------------ book reports
 
 
@@ -202,6 +214,11 @@ def market_depth(spark: SparkSession, base_dir: str) -> DataFrame:
     return bookops.market_depth(book_rows(spark, base_dir))
 
 
+def haul_plan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What to buy where and sell where for the greatest total profit per item type."""
+    return bookops.haul_plan(book_rows(spark, base_dir), src.item_types(spark, base_dir))
+
+
 def depth_near_best(spark: SparkSession, base_dir: str) -> DataFrame:
     return bookops.depth_near_best(book_rows(spark, base_dir))
 
@@ -219,52 +236,48 @@ def expired_orders(spark: SparkSession, base_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ consecutive snapshots
 
 
-def _consecutive(replay: ArchiveReplay) -> tuple[DataFrame, DataFrame]:
-    """(next_of, last_cycles): each valid cycle's predecessor and each scanner's last valid cycle."""
-    validity = replay.validity()
-    per_scanner: dict[int, list[tuple]] = {}
-    for cid, seq, frame_ts, scanner in replay._meta.cycles:
-        if validity[cid][0]:
-            per_scanner.setdefault(scanner, []).append((frame_ts, cid))
-    pairs, last = [], []
-    for items in per_scanner.values():
-        items.sort()
-        pairs += [(items[k][1], items[k - 1][1]) for k in range(1, len(items))]
-        last.append((items[-1][1],))
-    spark = replay.spark
-    next_of = small(spark.createDataFrame(pairs, "cycle_id long, prev_cycle_id long"), len(pairs))
-    last_df = small(spark.createDataFrame(last, "cycle_id long"), len(last))
-    return next_of, last_df
+def _neighbours(replay: ArchiveReplay) -> DataFrame:
+    """Each valid cycle with the valid cycles before and after it in its scanner's series."""
+    w = Window.partitionBy("scanner_id").orderBy("frame_ts", "cycle_id")
+    found = replay.valid_table().select(
+        "cycle_id", F.lag("cycle_id").over(w).alias("prev_cycle_id"), F.lead("cycle_id").over(w).alias("next_cycle_id")
+    )
+    return small(found, replay.n_cycles)
 
 
 def new_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     replay = _replay(spark, base_dir)
-    next_of, _ = _consecutive(replay)
-    return snaps.new_orders(replay.valid_rows(), next_of, replay.polled)
+    return snaps.new_orders(replay.valid_rows(), _neighbours(replay), replay.polled)
 
 
 def vanished_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     replay = _replay(spark, base_dir)
-    next_of, _ = _consecutive(replay)
-    return snaps.vanished_orders(replay.valid_rows(), next_of, replay.polled)
+    return snaps.vanished_orders(replay.valid_rows(), _neighbours(replay), replay.polled)
 
 
 def traded_volume_estimate(spark: SparkSession, base_dir: str) -> DataFrame:
     replay = _replay(spark, base_dir)
-    next_of, _ = _consecutive(replay)
-    return snaps.traded_volume_estimate(replay.valid_rows(), next_of)
+    return snaps.traded_volume_estimate(replay.valid_rows(), _neighbours(replay))
 
 
 def price_modifications(spark: SparkSession, base_dir: str) -> DataFrame:
     replay = _replay(spark, base_dir)
-    next_of, _ = _consecutive(replay)
-    return snaps.price_modifications(replay.valid_rows(), next_of)
+    return snaps.price_modifications(replay.valid_rows(), _neighbours(replay))
 
 
 def order_lifecycle(spark: SparkSession, base_dir: str) -> DataFrame:
     replay = _replay(spark, base_dir)
-    _, last = _consecutive(replay)
-    return snaps.order_lifecycle(replay.valid_rows(), last)
+    return snaps.order_lifecycle(replay.valid_rows(), _neighbours(replay).where("next_cycle_id is null"))
+
+
+def order_survival(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of orders still open after each further snapshot, per item category and side."""
+    replay = _replay(spark, base_dir)
+    w = Window.partitionBy("region_id").orderBy("seq")
+    polls = replay.polled.join(replay.valid_table(), "cycle_id").select(
+        "region_id", "cycle_id", "seq", F.row_number().over(w).alias("poll_no")
+    )
+    return snaps.order_survival(replay.valid_rows(), polls, src.item_types(spark, base_dir))
 
 
 # ------------------------------------------------------------------ quality and catalogues
@@ -307,5 +320,3 @@ def approx_heavy_types(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def approx_price_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return approx.approx_price_quantiles(_valid_rows(spark, base_dir))
-
-

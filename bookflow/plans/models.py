@@ -56,10 +56,10 @@ def _examples(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]
         with_next = [(items[k][2], items[k + 1][2]) for k in range(len(items) - 1)]
         n_train = int(len(with_next) * TRAIN_SHARE)
         pairs += [(c, n, k < n_train) for k, (c, n) in enumerate(with_next)]
-    plan = F.broadcast(spark.createDataFrame(pairs, "cycle_id long, next_cycle_id long, train boolean"))
+    plan = spark.createDataFrame(pairs, "cycle_id long, next_cycle_id long, train boolean")
     rows = replay.valid_rows()
     next_regions = replay.polled.select(F.col("cycle_id").alias("next_cycle_id"), "region_id")
-    examples = rows.join(plan, "cycle_id").join(F.broadcast(next_regions), ["next_cycle_id", "region_id"], "left_semi")
+    examples = rows.join(plan, "cycle_id").join(next_regions, ["next_cycle_id", "region_id"], "left_semi")
     in_next = rows.select(F.col("cycle_id").alias("next_cycle_id"), "order_id", F.lit(1).alias("_seen"))
     labelled = examples.join(in_next, ["next_cycle_id", "order_id"], "left").withColumn(
         "label", F.when(F.col("_seen").isNull(), 1.0).otherwise(0.0)
@@ -76,7 +76,7 @@ def _features(examples: DataFrame, rows: DataFrame, item_types: DataFrame) -> Da
     w_side = Window.partitionBy("cycle_id", *MARKET, buy)
     best = F.when(buy, F.max("price").over(w_side)).otherwise(F.min("price").over(w_side))
     issued = F.try_to_timestamp(F.trim("issued_date"), F.lit("yyyy-MM-dd'T'HH:mm:ss"))
-    cats = F.broadcast(item_types.select("type_id", "published", "unit_volume"))
+    cats = item_types.select("type_id", "published", "unit_volume")
     df = examples.join(sightings, ["cycle_id", "order_id"]).join(cats, "type_id", "left")
     df = df.withColumn("_best", best)
     return df.select(

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from bookflow.operators.stats import HISTORY_COLUMNS
 from bookflow.sources.tables import BOOK, conform
@@ -101,6 +102,12 @@ def read_book(spark: SparkSession, path: str) -> DataFrame:
     return conform(spark.read.schema(BOOK).parquet(path), BOOK)
 
 
+def read_versions(spark: SparkSession, path: str) -> DataFrame:
+    """Order versions with the time span in which the book shows each."""
+    schema = StructType([*BOOK.fields, StructField("valid_from", LongType()), StructField("valid_to", LongType())])
+    return conform(spark.read.schema(schema).parquet(path), schema)
+
+
 def write_archive(rows: DataFrame, path: str) -> None:
     """Append typed order rows to the archive, partitioned by cycle.
 
