@@ -42,12 +42,12 @@ def cycle_regions(cycles: DataFrame) -> DataFrame:
 
 
 def region_counts(cycles: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Orders fetched per polled region of every archived cycle, before dedup.
+    """Orders fetched per polled region of every given cycle, before dedup.
 
     Exact repeats of a row count once; a region that returned nothing gets 0;
     rows of regions outside the list are not counted.
     """
-    polled = cycle_regions(archive_cycles(cycles))
+    polled = cycle_regions(cycles)
     fetched = (
         distinct_positions(snapshots)
         .groupBy("cycle_id", "region_id")
@@ -65,12 +65,12 @@ def region_counts(cycles: DataFrame, snapshots: DataFrame) -> DataFrame:
 
 
 def load_audit(cycles: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Per archived cycle: unique orders, ignored duplicates and configured regions."""
+    """Per given cycle: unique orders, ignored duplicates and configured regions."""
     rows = distinct_positions(snapshots)
     per_cycle = rows.groupBy("cycle_id").agg(
         F.count("*").alias("_rows"), F.count_distinct("order_id").alias("unique_orders")
     )
-    manifests = archive_cycles(cycles).select(
+    manifests = cycles.select(
         "cycle_id",
         F.size("regions").cast("int").alias("configured_regions"),
         F.size(F.array_distinct("regions")).cast("int").alias("polled_regions"),

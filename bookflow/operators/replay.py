@@ -332,6 +332,10 @@ class ArchiveReplay:
         rows = self._rows_of(small(cycles, self.n_cycles)).join(last_poll, "region_id", "left")
         return to_book(rows.where("last_poll is null or seq >= last_poll"))
 
+    def last_position(self) -> tuple[int, int] | None:
+        """``(frame_ts, cycle_id)`` of the last cycle, valid or not."""
+        return (self._order[-1][2], self._order[-1][0]) if self._order else None
+
     def replaced_regions(self) -> DataFrame:
         """Regions that a valid cycle polled."""
         return self._valid_polls(self._valid_flags()).select("region_id").distinct()

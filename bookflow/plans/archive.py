@@ -38,11 +38,11 @@ def duplicate_orders(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def region_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cyc.region_counts(src.poll_cycles(spark, base_dir), src.order_snapshots(spark, base_dir))
+    return cyc.region_counts(cyc.archive_cycles(src.poll_cycles(spark, base_dir)), src.order_snapshots(spark, base_dir))
 
 
 def load_audit(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cyc.load_audit(src.poll_cycles(spark, base_dir), src.order_snapshots(spark, base_dir))
+    return cyc.load_audit(cyc.archive_cycles(src.poll_cycles(spark, base_dir)), src.order_snapshots(spark, base_dir))
 
 
 def cycle_timing(spark: SparkSession, base_dir: str) -> DataFrame:

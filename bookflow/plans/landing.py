@@ -7,14 +7,18 @@ same way archived cycles are.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from bookflow.operators import cycles as cyc
 from bookflow.operators import stats
 from bookflow.operators.dedup import ARRIVAL
 from bookflow.operators.replay import ArchiveReplay
-from bookflow.session import scratch_path
+from bookflow.session import cut_lineage, scratch_path
 from bookflow.sinks import tables as sink
+from bookflow.sinks.stored_book import StoredBook
 from bookflow.sources import landing as feedsrc
 from bookflow.sources import tables as src
 
@@ -23,28 +27,38 @@ CYCLE_RULES = ["bad_page", "broken_chain", "missing_key", "null_value"]
 
 
 class LandedFeed:
-    """The landed pages of one folder, decoded once per job."""
+    """The landed pages of one folder.
+
+    Page bodies are decoded once and stored under the checkpoint folder, and so are the chains and
+    the typed items; whatever a job asks for reads those.
+    """
 
     def __init__(self, spark: SparkSession, base_dir: str | None = None, cycles: DataFrame | None = None, pages: DataFrame | None = None):
         self.spark = spark
         self.cycles = cycles if cycles is not None else src.poll_cycles(spark, base_dir)
         self.raw_pages = pages if pages is not None else src.feed_pages(spark, base_dir)
         self.pages = feedsrc.landed_pages(self.raw_pages, self.cycles)
-        self.parsed = feedsrc.parse_pages(self.pages)
-        self.walked = feedsrc.walk_chains(self.parsed, self.cycles)
-        self.items = feedsrc.chain_items(self.parsed, self.walked, self.cycles)
 
-    def typed(self) -> DataFrame:
-        return feedsrc.typed_items(self.items)
+    @cached_property
+    def parsed(self) -> DataFrame:
+        return cut_lineage(feedsrc.parse_pages(self.pages))
+
+    @cached_property
+    def walked(self) -> DataFrame:
+        return cut_lineage(feedsrc.walk_chains(self.parsed, self.cycles))
 
-    def checked_items(self) -> DataFrame:
-        """Item flags with ``first`` marking the first-seen item of each id."""
-        checks = feedsrc.item_checks(self.items)
+    @cached_property
+    def items(self) -> DataFrame:
+        """Typed items with their flags; ``first`` marks the first-seen item of each id."""
         w = Window.partitionBy("cycle_id", "order_id").orderBy(*ARRIVAL)
-        return checks.withColumn("first", F.row_number().over(w) == 1)
+        typed = feedsrc.typed_items(feedsrc.chain_items(self.parsed, self.walked, self.cycles))
+        return cut_lineage(typed.withColumn("first", F.row_number().over(w) == 1))
+
+    def typed(self) -> DataFrame:
+        return self.items.select(*[c for c, _ in sink.ARCHIVE_COLUMNS])
 
     def rejected_items(self) -> DataFrame:
-        c = self.checked_items()
+        c = self.items
         reason = (
             F.when(F.col("missing_key"), F.lit("missing_key"))
             .when(F.col("first") & F.col("null_value"), F.lit("null_value"))
@@ -55,8 +69,7 @@ class LandedFeed:
         )
 
     def first_seen(self) -> DataFrame:
-        w = Window.partitionBy("cycle_id", "order_id").orderBy(*ARRIVAL)
-        return self.typed().withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+        return self.items.where("first")
 
     def precheck(self) -> dict[int, str]:
         """Landed cycles that break a page or item rule, with the first rule broken."""
@@ -71,7 +84,7 @@ class LandedFeed:
         broken = self.walked.where(F.col("ends").isin("no_page_one", "missing_target", "loop")).select(
             "cycle_id", F.lit(1).alias("rule")
         )
-        c = self.checked_items()
+        c = self.items
         missing = c.where(F.col("missing_key")).select("cycle_id", F.lit(2).alias("rule"))
         nulls = c.where(F.col("first") & F.col("null_value")).select("cycle_id", F.lit(3).alias("rule"))
         found = bad_page.unionByName(broken).unionByName(missing).unionByName(nulls).groupBy("cycle_id").agg(
@@ -88,7 +101,7 @@ class LandedFeed:
 
 def rejected_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Landed pages that are not usable feed pages, with the first reason."""
-    return feedsrc.rejected_pages(LandedFeed(spark, base_dir).parsed)
+    return feedsrc.rejected_pages(feedsrc.parse_pages(LandedFeed(spark, base_dir).pages))
 
 
 def archive_landed_pages(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -127,23 +140,35 @@ def landing_cycle_status(spark: SparkSession, base_dir: str) -> DataFrame:
     return LandedFeed(spark, base_dir).replay().valid_cycles()
 
 
-def ingest_landing(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load the landed feed into the book: rejects, counts, audit, then the book itself."""
+def _load(spark: SparkSession, base_dir: str, base: str) -> None:
+    """Write what the landed cycles give: rejects, region counts, load audit, history and book."""
     feed = LandedFeed(spark, base_dir)
     replay = feed.replay()
-    base = out_dir or scratch_path(spark, "landing")
     sink.write_quarantine(feedsrc.rejected_pages(feed.parsed), f"{base}/rejected_pages")
     sink.write_quarantine(feed.rejected_items(), f"{base}/rejected_items")
+    landed = feed.cycles.where("stored_as = 'pages'")
+    sink.write_quarantine(cyc.region_counts(landed, feed.typed()), f"{base}/region_counts")
+    sink.write_quarantine(cyc.load_audit(landed, feed.typed()), f"{base}/load_audit")
     # Every failed cycle is known before the first write of the book.
     replay.validity()
-    sink.write_book(replay.book(), f"{base}/order_book")
-    return sink.read_book(spark, f"{base}/order_book")
+    sink.write_history(stats.history_frame(stats.market_moments(replay.valid_rows())), f"{base}/market_history")
+    if replay.last_position():
+        StoredBook(spark, f"{base}/order_book").replace(replay.book(), replay.replaced_regions(), replay.last_position())
+
+
+def ingest_landing(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the landed feed into a new book and return it.
+
+    Rejected pages and items, orders fetched per region, the load audit and the history frames
+    are written beside it. The book is committed last: only then do the cycles count as loaded.
+    """
+    base = out_dir or scratch_path(spark, "landing")
+    _load(spark, base_dir, base)
+    return StoredBook(spark, f"{base}/order_book").rows()
 
 
 def landing_history(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """History frames of every valid landed cycle, appended to the history table."""
-    feed = LandedFeed(spark, base_dir)
-    frames = stats.history_frame(stats.market_moments(feed.replay().valid_rows()))
-    path = out_dir or scratch_path(spark, "landing_history")
-    sink.write_history(frames, path)
-    return sink.read_history(spark, path)
+    """The history frames that loading the landed feed writes, one for each valid cycle."""
+    base = out_dir or scratch_path(spark, "landing")
+    _load(spark, base_dir, base)
+    return sink.read_history(spark, f"{base}/market_history")

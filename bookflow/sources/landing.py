@@ -9,7 +9,7 @@ partitions until the items of reached pages are exploded.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bookflow.functions import feed
@@ -170,7 +170,7 @@ def chain_items(parsed: DataFrame, walked: DataFrame, cycles: DataFrame) -> Data
 
 
 def typed_items(items: DataFrame) -> DataFrame:
-    """Convert raw items to the archive layout of typed order rows.
+    """Convert raw items to the archive layout of typed order rows, with their contract flags.
 
     A JSON null or a missing key gives NULL; ``buy`` follows JSON
     truthiness; the polled region wins over any region in the payload.
@@ -192,17 +192,17 @@ def typed_items(items: DataFrame) -> DataFrame:
         feed.as_double(feed.field(it, "price")).alias("price"),
         feed.as_text(feed.field(it, "issued")).alias("issued_date"),
         feed.as_text(feed.field(it, "duration")).alias("duration"),
+        *item_flags(it),
     )
 
 
-def item_checks(items: DataFrame) -> DataFrame:
-    """Raw items with their order id and the feed-contract flags.
+def item_flags(it: Column) -> list[Column]:
+    """Whether a raw item breaks a rule of the feed contract.
 
     ``missing_key`` is checked on every item; ``null_value`` and
     ``bad_type`` apply to first-seen items only (first per id in arrival
     order across the cycle's regions).
     """
-    it = F.col("item")
     missing = F.lit(False)
     for key in feed.ITEM_KEYS:
         missing = missing | feed.field(it, key).isNull()
@@ -224,14 +224,4 @@ def item_checks(items: DataFrame) -> DataFrame:
         | bad_int("minVolume", *feed.INT_RANGE)
         | (price.isNotNull() & ~feed.is_json_null(price) & ~feed.is_number(price))
     )
-    return items.select(
-        "cycle_id",
-        "region_id",
-        "region_rank",
-        "page_no",
-        "item_pos",
-        feed.as_digits(feed.field(it, "id")).alias("order_id"),
-        missing.alias("missing_key"),
-        nulls.alias("null_value"),
-        bad.alias("bad_type"),
-    )
+    return [missing.alias("missing_key"), nulls.alias("null_value"), bad.alias("bad_type")]

@@ -68,6 +68,9 @@ FEED_PAGES = StructType(
     ]
 )
 
+# Marks of archived cycles whose manifest and rows are all in.
+ARCHIVE_CLOSINGS = StructType([StructField("cycle_id", LongType()), StructField("closed_at", TimestampType())])
+
 ITEM_TYPES = StructType(
     [
         StructField("type_id", IntegerType()),
@@ -131,6 +134,7 @@ ORDER_VALUE_COLUMNS = [
 SCHEMAS = {
     "poll_cycles": POLL_CYCLES,
     "order_snapshots": ORDER_SNAPSHOTS,
+    "archive_closings": ARCHIVE_CLOSINGS,
     "feed_pages": FEED_PAGES,
     "item_types": ITEM_TYPES,
     "regions": REGIONS,
@@ -157,6 +161,10 @@ def order_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "order_snapshots")
 
 
+def archive_closings(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "archive_closings")
+
+
 def feed_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "feed_pages")
 
