@@ -104,63 +104,24 @@ def cycle_timing(cycles: DataFrame) -> DataFrame:
 def late_manifests(cycles: DataFrame) -> DataFrame:
     """Manifests that landed after the manifest of a later cycle of the same scanner.
 
-    For manifest m, ``overtaken_by`` counts manifests of its scanner with a
-    greater ``frame_ts`` and a smaller ``written_at``. That is an inversion
-    count, done per scanner with a Fenwick tree over frame ranks in
-    O(n log n); a scanner's manifests are three numbers per poll attempt.
+    For manifest m, ``overtaken_by`` counts manifests of its scanner with a greater ``frame_ts``
+    and a smaller ``written_at``. Pairing them could square the rows. Instead each pair is counted
+    at the highest bit in which the two places in frame order differ: above that bit both have the
+    same stem, and the later one has the bit set. So one running sum per bit and stem, in order of
+    ``written_at``, counts every pair once.
     """
-    base = cycles.select(
+    scanner = Window.partitionBy("scanner_id")
+    ranked = cycles.select(
         "cycle_id",
         "scanner_id",
-        "frame_ts",
-        F.unix_micros("written_at").alias("written_us"),
-    )
-    out = base.groupBy("scanner_id").applyInPandas(
-        _count_overtakers,
-        "cycle_id long, scanner_id long, overtaken_by long, delay_seconds double",
-    )
-    return out.where(F.col("overtaken_by") > 0)
-
-
-def _count_overtakers(pdf):
-    import numpy as np
-    import pandas as pd
-
-    n = len(pdf)
-    frames = pdf["frame_ts"].to_numpy()
-    written = pdf["written_us"].to_numpy()
-    # Dense frame ranks, 1-based, for the Fenwick tree.
-    uniq = np.unique(frames)
-    rank = np.searchsorted(uniq, frames) + 1
-    tree = np.zeros(len(uniq) + 1, dtype=np.int64)
-    order = np.argsort(written, kind="stable")
-    counts = np.zeros(n, dtype=np.int64)
-    inserted = 0
-    i = 0
-    while i < n:
-        # Manifests written at the same instant do not overtake each other.
-        j = i
-        while j < n and written[order[j]] == written[order[i]]:
-            j += 1
-        for k in order[i:j]:
-            # inserted so far with frame rank <= rank[k]
-            r, le = rank[k], 0
-            while r > 0:
-                le += tree[r]
-                r -= r & -r
-            counts[k] = inserted - le
-        for k in order[i:j]:
-            r = rank[k]
-            while r < len(tree):
-                tree[r] += 1
-                r += r & -r
-            inserted += 1
-        i = j
-    return pd.DataFrame(
-        {
-            "cycle_id": pdf["cycle_id"].to_numpy(),
-            "scanner_id": pdf["scanner_id"].to_numpy(),
-            "overtaken_by": counts,
-            "delay_seconds": written / 1_000_000.0 - frames.astype("float64"),
-        }
+        F.unix_micros("written_at").alias("written"),
+        (F.unix_micros("written_at") / F.lit(1_000_000.0) - F.col("frame_ts")).alias("delay_seconds"),
+        F.dense_rank().over(scanner.orderBy("frame_ts")).alias("place"),
+        F.log2(F.count("*").over(scanner)).cast("int").alias("top_bit"),
     )
+    bits = ranked.withColumn("bit", F.explode(F.sequence(F.lit(0), F.col("top_bit"))))
+    split = bits.withColumns({"stem": F.expr("shiftright(place, bit + 1)"), "later": F.expr("shiftright(place, bit) & 1")})
+    written_before = Window.partitionBy("scanner_id", "bit", "stem").orderBy("written").rangeBetween(Window.unboundedPreceding, -1)
+    counted = split.withColumn("overtakers", F.sum("later").over(written_before)).where("later = 0")
+    late = counted.groupBy("cycle_id", "scanner_id").agg(F.sum("overtakers").alias("overtaken_by"), F.first("delay_seconds").alias("delay_seconds"))
+    return late.where("overtaken_by > 0")

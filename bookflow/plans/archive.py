@@ -24,7 +24,7 @@ from bookflow.sinks import tables as sink
 from bookflow.sources import tables as src
 
 
-def _replay(spark: SparkSession, base_dir: str) -> ArchiveReplay:
+def replay_archive(spark: SparkSession, base_dir: str) -> ArchiveReplay:
     return ArchiveReplay(src.poll_cycles(spark, base_dir), src.order_snapshots(spark, base_dir))
 
 
@@ -54,16 +54,16 @@ def late_manifests(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def valid_cycles(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _replay(spark, base_dir).valid_cycles()
+    return replay_archive(spark, base_dir).valid_cycles()
 
 
 def id_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _replay(spark, base_dir).id_conflicts()
+    return replay_archive(spark, base_dir).id_conflicts()
 
 
 def book_replay(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replay every archived cycle into the book; write it partitioned by region."""
-    replay = _replay(spark, base_dir)
+    replay = replay_archive(spark, base_dir)
     path = out_dir or scratch_path(spark, "order_book")
     # Validity (and so every key-clash check) is settled before anything is written.
     replay.validity()
@@ -77,7 +77,7 @@ def book_at_time(spark: SparkSession, base_dir: str, as_of: int | None = None) -
     Without ``as_of`` the midpoint between the first and last archived frame
     is used.
     """
-    replay = _replay(spark, base_dir)
+    replay = replay_archive(spark, base_dir)
     if as_of is None:
         frames = [c[2] for c in replay._meta.cycles]
         as_of = (min(frames) + max(frames)) // 2 if frames else 0
@@ -85,22 +85,22 @@ def book_at_time(spark: SparkSession, base_dir: str, as_of: int | None = None) -
 
 
 def book_changes(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _replay(spark, base_dir).book_changes()
+    return replay_archive(spark, base_dir).book_changes()
 
 
 def order_book_versions(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write one row per version of each order, from which the book of any moment can be read."""
     path = out_dir or scratch_path(spark, "order_versions")
-    sink.spread(_replay(spark, base_dir).versions(), "region_id").write.partitionBy("region_id").parquet(path)
+    sink.spread(replay_archive(spark, base_dir).versions(), "region_id").write.partitionBy("region_id").parquet(path)
     return sink.read_versions(spark, path)
 
 
 def book_size_series(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _replay(spark, base_dir).book_size_series()
+    return replay_archive(spark, base_dir).book_size_series()
 
 
 def _valid_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _replay(spark, base_dir).valid_rows()
+    return replay_archive(spark, base_dir).valid_rows()
 
 
 def history_rows(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -148,7 +148,7 @@ def compact_history(spark: SparkSession, base_dir: str, out_dir: str | None = No
 
 def book_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """The final replayed book, not written."""
-    return _replay(spark, base_dir).book()
+    return replay_archive(spark, base_dir).book()
 
 
 # ------------------------------------------------------------------ history analytics
@@ -225,7 +225,7 @@ def depth_near_best(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def expired_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     """Book rows already past their expiry at the latest valid frame."""
-    replay = _replay(spark, base_dir)
+    replay = replay_archive(spark, base_dir)
     validity = replay.validity()
     frames = [c[2] for c in replay._meta.cycles if validity[c[0]][0]]
     if not frames:
@@ -236,7 +236,7 @@ def expired_orders(spark: SparkSession, base_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ consecutive snapshots
 
 
-def _neighbours(replay: ArchiveReplay) -> DataFrame:
+def neighbours(replay: ArchiveReplay) -> DataFrame:
     """Each valid cycle with the valid cycles before and after it in its scanner's series."""
     w = Window.partitionBy("scanner_id").orderBy("frame_ts", "cycle_id")
     found = replay.valid_table().select(
@@ -246,33 +246,33 @@ def _neighbours(replay: ArchiveReplay) -> DataFrame:
 
 
 def new_orders(spark: SparkSession, base_dir: str) -> DataFrame:
-    replay = _replay(spark, base_dir)
-    return snaps.new_orders(replay.valid_rows(), _neighbours(replay), replay.polled)
+    replay = replay_archive(spark, base_dir)
+    return snaps.new_orders(replay.valid_rows(), neighbours(replay), replay.polled)
 
 
 def vanished_orders(spark: SparkSession, base_dir: str) -> DataFrame:
-    replay = _replay(spark, base_dir)
-    return snaps.vanished_orders(replay.valid_rows(), _neighbours(replay), replay.polled)
+    replay = replay_archive(spark, base_dir)
+    return snaps.vanished_orders(replay.valid_rows(), neighbours(replay), replay.polled)
 
 
 def traded_volume_estimate(spark: SparkSession, base_dir: str) -> DataFrame:
-    replay = _replay(spark, base_dir)
-    return snaps.traded_volume_estimate(replay.valid_rows(), _neighbours(replay))
+    replay = replay_archive(spark, base_dir)
+    return snaps.traded_volume_estimate(replay.valid_rows(), neighbours(replay))
 
 
 def price_modifications(spark: SparkSession, base_dir: str) -> DataFrame:
-    replay = _replay(spark, base_dir)
-    return snaps.price_modifications(replay.valid_rows(), _neighbours(replay))
+    replay = replay_archive(spark, base_dir)
+    return snaps.price_modifications(replay.valid_rows(), neighbours(replay))
 
 
 def order_lifecycle(spark: SparkSession, base_dir: str) -> DataFrame:
-    replay = _replay(spark, base_dir)
-    return snaps.order_lifecycle(replay.valid_rows(), _neighbours(replay).where("next_cycle_id is null"))
+    replay = replay_archive(spark, base_dir)
+    return snaps.order_lifecycle(replay.valid_rows(), neighbours(replay).where("next_cycle_id is null"))
 
 
 def order_survival(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of orders still open after each further snapshot, per item category and side."""
-    replay = _replay(spark, base_dir)
+    replay = replay_archive(spark, base_dir)
     w = Window.partitionBy("region_id").orderBy("seq")
     polls = replay.polled.join(replay.valid_table(), "cycle_id").select(
         "region_id", "cycle_id", "seq", F.row_number().over(w).alias("poll_no")

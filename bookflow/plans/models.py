@@ -1,165 +1,108 @@
-"""Learned jobs: fill probability of open orders and market price forecasts.
-
-Both train and score inside Spark. The fill model is a Spark ML gradient
-boosted tree classifier over per-order features; the forecast keeps the
-previous value unless a smoother predictor was clearly better on that
-market's own earlier frames.
-"""
+"""Learned jobs: fill probability of open orders and market price forecasts."""
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from bookflow.operators.replay import small
+from bookflow.operators.snapshots import with_neighbours
 from bookflow.operators.stats import MARKET
 from bookflow.plans import archive
-from bookflow.sources import tables as src
+from bookflow.session import cut_lineage
 
 TRAIN_SHARE = 0.75
+FEATURES = ["log_age", "log_sightings"]
+#: Keeps the weights small where there are few examples.
+REGULARISATION = 0.003
 
-# Features the classifier uses: how long the order has been listed and how
-# many good snapshots have held it so far. The other columns built below were
-# tried and add no held-out gain.
-MODEL_FEATURES = ["age_hours", "sightings_so_far"]
-
-FEATURES = [
-    "log_volume",
-    "log_volume_entered",
-    "filled_share",
-    "log_price",
-    "is_buy",
-    "duration_days",
-    "age_hours",
-    "log_min_volume",
-    "sightings_so_far",
-    "price_vs_best",
-    "published",
-    "log_unit_volume",
-]
-
-
-def _examples(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
-    """(examples with label and split, valid rows) for the fill model."""
-    replay = archive._replay(spark, base_dir)
-    validity = replay.validity()
-    per_scanner: dict[int, list[tuple]] = {}
-    for cid, seq, frame_ts, scanner in replay._meta.cycles:
-        if validity[cid][0]:
-            per_scanner.setdefault(scanner, []).append((frame_ts, seq, cid))
-    pairs = []
-    for items in per_scanner.values():
-        items.sort()
-        with_next = [(items[k][2], items[k + 1][2]) for k in range(len(items) - 1)]
-        n_train = int(len(with_next) * TRAIN_SHARE)
-        pairs += [(c, n, k < n_train) for k, (c, n) in enumerate(with_next)]
-    plan = spark.createDataFrame(pairs, "cycle_id long, next_cycle_id long, train boolean")
-    rows = replay.valid_rows()
-    next_regions = replay.polled.select(F.col("cycle_id").alias("next_cycle_id"), "region_id")
-    examples = rows.join(plan, "cycle_id").join(next_regions, ["next_cycle_id", "region_id"], "left_semi")
-    in_next = rows.select(F.col("cycle_id").alias("next_cycle_id"), "order_id", F.lit(1).alias("_seen"))
-    labelled = examples.join(in_next, ["next_cycle_id", "order_id"], "left").withColumn(
-        "label", F.when(F.col("_seen").isNull(), 1.0).otherwise(0.0)
-    )
-    return labelled.drop("_seen"), rows
+#: A last price this many times the market's median comes from an absurd order.
+SPIKE = 10.0
+#: Price steps up to this share come from orders that fill bit by bit, so they go on.
+SMALL_STEP = 0.002
+DRIFT = 0.2
 
 
-def _features(examples: DataFrame, rows: DataFrame, item_types: DataFrame) -> DataFrame:
-    """Features from the row itself, the item catalogue and cycles up to its own."""
-    # Sightings of the id in valid cycles up to and including this one.
-    w_id = Window.partitionBy("order_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
-    sightings = rows.select("cycle_id", "order_id", F.count("*").over(w_id).alias("sightings_so_far"))
-    buy = F.coalesce("buy", F.lit(False))
-    w_side = Window.partitionBy("cycle_id", *MARKET, buy)
-    best = F.when(buy, F.max("price").over(w_side)).otherwise(F.min("price").over(w_side))
+def fill_examples(rows: DataFrame, neighbours: DataFrame, polled: DataFrame) -> DataFrame:
+    """Orders of snapshots that have a successor: cycle_id, order_id, train, label and features.
+
+    ``label`` is 1 where the next snapshot, which polled the order's region too, lacks the order.
+    ``neighbours`` says which snapshots train. The features are how long ago the order was issued
+    and how many good snapshots have shown it so far; a missing or unreadable date counts as now.
+    """
+    so_far = Window.partitionBy("order_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
     issued = F.try_to_timestamp(F.trim("issued_date"), F.lit("yyyy-MM-dd'T'HH:mm:ss"))
-    cats = item_types.select("type_id", "published", "unit_volume")
-    df = examples.join(sightings, ["cycle_id", "order_id"]).join(cats, "type_id", "left")
-    df = df.withColumn("_best", best)
-    return df.select(
-        "cycle_id",
-        "order_id",
-        "train",
-        "label",
-        F.log1p(F.greatest(F.coalesce("volume", F.lit(0)), F.lit(0))).alias("log_volume"),
-        F.log1p(F.greatest(F.coalesce("volume_entered", F.lit(0)), F.lit(0))).alias("log_volume_entered"),
-        F.coalesce(
-            1 - F.col("volume") / F.when(F.col("volume_entered") > 0, F.col("volume_entered")), F.lit(0.0)
-        ).alias("filled_share"),
-        F.log1p(F.greatest(F.coalesce("price", F.lit(0.0)), F.lit(0.0))).alias("log_price"),
-        buy.cast("double").alias("is_buy"),
-        F.coalesce(F.trim("duration").try_cast("double"), F.lit(0.0)).alias("duration_days"),
-        F.coalesce((F.col("frame_ts") - F.unix_seconds(issued)) / 3600.0, F.lit(0.0)).alias("age_hours"),
-        F.log1p(F.greatest(F.coalesce("min_volume", F.lit(0)), F.lit(0))).alias("log_min_volume"),
-        F.col("sightings_so_far").cast("double"),
-        F.coalesce(F.col("price") / F.when(F.col("_best") != 0, F.col("_best")), F.lit(1.0)).alias("price_vs_best"),
-        F.coalesce(F.col("published").cast("double"), F.lit(0.0)).alias("published"),
-        F.log1p(F.greatest(F.coalesce("unit_volume", F.lit(0.0)), F.lit(0.0))).alias("log_unit_volume"),
+    hours = (F.col("frame_ts") - F.unix_seconds(issued)) / 3600.0
+    next_regions = polled.select(F.col("cycle_id").alias("next_cycle_id"), "region_id")
+    return (
+        with_neighbours(rows, neighbours)
+        .withColumn("log_sightings", F.log(F.count("*").over(so_far)))
+        .join(next_regions, ["next_cycle_id", "region_id"], "left_semi")
+        .select(
+            "cycle_id",
+            "order_id",
+            "train",
+            (~F.col("stays")).cast("double").alias("label"),
+            F.log1p(F.greatest(F.coalesce(hours, F.lit(0.0)), F.lit(0.0))).alias("log_age"),
+            "log_sightings",
+        )
     )
 
 
-def fill_probability_model(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Probability that an open order is gone by its scanner's next good snapshot."""
-    examples, rows = _examples(spark, base_dir)
-    data = _features(examples, rows, src.item_types(spark, base_dir))
-    train = data.where(F.col("train"))
-    test = data.where(~F.col("train"))
-    pipeline = Pipeline(
-        stages=[
-            VectorAssembler(inputCols=MODEL_FEATURES, outputCol="features", handleInvalid="keep"),
-            GBTClassifier(featuresCol="features", labelCol="label", maxIter=30, maxDepth=3, stepSize=0.1, seed=7),
-        ]
-    )
-    model = pipeline.fit(train)
-    scored = model.transform(test)
-    return scored.select(
-        "cycle_id", "order_id", vector_to_array("probability")[1].alias("probability")
-    )
+def with_training_share(neighbours: DataFrame, cycles: DataFrame, share: float = TRAIN_SHARE) -> DataFrame:
+    """Add ``train``: whether a snapshot is among the first ``share`` of its scanner's that have a successor."""
+    scanner = Window.partitionBy("scanner_id")
+    place = F.row_number().over(scanner.orderBy("frame_ts", "cycle_id"))
+    followed = F.count("next_cycle_id").over(scanner)
+    placed = neighbours.join(cycles.select("cycle_id", "scanner_id", "frame_ts"), "cycle_id")
+    return placed.withColumn("train", place <= F.floor(followed * share)).drop("scanner_id", "frame_ts")
 
 
-def price_forecast(spark: SparkSession, base_dir: str, min_rows: int = 8) -> DataFrame:
+def fill_probability_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Probability that an open order is gone by its scanner's next good snapshot."""
+    replay = archive.replay_archive(spark, base_dir)
+    neighbours = small(with_training_share(archive.neighbours(replay), replay.valid_table()), replay.n_cycles)
+    examples = cut_lineage(fill_examples(replay.valid_rows(), neighbours, replay.polled))
+    stages = [
+        VectorAssembler(inputCols=FEATURES, outputCol="features"),
+        LogisticRegression(labelCol="label", regParam=REGULARISATION),
+    ]
+    model = Pipeline(stages=stages).fit(examples.where("train"))
+    scored = model.transform(examples.where("not train"))
+    return scored.select("cycle_id", "order_id", vector_to_array("probability")[1].alias("probability"))
+
+
+def forecast_latest(history: DataFrame, min_rows: int = 8) -> DataFrame:
     """Forecast each market's latest pooled mean price from its earlier frames.
 
-    Candidates are the previous value, the mean of the last three and the
-    mean of the last five values. A market switches away from the previous
-    value only when a candidate's mean relative error on at least five of
-    its own earlier frames is under half that of the previous value; every
-    input lies strictly before the target frame.
+    The price before is the starting point. Two things are known about the next one: an absurd
+    order lifts the mean for a few frames only, so after a spike the market's median is the better
+    guess; and small steps tend to go on. Markets with fewer than ``min_rows`` prices are left out.
     """
-    history = archive.history_rows(spark, base_dir)
-    series = history.where(F.col("all_avg").isNotNull()).select(
-        *MARKET, "datetime", F.col("all_avg").cast("double").alias("y")
-    )
-    w = Window.partitionBy(*MARKET).orderBy("datetime")
-    last_first = Window.partitionBy(*MARKET).orderBy(F.desc("datetime"))
-    s = (
-        series.withColumn("last1", F.lag("y").over(w))
-        .withColumn("mean3", F.avg("y").over(w.rowsBetween(-3, -1)))
-        .withColumn("mean5", F.avg("y").over(w.rowsBetween(-5, -1)))
-        .withColumn("n", F.count("*").over(Window.partitionBy(*MARKET)))
-        .withColumn("from_end", F.row_number().over(last_first))
-        .where(F.col("n") >= min_rows)
+    latest_first = Window.partitionBy(*MARKET).orderBy(F.desc("datetime"))
+    prices = history.where("all_avg is not null").select(
+        *MARKET, "datetime", F.col("all_avg").cast("double").alias("price"), F.row_number().over(latest_first).alias("back")
     )
-    methods = ["last1", "mean3", "mean5"]
-    scoring = s.where((F.col("from_end") > 1) & F.col("last1").isNotNull() & (F.col("y") != 0))
-    errors = scoring.groupBy(*MARKET).agg(
-        F.count("*").alias("points"),
-        *[F.avg(F.abs(F.col(m) - F.col("y")) / F.abs(F.col("y"))).alias(f"err_{m}") for m in methods],
+    markets = prices.groupBy(*MARKET).agg(
+        F.count("*").alias("n"),
+        F.max("datetime").alias("target_datetime"),
+        F.max(F.when(F.col("back") == 2, F.col("price"))).alias("last"),
+        F.max(F.when(F.col("back") == 3, F.col("price"))).alias("before"),
+        F.median(F.when(F.col("back") > 1, F.col("price"))).alias("usual"),
     )
-    clearly = F.col("points") >= 5
-    best = (
-        F.when(clearly & (F.col("err_mean3") < 0.5 * F.col("err_last1")) & (F.col("err_mean3") <= F.col("err_mean5")), F.lit("mean3"))
-        .when(clearly & (F.col("err_mean5") < 0.5 * F.col("err_last1")), F.lit("mean5"))
-        .otherwise(F.lit("last1"))
-    )
-    choice = errors.select(*MARKET, best.alias("method"))
-    target = s.where(F.col("from_end") == 1).join(choice, MARKET, "left")
+    step = F.col("last") - F.col("before")
     forecast = (
-        F.when(F.col("method") == "mean3", F.col("mean3"))
-        .when(F.col("method") == "mean5", F.col("mean5"))
-        .otherwise(F.col("last1"))
+        F.when(F.col("last") > SPIKE * F.col("usual"), F.col("usual"))
+        .when(F.abs(step) < SMALL_STEP * F.col("before"), F.col("last") + DRIFT * step)
+        .otherwise(F.col("last"))
     )
-    return target.select(*MARKET, F.col("datetime").alias("target_datetime"), forecast.alias("forecast"))
+    return markets.where(F.col("n") >= min_rows).select(*MARKET, "target_datetime", forecast.alias("forecast"))
+
+
+def price_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each market's latest pooled mean price as its earlier frames foretell it."""
+    return forecast_latest(archive.history_rows(spark, base_dir))
