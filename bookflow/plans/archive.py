@@ -21,6 +21,7 @@ from bookflow.operators import snapshots as snaps
 from bookflow.operators.replay import ArchiveReplay, small
 from bookflow.session import scratch_path
 from bookflow.sinks import tables as sink
+from bookflow.sinks.stored_book import StoredBook
 from bookflow.sources import tables as src
 
 
@@ -61,14 +62,19 @@ def id_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
     return replay_archive(spark, base_dir).id_conflicts()
 
 
-def book_replay(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Replay every archived cycle into the book; write it partitioned by region."""
-    replay = replay_archive(spark, base_dir)
-    path = out_dir or scratch_path(spark, "order_book")
+def _store_book(replay: ArchiveReplay, path: str) -> StoredBook:
+    """Apply the cycles to the stored book at ``path``; only regions they polled are replaced."""
     # Validity (and so every key-clash check) is settled before anything is written.
     replay.validity()
-    sink.write_book(replay.book(), path)
-    return sink.read_book(spark, path)
+    book = StoredBook(replay.spark, path)
+    if replay.last_position():
+        book.replace(replay.book(), replay.replaced_regions(), replay.last_position())
+    return book
+
+
+def book_replay(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Replay every archived cycle into the stored book and return it."""
+    return _store_book(replay_archive(spark, base_dir), out_dir or scratch_path(spark, "order_book")).rows()
 
 
 def book_at_time(spark: SparkSession, base_dir: str, as_of: int | None = None) -> DataFrame:
@@ -84,8 +90,14 @@ def book_at_time(spark: SparkSession, base_dir: str, as_of: int | None = None) -
     return replay.book(as_of)
 
 
-def book_changes(spark: SparkSession, base_dir: str) -> DataFrame:
-    return replay_archive(spark, base_dir).book_changes()
+def book_changes(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the change feed of the book, once the book itself is committed, and return it."""
+    base = out_dir or scratch_path(spark, "book_changes")
+    replay = replay_archive(spark, base_dir)
+    _store_book(replay, f"{base}/order_book")
+    changes = replay.book_changes()
+    sink.spread(changes, "cycle_id").write.partitionBy("cycle_id").parquet(f"{base}/changes")
+    return spark.read.schema(changes.schema).parquet(f"{base}/changes").select(*changes.columns)
 
 
 def order_book_versions(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -1,14 +1,13 @@
-"""Stored tables: market history, the order book, change feeds and archives.
+"""Stored tables: market history, order versions and archives.
 
 Parquet has no multi-table transactions, so every write here is replayable:
 
 * History is partitioned by ``(region_id, datetime)`` and written with dynamic
   partition overwrite. Writing a frame again rewrites exactly its partitions,
   so a replayed cycle never duplicates rows.
-* The book is partitioned by ``region_id``. A cycle replaces the partitions of
-  the regions it polled; regions that came back empty are cleared with an
-  empty static partition overwrite, because dynamic overwrite leaves a
-  partition alone when the new data has no rows for it.
+* Archives and rejects are partitioned by cycle and written the same way.
+
+The order book has its own module, ``stored_book``.
 """
 
 from __future__ import annotations
@@ -93,15 +92,6 @@ def compact_history(spark: SparkSession, path: str, target: str) -> DataFrame:
     return back.select([F.col(c).cast(HISTORY_TYPES[c]).alias(c) for c in HISTORY_COLUMNS])
 
 
-def write_book(book: DataFrame, path: str) -> None:
-    """Write a whole book, partitioned by region, replacing what is there."""
-    spread(conform(book, BOOK), "region_id").write.mode("overwrite").partitionBy("region_id").parquet(path)
-
-
-def read_book(spark: SparkSession, path: str) -> DataFrame:
-    return conform(spark.read.schema(BOOK).parquet(path), BOOK)
-
-
 def read_versions(spark: SparkSession, path: str) -> DataFrame:
     """Order versions with the time span in which the book shows each."""
     schema = StructType([*BOOK.fields, StructField("valid_from", LongType()), StructField("valid_to", LongType())])
