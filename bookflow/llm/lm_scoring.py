@@ -13,8 +13,10 @@ frequent pairs. All other pairs are dealt out by a hash. A part holds every occu
 of its pairs, so it can count and score them, and sums the results per document. No
 part grows with a frequent pair, as those are scored where the text is read.
 
-Context words that aren't frequent share one context. Tokens travel as packed number
-arrays, one row for each part and few million tokens.
+Every context keeps its own count, however rare. Parts get the counts of the rare words
+that their hash decides. A pair of two rare words needs two of them: the part of the
+word counts the pair, and the part of the context completes it. Tokens travel as packed
+number arrays, one row for each part and few million tokens.
 """
 
 from __future__ import annotations
@@ -41,6 +43,8 @@ END = b"\n"
 #: Marks the code of a word that isn't frequent; the rest of the code is its hash.
 RARE = np.uint64(1 << 63)
 LOG_CELLS = 4
+#: Bits for the number of a text in its chunk, and of a chunk in its partition; each text has a token.
+ROW_BITS, CHUNK_BITS = 21, 22
 
 
 def word_hash(word: bytes) -> int:
@@ -56,7 +60,7 @@ class Vocabulary:
     """Frequent words by hash, their counts (by number from 1), and the corpus totals."""
 
     hashes: np.ndarray
-    counts: np.ndarray  # counts[0] belongs to the shared context of all other words
+    counts: np.ndarray  # counts[0] is unused
     total: int
     distinct: int
     texts: int
@@ -80,18 +84,25 @@ class Vocabulary:
         return found
 
     def contexts(self, codes: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """The context number of each token: 0 for a rare word, one past the last for a text's start."""
-        numbers = np.where(codes < RARE, codes, 0)
-        before = np.concatenate([[0], numbers[:-1]]).astype(np.uint64)
+        """The code of the word before each token; one past the last number for a text's start."""
+        before = np.roll(codes, 1)
         before[starts] = len(self.counts)
         return before
 
-    def context_counts(self) -> np.ndarray:
-        return np.append(self.counts, self.texts)
+    def context_counts(self, contexts: np.ndarray, part: pa.Table | None = None) -> np.ndarray:
+        """How often each context occurs; ``part`` has the counts of rare ones, others are new."""
+        found, rare = np.zeros(len(contexts), np.int64), contexts >= RARE
+        found[~rare] = np.append(self.counts, self.texts)[contexts[~rare].astype(np.int64)]
+        if part is not None and (listed := having(part, "counts")).num_rows:
+            words, counts = unpacked(listed, "words", np.uint64), unpacked(listed, "counts", np.uint32)
+            order = np.argsort(words)
+            at = order[np.minimum(np.searchsorted(words, contexts[rare], sorter=order), len(words) - 1)]
+            found[rare] = np.where(words[at] == contexts[rare], counts[at], 0)
+        return found
 
 
-def count_words(docs: DataFrame) -> Vocabulary:
-    """Count the tokens of all texts."""
+def count_words(docs: DataFrame) -> tuple[Vocabulary, DataFrame]:
+    """Count the tokens of all texts; the counts of words that aren't frequent stay a table."""
 
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter[bytes] = Counter()
@@ -110,10 +121,12 @@ def count_words(docs: DataFrame) -> Vocabulary:
 
     words = cut_lineage(docs.select("text").mapInArrow(partial, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
     totals = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("total"), F.count("*").alias("distinct")).first()
-    frequent = words.where((F.col("n") * FREQUENT >= totals["total"]) | (F.col("word") == word_hash(END))).orderBy("word").toArrow()
+    often = (F.col("n") * FREQUENT >= totals["total"]) | (F.col("word") == word_hash(END))
+    # The most frequent words get the smallest numbers, which take the least room.
+    frequent = words.where(often).orderBy(F.desc("n"), "word").toArrow()
     hashes, counts = frequent["word"].to_numpy(), frequent["n"].to_numpy()
     texts = int(counts[hashes == word_hash(END)].sum())
-    return Vocabulary(hashes, np.concatenate([[totals["total"] - counts.sum()], counts]), totals["total"], totals["distinct"], texts)
+    return Vocabulary(hashes, np.concatenate([[0], counts]), totals["total"], totals["distinct"], texts), words.where(~often)
 
 
 def part_of(keys: np.ndarray, parts: int) -> np.ndarray:
@@ -126,11 +139,50 @@ def packed(parts: int, route: np.ndarray, arrays: dict[str, np.ndarray]) -> dict
     order = np.argsort(where, kind="stable")
     ends = np.searchsorted(where[order], np.arange(parts + 1))
     sorted_arrays = {k: v[order] for k, v in arrays.items()}
-    return {p: {k: v[a:b].tobytes() for k, v in sorted_arrays.items()} for p, (a, b) in enumerate(zip(ends, ends[1:], strict=False)) if b > a}
+    return {p: {k: to_bytes(v[a:b]) for k, v in sorted_arrays.items()} for p, (a, b) in enumerate(zip(ends, ends[1:], strict=False)) if b > a}
+
+
+def to_bytes(numbers: np.ndarray) -> bytes:
+    """First bytes first, then all second ones: the zeros of small numbers stand together and compress."""
+    return numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
+
+
+def from_bytes(data: bytes, dtype: type) -> np.ndarray:
+    return np.frombuffer(np.frombuffer(data, np.uint8).reshape(np.dtype(dtype).itemsize, -1).T.tobytes(), dtype)
 
 
 def unpacked(table: pa.Table, column: str, dtype: type) -> np.ndarray:
-    return np.concatenate([np.empty(0, dtype), *(np.frombuffer(x, dtype) for x in table[column].to_pylist() if x)])
+    return np.concatenate([np.empty(0, dtype), *(from_bytes(x, dtype) for x in table[column].to_pylist() if x)])
+
+
+def having(table: pa.Table, column: str) -> pa.Table:
+    return table.filter(pa.compute.is_valid(table[column]))
+
+
+def deal_counts(rare: DataFrame, parts: int) -> DataFrame:
+    """The counts of rare words, packed for the part that each word's code decides."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+
+        def flush() -> pa.RecordBatch:
+            table = pa.Table.from_batches(held)
+            words = table["word"].to_numpy().astype(np.uint64) | RARE
+            out = packed(parts, words, {"words": words, "counts": table["n"].to_numpy().astype(np.uint32)})
+            held.clear()
+            return pa.RecordBatch.from_pylist([{"part": p} | x for p, x in out.items()], pa.schema([("part", pa.int64()), ("words", pa.binary()), ("counts", pa.binary())]))
+
+        size = 0
+        for batch in batches:
+            held.append(batch)
+            size += batch.num_rows
+            if size >= CHUNK:
+                yield flush()
+                size = 0
+        if held:
+            yield flush()
+
+    return cut_lineage(rare.mapInArrow(pack, "part long, words binary, counts binary"))
 
 
 def gathered(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[tuple[list[dict], np.ndarray, np.ndarray, np.ndarray]]:
@@ -175,17 +227,25 @@ def pair_groups(words: np.ndarray, contexts: np.ndarray, n: np.ndarray, vocabula
 
 
 def route(words: np.ndarray, contexts: np.ndarray) -> np.ndarray:
-    """What decides the part: the pair for frequent words, the word alone for rare ones."""
-    return np.where(words < RARE, words << np.uint64(24) ^ contexts, words)
+    """What decides the part: a rare word, else a rare context, else the pair."""
+    return np.where(words >= RARE, words, np.where(contexts >= RARE, contexts, words << np.uint64(24) ^ contexts))
+
+
+def filled(fields: pa.Schema, columns: dict[str, np.ndarray]) -> pa.Table:
+    """A table of all ``fields``; those without a column are null."""
+    size = len(next(iter(columns.values())))
+    return pa.table([pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(size, f.type) for f in fields], schema=fields)
 
 
 def bucket(context_count: np.ndarray) -> np.ndarray:
     return np.log2(np.maximum(context_count, 1)).astype(np.int64)
 
 
-def deleted_cells(docs: DataFrame, vocabulary: Vocabulary, parts: int) -> tuple[pa.Table, pa.Table]:
+def deleted_cells(docs: DataFrame, vocabulary: Vocabulary, rare_counts: DataFrame, parts: int) -> tuple[pa.Table, pa.Table]:
     """How often each combination of deleted estimates occurs, and the frequent pairs."""
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    ddl = "part long, bucket long, pair long, word long, n long, words binary, contexts binary, pairs binary, own binary, counts binary"
+    fields = pa.schema([(x.split()[0], pa.int64() if x.endswith("long") else pa.binary()) for x in ddl.split(", ")])
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, words, contexts, _ in gathered(batches, shared.value):
@@ -194,25 +254,41 @@ def deleted_cells(docs: DataFrame, vocabulary: Vocabulary, parts: int) -> tuple[
             starts = np.flatnonzero(np.concatenate([[True], (w[1:] != w[:-1]) | (c[1:] != c[:-1])]))
             n = np.diff([*starts, len(w)]).astype(np.uint32)
             w, c = w[starts], c[starts]
-            out = packed(parts, route(w, c), {"words": w, "contexts": c.astype(np.uint32), "n": n})
-            yield pa.RecordBatch.from_pylist([{"part": p} | x for p, x in out.items()], pa.schema([("part", pa.int32()), ("words", pa.binary()), ("contexts", pa.binary()), ("n", pa.binary())]))
+            out = packed(parts, route(w, c), {"words": w, "contexts": c, "pairs": n})
+            yield pa.RecordBatch.from_pylist([{"part": p} | x for p, x in out.items()], fields)
 
-    def cells(table: pa.Table) -> pa.Table:
-        known = shared.value
-        words, contexts, n = unpacked(table, "words", np.uint64), unpacked(table, "contexts", np.uint32), unpacked(table, "n", np.uint32).astype(np.int64)
-        order, starts, pair, own = pair_groups(words, contexts, n, known)
-        w, c = words[order][starts], contexts[order][starts]
-        context = known.context_counts()[c]
+    def cells(part: int, pair: np.ndarray, own: np.ndarray, context: np.ndarray) -> pa.Table:
         scale = lambda p: np.where(p > 0, np.round(LOG_CELLS * -np.log2(np.maximum(p, 1e-300))), -1).astype(np.int64)
-        keys = np.stack([bucket(context), scale((pair - 1) / np.maximum(context - 1, 1)), scale((own - 1) / max(known.total - 1, 1))])
+        keys = np.stack([bucket(context), scale((pair - 1) / np.maximum(context - 1, 1)), scale((own - 1) / max(shared.value.total - 1, 1))])
         kinds, where = np.unique(keys, axis=1, return_inverse=True)
+        n = np.bincount(where.ravel(), pair, kinds.shape[1]).astype(np.int64)
+        return filled(fields, {"part": np.full(len(n), part), "bucket": kinds[0], "pair": kinds[1], "word": kinds[2], "n": n})
+
+    def count(table: pa.Table) -> pa.Table:
+        known, pieces = shared.value, having(table, "contexts")
+        if not pieces.num_rows:
+            return fields.empty_table()
+        words, contexts, n = unpacked(pieces, "words", np.uint64), unpacked(pieces, "contexts", np.uint64), unpacked(pieces, "pairs", np.uint32).astype(np.int64)
+        order, starts, pair, own = pair_groups(words, contexts, n, known)
+        w, c = words[order][starts], contexts[order][starts]
         often = (pair * FREQUENT >= known.total) & (w < RARE)
-        weight = np.bincount(where.ravel(), pair).astype(np.int64)
-        return pa.table({"bucket": np.concatenate([kinds[0], np.full(often.sum(), -1)]), "pair": np.concatenate([kinds[1], (w[often] << np.uint64(24) ^ c[often]).astype(np.int64)]), "word": np.concatenate([kinds[2], np.zeros(often.sum(), np.int64)]), "n": np.concatenate([weight, pair[often]])})
+        frequent = filled(fields, {"bucket": np.full(often.sum(), -1), "pair": (w[often] << np.uint64(24) ^ c[often]).astype(np.int64), "n": pair[often], "word": np.zeros(often.sum(), np.int64), "part": np.zeros(often.sum(), np.int64)})
+        # The part of the context knows how often it occurs.
+        later = (w >= RARE) & (c >= RARE)
+        out = packed(parts, c[later], {"contexts": c[later], "pairs": pair[later].astype(np.uint32), "own": own[later].astype(np.uint32)})
+        done = cells(table["part"][0].as_py(), pair[~later], own[~later], known.context_counts(c[~later], table))
+        return pa.concat_tables([done, frequent, pa.Table.from_pylist([{"part": p} | x for p, x in out.items()], fields)])
+
+    def complete(table: pa.Table) -> pa.Table:
+        pieces = having(table, "contexts")
+        pair, own = (unpacked(pieces, k, np.uint32).astype(np.int64) for k in ("pairs", "own"))
+        found = cells(table["part"][0].as_py(), pair, own, shared.value.context_counts(unpacked(pieces, "contexts", np.uint64), table))
+        return pa.concat_tables([having(table, "bucket"), found])
 
-    packed_pairs = docs.select("text").mapInArrow(pairs, "part int, words binary, contexts binary, n binary")
-    counted = cut_lineage(packed_pairs.groupBy("part").applyInArrow(cells, "bucket long, pair long, word long, n long").groupBy("bucket", "pair", "word").agg(F.sum("n").alias("n")))
-    return counted.where("bucket >= 0").toArrow(), counted.where("bucket < 0").orderBy("pair").toArrow()
+    with_counts = lambda pieces: pieces.unionByName(rare_counts, allowMissingColumns=True).groupBy("part")
+    counted = with_counts(with_counts(docs.select("text").mapInArrow(pairs, ddl)).applyInArrow(count, ddl)).applyInArrow(complete, ddl)
+    summed = cut_lineage(counted.groupBy("bucket", "pair", "word").agg(F.sum("n").alias("n")))
+    return summed.where("bucket >= 0").toArrow(), summed.where("bucket < 0").orderBy("pair").toArrow()
 
 
 def learn_weights(cells: pa.Table, distinct: int, rounds: int = 60) -> np.ndarray:
@@ -242,80 +318,105 @@ def score_texts(docs: DataFrame) -> DataFrame:
     """
     small_batches(docs.sparkSession)
     training = docs.where("train")
-    vocabulary = count_words(training)
+    vocabulary, rare = count_words(training)
     parts = max(1, -(-vocabulary.total // CHUNK))
-    cells, frequent = deleted_cells(training, vocabulary, parts)
+    rare_counts = deal_counts(rare, parts)
+    cells, frequent = deleted_cells(training, vocabulary, rare_counts, parts)
     weights = learn_weights(cells, vocabulary.distinct)
     shared = docs.sparkSession.sparkContext.broadcast((vocabulary, weights, frequent["pair"].to_numpy(), frequent["n"].to_numpy()))
 
     def base(counts: np.ndarray, known: Vocabulary) -> np.ndarray:
         return np.log10((counts + 0.5) / (known.total + 0.5 * (known.distinct + 1)))
 
-    def mixture(pair: np.ndarray, own: np.ndarray, contexts: np.ndarray, known: Vocabulary, mix: np.ndarray) -> np.ndarray:
-        context = known.context_counts()[contexts]
+    def mixture(pair: np.ndarray, own: np.ndarray, context: np.ndarray, known: Vocabulary, mix: np.ndarray) -> np.ndarray:
         w = mix[bucket(context)]
         return np.log10(w[:, 0] * pair / np.maximum(context, 1) + w[:, 1] * own / max(known.total, 1) + w[:, 2] / (known.distinct + 1))
 
-    fields = [("part", pa.int32()), ("chunk", pa.int64()), ("row", pa.int64()), ("doc_id", pa.int64()), ("train", pa.bool_()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64()), ("words", pa.binary()), ("contexts", pa.binary()), ("rows", pa.binary())]
-    ddl = "part int, chunk long, row long, doc_id long, train boolean, n_tokens long, n_known long, base_score double, score double, words binary, contexts binary, rows binary"
+    # A row goes to a chunk of texts (to >= 0) or to a part (to < 0).
+    ddl = "to long, row long, doc_id long, train boolean, n_tokens long, n_known long, base_score double, score double, chunk long, words binary, contexts binary, rows binary, pairs binary, own binary, sums binary, counts binary"
+    types = {"long": pa.int64(), "boolean": pa.bool_(), "double": pa.float64(), "binary": pa.binary()}
+    fields = pa.schema([(name, types[kind]) for name, kind in map(str.split, ddl.split(", "))])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, mix, pairs, pair_counts = shared.value
-        first = TaskContext.get().partitionId() << 36
-        for rows, words, contexts, owner in gathered(batches, known):
+        for chunk, (rows, words, contexts, owner) in enumerate(gathered(batches, known), TaskContext.get().partitionId() << CHUNK_BITS):
             total = lambda where, values: np.bincount(owner[where], values, len(rows))
             frequent = words < RARE
             counts = known.counts[words[frequent].astype(np.int64)]
             keys = words << np.uint64(24) ^ contexts
             at = np.minimum(np.searchsorted(pairs, keys.astype(np.int64)), max(len(pairs) - 1, 0))
-            done = frequent & (pairs[at] == keys.astype(np.int64)) if len(pairs) else np.zeros(len(words), bool)
-            scores = mixture(pair_counts[at[done]], known.counts[words[done].astype(np.int64)], contexts[done].astype(np.int64), known, mix)
+            done = frequent & (contexts < RARE) & (pairs[at] == keys.astype(np.int64)) if len(pairs) else np.zeros(len(words), bool)
+            scores = mixture(pair_counts[at[done]], known.counts[words[done].astype(np.int64)], known.context_counts(contexts[done]), known, mix)
             own = {
-                "chunk": np.full(len(rows), first), "row": np.arange(len(rows)), "doc_id": [r["doc_id"] for r in rows], "train": [r["train"] for r in rows], "n_tokens": np.bincount(owner, minlength=len(rows)),
+                "chunk": np.full(len(rows), chunk), "row": np.arange(len(rows)), "doc_id": [r["doc_id"] for r in rows], "train": [r["train"] for r in rows], "n_tokens": np.bincount(owner, minlength=len(rows)),
                 "n_known": total(frequent, counts > 0).astype(np.int64), "base_score": total(frequent, base(counts, known)), "score": total(done, scores),
             }
-            own["part"] = (first + own["row"]) % parts
-            yield pa.RecordBatch.from_arrays([pa.array(own[k], t) if k in own else pa.nulls(len(rows), t) for k, t in fields], schema=pa.schema(fields))
+            own["to"] = -1 - (chunk + own["row"]) % parts
+            yield from filled(fields, own).to_batches()
             left = ~done
             trained = np.array([r["train"] for r in rows])[owner[left]]
             # A row number and, in its lowest bit, whether the row trains the model.
             ref = owner[left] * np.uint32(2) + trained.astype(np.uint32)
-            out = packed(parts, route(words[left], contexts[left]), {"words": words[left], "contexts": contexts[left].astype(np.uint32), "rows": ref})
-            yield pa.RecordBatch.from_pylist([{"part": p, "chunk": first} | x for p, x in out.items()], pa.schema(fields))
-            first += len(rows)
+            out = packed(parts, route(words[left], contexts[left]), {"words": words[left], "contexts": contexts[left], "rows": ref})
+            yield pa.RecordBatch.from_pylist([{"to": -1 - p, "chunk": chunk} | x for p, x in out.items()], fields)
+
+    def sums_by_chunk(rows: np.ndarray, values: np.ndarray) -> pa.Table:
+        """Add up each text's values; one packed row for each chunk."""
+        texts, where = np.unique(rows, return_inverse=True)
+        sums = np.stack([np.bincount(where, v, len(texts)) for v in values])
+        chunks, starts = np.unique(texts >> ROW_BITS, return_index=True)
+        numbers = (texts & (1 << ROW_BITS) - 1).astype(np.uint32)
+        return pa.Table.from_pylist([{"to": c, "rows": to_bytes(numbers[a:b]), "sums": to_bytes(sums[:, a:b].ravel())} for c, a, b in zip(chunks.tolist(), starts, [*starts[1:], len(texts)], strict=True)], fields)
 
     def score(table: pa.Table) -> pa.Table:
+        """Score the pairs of a part, but for those of two rare words, which go on to the context's part."""
         known, mix, _, _ = shared.value
-        is_text = pa.compute.is_null(table["words"])
-        texts, pieces = table.filter(is_text), table.filter(pa.compute.invert(is_text))
-        results = [texts.select([k for k, _ in fields[1:9]]).append_column("rows", pa.nulls(texts.num_rows, pa.binary())).append_column("sums", pa.nulls(texts.num_rows, pa.binary()))]
+        texts, pieces = having(table, "row"), having(table, "contexts")
+        results = [texts.set_column(0, fields.field("to"), texts["chunk"])]
         if pieces.num_rows:
-            words, contexts, refs = unpacked(pieces, "words", np.uint64), unpacked(pieces, "contexts", np.uint32), unpacked(pieces, "rows", np.uint32)
+            words, contexts, refs = unpacked(pieces, "words", np.uint64), unpacked(pieces, "contexts", np.uint64), unpacked(pieces, "rows", np.uint32)
             sizes = [len(x) // 4 for x in pieces["rows"].to_pylist()]
-            rows = np.repeat(pieces["chunk"].to_numpy(), sizes) + (refs >> np.uint32(1))
+            rows = np.repeat(pieces["chunk"].to_numpy() << ROW_BITS, sizes) + (refs >> np.uint32(1))
             order, starts, pair, own = pair_groups(words, contexts, (refs & np.uint32(1)).astype(np.int64), known)
             each = np.diff([*starts, len(order)])
-            c = contexts[order][starts]
-            rare = words[order][starts] >= RARE
-            values = np.repeat(np.stack([mixture(pair, own, c, known, mix), np.where(rare, base(own, known), 0), rare & (own > 0)]), each, axis=1)
-            docs_here, where = np.unique(rows[order], return_inverse=True)
-            sums = np.stack([np.bincount(where, v) for v in values])
-            chunks = np.unique(pieces["chunk"].to_numpy())
-            ends = [*np.searchsorted(docs_here, chunks), len(docs_here)]
-            packs = [{"chunk": c, "rows": (docs_here[a:b] - c).astype(np.uint32).tobytes(), "sums": sums[:, a:b].tobytes()} for c, a, b in zip(chunks.tolist(), ends, ends[1:], strict=False)]
-            results.append(pa.Table.from_pylist(packs, results[0].schema))
+            c, rare = contexts[order][starts], words[order][starts] >= RARE
+            later = rare & (c >= RARE)
+            scores = np.where(later, 0, mixture(pair, own, known.context_counts(c, table), known, mix))
+            results.append(sums_by_chunk(rows[order], np.repeat(np.stack([scores, np.where(rare, base(own, known), 0), rare & (own > 0)]), each, axis=1)))
+            pick = np.flatnonzero(np.repeat(later, each))
+            pick = pick[np.argsort(rows[order[pick]])]
+            of = np.repeat(np.arange(len(starts)), each)[pick]
+            out = packed(parts, c[of], {"contexts": c[of], "pairs": pair[of].astype(np.uint32), "own": own[of].astype(np.uint32), "rows": rows[order[pick]]})
+            results.append(pa.Table.from_pylist([{"to": -1 - p} | x for p, x in out.items()], fields))
         return pa.concat_tables(results)
 
     def combine(table: pa.Table) -> pa.Table:
         """Add the sums of all parts to the texts of one chunk."""
-        is_text = pa.compute.is_null(table["rows"])
-        texts, packs = table.filter(is_text).sort_by("row"), table.filter(pa.compute.invert(is_text)).select(["rows", "sums"]).to_pylist()
-        total = np.stack([texts[k].to_numpy().astype(float) for k in ("score", "base_score", "n_known")])
-        for pack in packs:
-            total[:, np.frombuffer(pack["rows"], np.uint32)] += np.frombuffer(pack["sums"]).reshape(3, -1)
-        return pa.table({"doc_id": texts["doc_id"], "train": texts["train"], "n_tokens": texts["n_tokens"], "n_known": total[2].astype(np.int64), "base_score": total[1], "score": total[0]})
-
+        texts = having(table, "row").sort_by("row")
+        total = {k: texts[k].to_numpy().astype(float) for k in ("score", "base_score", "n_known")}
+        for pack in having(table, "sums").select(["rows", "sums"]).to_pylist():
+            rows = from_bytes(pack["rows"], np.uint32)
+            for own, sums in zip(total.values(), from_bytes(pack["sums"], np.float64).reshape(-1, len(rows)), strict=False):
+                own[rows] += sums
+        for name, own in total.items():
+            field = fields.field(name)
+            texts = texts.set_column(fields.get_field_index(name), field, pa.array(own.astype(field.type.to_pandas_dtype()), field.type))
+        return texts
+
+    def complete(table: pa.Table) -> pa.Table:
+        """Combine a chunk, or score a part's pairs of two rare words."""
+        if table["to"][0].as_py() >= 0:
+            return combine(table)
+        known, mix, _, _ = shared.value
+        pieces = having(table, "contexts")
+        if not pieces.num_rows:
+            return fields.empty_table()
+        pair, own = (unpacked(pieces, k, np.uint32) for k in ("pairs", "own"))
+        context = known.context_counts(unpacked(pieces, "contexts", np.uint64), table)
+        return sums_by_chunk(unpacked(pieces, "rows", np.int64), mixture(pair, own, context, known, mix)[None])
+
+    counts = rare_counts.select((-1 - F.col("part")).alias("to"), "words", "counts")
+    with_counts = lambda pieces: pieces.unionByName(counts, allowMissingColumns=True).groupBy("to")
     pieces = docs.select(F.col("doc_id").cast("long"), "train", "text").mapInArrow(read, ddl)
-    scored = pieces.groupBy("part").applyInArrow(score, "chunk long, row long, doc_id long, train boolean, n_tokens long, n_known long, base_score double, score double, rows binary, sums binary")
-    whole = scored.groupBy("chunk").applyInArrow(combine, "doc_id long, train boolean, n_tokens long, n_known long, base_score double, score double")
+    whole = with_counts(with_counts(pieces).applyInArrow(score, ddl)).applyInArrow(complete, ddl).groupBy("to").applyInArrow(combine, ddl)
     return whole.select("doc_id", "train", "n_tokens", "n_known", F.lit(vocabulary.total).cast("long").alias("train_tokens"), "base_score", "score")

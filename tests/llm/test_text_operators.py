@@ -121,6 +121,19 @@ def test_word_scores(docs, rows, empty):
     assert lm_scoring.score_texts(empty.withColumn("train", F.lit(True))).count() == 0
 
 
+def test_rare_contexts_keep_their_own_counts(docs, monkeypatch):
+    """Which words count as frequent decides where they are counted, not how texts are scored."""
+    def scores():
+        found = lm_scoring.score_texts(docs.withColumn("train", F.coalesce(F.col("doc_id") % 4 != 1, F.lit(True)))).collect()
+        return sorted((r.doc_id or -1, r.n_tokens, r.n_known, r.base_score, r.score) for r in found)
+
+    want = scores()
+    monkeypatch.setattr(lm_scoring, "FREQUENT", 50)
+    monkeypatch.setattr(lm_scoring, "CHUNK", 9_000)
+    for a, b in zip(scores(), want, strict=True):
+        assert a == pytest.approx(b, abs=1e-6)
+
+
 def test_familiar_order_scores_higher(spark):
     rng = random.Random(5)
     phrases = [[f"w{rng.randrange(400)}" for _ in range(12)] for _ in range(30)]
