@@ -101,13 +101,14 @@ def close_links(prints: DataFrame) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """Per document its SimHash and group: doc_id, text_hash, fp, component_id.
+    """Per document its SimHash and group: doc_id, text_hash, fp, component_fp, component_id.
 
     ``component_id`` is the smallest doc_id that links reach, the document itself
     included. Texts that are null or have no words share fingerprint 0, which links
     like any other. Rows may repeat, and one id may have several texts: every row is
-    returned. A group in which all ids are null has a null component. An empty table
-    gives an empty result.
+    returned. A group in which all ids are null has a null component. ``component_fp``,
+    the smallest fingerprint of the group, tells groups apart whatever their ids. An
+    empty table gives an empty result.
     """
     small_batches(docs.sparkSession)
     printed = cut_lineage(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), fingerprint(F.col("text"), shingle_words).alias("fp")))
@@ -115,13 +116,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     groups = connected_components(close_links(smallest.select("fp"))).withColumnRenamed("node", "fp")
     grouped = smallest.join(groups, "fp", "left").withColumn("component", F.coalesce("component", "fp"))
     first = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    return printed.join(grouped.select("fp", "component").join(first, "component").select("fp", "component_id"), "fp").select("doc_id", "text_hash", "fp", "component_id")
+    return printed.join(grouped.select("fp", "component").join(first, "component").select("fp", F.col("component").alias("component_fp"), "component_id"), "fp").select("doc_id", "text_hash", "fp", "component_fp", "component_id")
 
 
 def keep_one(docs: DataFrame, found: DataFrame) -> DataFrame:
     """The rows of ``docs`` without near copies: of each group the smallest doc_id stays."""
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")
-    kept = found.groupBy("component_id").agg(F.min(order).alias("k")).select(F.col("k.doc_id").alias("id"), F.col("k.text_hash").alias("hash"))
+    kept = found.groupBy("component_fp").agg(F.min(order).alias("k")).select(F.col("k.doc_id").alias("id"), F.col("k.text_hash").alias("hash"))
     # The packed row keeps every column of the input, whatever its name.
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.struct("*").alias("row"))
     first = rows.join(kept, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash")), "left_semi")

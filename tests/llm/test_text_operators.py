@@ -91,6 +91,15 @@ def test_simhash_groups(docs, rows, empty):
     assert kept.columns == docs.columns and kept.count() == found.select("component_id").distinct().count()
 
 
+def test_unrelated_texts_stay_whatever_their_ids(spark):
+    """Null ids and one id with two texts don't make documents copies of each other."""
+    texts = ["a stone by the river", "green tables in a quiet house", "light falls on the water", "nobody walks here at night"]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (8, texts[3])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = simhash.keep_one(docs, simhash.near_duplicates(docs)).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == sorted([(0, texts[0]), (0, texts[1]), (7, texts[2]), (7, texts[3])])
+
+
 def test_crowded_blocks_lose_no_link(spark):
     """Hundreds of fingerprints a few bits apart, compared with all pairs."""
     rng = random.Random(3)
