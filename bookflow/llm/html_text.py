@@ -6,16 +6,19 @@ which layout of children and which texts. Entropy tells templates from content.
 node that looks alike on every page and repeats its texts has low importance and is
 cut from every page of the host. A node that varies carries content.
 
-Many branches state their role: ``nav``, ``footer``, a class ``ad``. These are never
-main text, however few pages a host has, and an ``article`` is main text wherever
-there is one.
+Many branches state their role. ``nav`` and ``footer`` are never main text, however few
+pages a host has, and an ``article`` is main text wherever there is one. A class such as
+``sidebar`` is only a hint, as it may also describe the layout around the main text: it
+counts for branches with less than half of a page's text, and not for an article inside.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pyarrow as pa
 import xxhash
@@ -31,7 +34,7 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 #: Elements inside a line of text; all others begin a new block.
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 #: Elements that never hold main text.
-ASIDE = frozenset("aside audio button canvas dialog footer form head iframe menu nav noscript object script select style svg template textarea title video".split())
+ASIDE = frozenset("aside audio button canvas dialog footer head iframe menu nav noscript object script select style svg template textarea title video".split())
 #: Words of a class or id that name a branch beside the main text.
 ASIDE_NAMES = frozenset("ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer masthead menu modal nav navbar navigation newsletter notice notification pagination popup promo related share sidebar social sponsor sponsored subscribe toolbar widget".split())
 ASIDE_ROLES = frozenset("alert banner complementary contentinfo dialog form menu menubar navigation search".split())
@@ -43,21 +46,34 @@ MIN_PAGES, MIN_SHARE = 30, 0.05
 LOW_IMPORTANCE = 0.2
 
 
+class Block(NamedTuple):
+    """A text with its node path and the numbers of the hinted branches around it."""
+
+    node: str
+    in_article: bool
+    text: str
+    lifted: bool  # inside an article or main element
+    outer: list[int]  # hinted branches around that element, or around the text if there is none
+    inner: list[int]  # hinted branches inside that element
+
+
 class PageTree(HTMLParser):
-    """Reads a page into text blocks: (node path, inside an article, text)."""
+    """Reads a page into text blocks."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, bool]] = []  # tag, node name, beside the main text
-        self.blocks: list[tuple[str, bool, str]] = []
+        self.open: list[tuple[str, str, bool, int]] = []  # tag, node name, beside the main text, number if hinted
+        self.blocks: list[Block] = []
         self.children: dict[str, list[str]] = {}
         self.text: list[str] = []
-        self.hidden = self.articles = 0
+        self.hidden = self.articles = self.hints = 0
 
     def end_block(self) -> None:
         if self.text:
             if text := " ".join("".join(self.text).split()):
-                self.blocks.append(("/".join(name for _, name, _ in self.open), self.articles > 0, text))
+                top = next((i for i, x in enumerate(self.open) if x[0] in ("article", "main")), len(self.open))
+                outer, inner = ([x[3] for x in part if x[3]] for part in (self.open[:top], self.open[top:]))
+                self.blocks.append(Block("/".join(x[1] for x in self.open), self.articles > 0, text, top < len(self.open), outer, inner))
             self.text = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -67,18 +83,20 @@ class PageTree(HTMLParser):
             return
         values = dict(attrs)
         named = f"{values.get('class') or ''} {values.get('id') or ''}".lower()
-        beside = tag in ASIDE or tag == "header" and not self.articles or not ASIDE_NAMES.isdisjoint(re.split(r"[^a-z0-9]+", named)) or (values.get("role") or "").lower() in ASIDE_ROLES or "hidden" in values
+        beside = tag in ASIDE or tag == "header" and not self.articles or "hidden" in values
+        hinted = tag == "form" or not ASIDE_NAMES.isdisjoint(re.split(r"[^a-z0-9]+", named)) or (values.get("role") or "").lower() in ASIDE_ROLES
         if tag in ("html", "body", "article", "main"):
-            beside = False
-        if tag in INLINE and not beside:
+            beside = hinted = False
+        if tag in INLINE and not beside and not hinted:
             return
         self.end_block()
         if tag in SELF_CLOSING and self.open and self.open[-1][0] == tag:
             self.close_to(len(self.open) - 1)
         name = ".".join([tag, *sorted(set((values.get("class") or "").split()))])
         if not self.hidden:
-            self.children.setdefault("/".join(n for _, n, _ in self.open), []).append(name)
-        self.open.append((tag, name, beside))
+            self.children.setdefault("/".join(x[1] for x in self.open), []).append(name)
+        self.hints += hinted
+        self.open.append((tag, name, beside, self.hints if hinted else 0))
         self.hidden += beside
         self.articles += tag == "article"
 
@@ -90,7 +108,7 @@ class PageTree(HTMLParser):
                 break
 
     def close_to(self, depth: int) -> None:
-        for tag, _, beside in self.open[depth:]:
+        for tag, _, beside, _ in self.open[depth:]:
             self.hidden -= beside
             self.articles -= tag == "article"
         del self.open[depth:]
@@ -100,13 +118,35 @@ class PageTree(HTMLParser):
             self.text.append(data)
 
 
+def length(blocks: list[Block]) -> int:
+    return sum(len(b.text) for b in blocks)
+
+
+def without_asides(blocks: list[Block]) -> list[Block]:
+    """Leave out hinted branches with less than half of the text, but not the articles they hold."""
+    sizes: Counter[int] = Counter()
+    for b in blocks:
+        for hint in b.outer + b.inner:
+            sizes[hint] += len(b.text)
+    if not sizes:
+        return blocks
+    total = length(blocks)
+    asides = {hint for hint, size in sizes.items() if 2 * size < total}
+    clear = [b for b in blocks if asides.isdisjoint(b.inner)]
+    plain = [b for b in clear if asides.isdisjoint(b.outer)]
+    lifted = [b for b in clear if b.lifted and not asides.isdisjoint(b.outer)]
+    # Beside the main text, articles are teasers.
+    return lifted if length(lifted) > length(plain) and not any(b.lifted for b in plain) else plain
+
+
 def read_page(html: str) -> PageTree:
     tree = PageTree()
     tree.feed(html)
     tree.close()
     tree.end_block()
-    if any(inside for _, inside, _ in tree.blocks):
-        tree.blocks = [b for b in tree.blocks if b[1]]
+    tree.blocks = without_asides(tree.blocks)
+    if any(b.in_article for b in tree.blocks):
+        tree.blocks = [b for b in tree.blocks if b.in_article]
     return tree
 
 
@@ -128,7 +168,7 @@ def site_style_tree(pages: DataFrame) -> DataFrame:
             for host, html in zip(batch["host"].to_pylist(), batch["html"], strict=True):
                 tree = read_page(html.as_py() or "")
                 texts: dict[str, set[str]] = {}
-                for node, _, text in tree.blocks:
+                for node, _, text, *_ in tree.blocks:
                     texts.setdefault(node, set()).add(text)
                 for node, own in texts.items():
                     key = digest(node)
@@ -136,7 +176,7 @@ def site_style_tree(pages: DataFrame) -> DataFrame:
                     layout = ">".join(dict.fromkeys(tree.children.get(node, ())))
                     found.append((host, key, "layout", digest(layout), sum(map(len, own))))
                     found += [(host, key, "text", digest(t), 0) for t in own]
-                found.append((host, 0, "page", 0, sum(len(t) for _, _, t in tree.blocks)))
+                found.append((host, 0, "page", 0, length(tree.blocks)))
             yield pa.RecordBatch.from_pylist([dict(zip(("host", "node", "kind", "feature", "chars"), x, strict=True)) for x in found], pa.schema([("host", pa.string()), ("node", pa.int64()), ("kind", pa.string()), ("feature", pa.int64()), ("chars", pa.int64())]))
 
     seen = pages.select("host", "html").mapInArrow(features, "host string, node long, kind string, feature long, chars long")
@@ -174,7 +214,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
         texts = []
         for page, low in zip(html, nodes.to_pylist(), strict=True):
             dropped = set(low or ())
-            texts.append(" ".join(t for node, _, t in read_page(page.as_py() or "").blocks if not dropped or digest(node) not in dropped))
+            texts.append(" ".join(t for node, _, t, *_ in read_page(page.as_py() or "").blocks if not dropped or digest(node) not in dropped))
         return pa.array(texts, pa.string())
 
     joined = hosted.drop("nodes_").join(small_enough(cut).select(F.col("host").alias("host_"), F.col("nodes").alias("nodes_")), "host_", "left")

@@ -220,6 +220,15 @@ def test_page_text(spark):
     assert got[3].n_chars == len(got[3].text) and len(got) == 44
 
 
+def test_layout_names_hide_no_main_text():
+    read = lambda html: " ".join(b.text for b in html_text.read_page(html).blocks)
+    article = "<article><h1>Head</h1><p>All that the page says</article>"
+    assert read(f"<div class='layout has-sidebar'>{article}<div class=sidebar>more</div></div>") == "Head All that the page says"
+    assert read(f"<form id=f><nav>menu</nav>{article}</form>") == "Head All that the page says"
+    assert read("<div class='no-comments'><p>Plain text of a page</p><div class=share>Send</div></div>") == "Plain text of a page"
+    assert read(f"{article}<div class=related><article>Next</article></div>") == "Head All that the page says"
+
+
 def test_rollup_counts_each_batch_once(spark, tmp_path):
     counts = lambda *rows: spark.createDataFrame(list(rows), "source string, lang string, tokenizer string, tokens long")
     rollup = token_rollup.TokenRollup(spark, str(tmp_path / "totals"))
