@@ -41,8 +41,9 @@ ASIDE_ROLES = frozenset("alert banner complementary contentinfo dialog form menu
 #: Elements that a new block or item of the same kind ends.
 SELF_CLOSING = frozenset("p li dt dd tr td th option".split())
 
-#: A node is judged if it stands on so many pages, and on this share of its host's pages.
-MIN_PAGES, MIN_SHARE = 30, 0.05
+#: A node is judged if it stands on so many different pages. Two that agree may hold one article twice;
+#: on few pages, only a node without any variation has an entropy this low.
+MIN_PAGES = 3
 LOW_IMPORTANCE = 0.2
 
 
@@ -154,46 +155,48 @@ def digest(text: str) -> int:
     return xxhash.xxh64_intdigest(text.encode("utf-8", "surrogatepass")) >> 1
 
 
+def node_key(host: str | None, node: str) -> int:
+    return digest(f"{host or ''}\n{node}")
+
+
 def site_style_tree(pages: DataFrame) -> DataFrame:
-    """Low-importance nodes of each host: (host, nodes).
+    """Low-importance nodes of each page that has any: (page, nodes).
 
-    ``pages`` has host and html. Everything is a sum over (host, node, feature) counts,
-    so a host of any size is merged in parallel. The minimum share of pages bounds the
-    nodes of a host, whatever class names its pages invent.
+    ``pages`` has host, html and page, a key that equal pages of a host share; they count
+    once. Everything is a sum over (node, feature) counts, so a host of any size is
+    merged in parallel. A node is judged among the pages it stands on, so a section's
+    template goes like one of the whole host.
     """
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
-            for host, html in zip(batch["host"].to_pylist(), batch["html"], strict=True):
+            for host, page, html in zip(batch["host"].to_pylist(), batch["page"].to_pylist(), batch["html"], strict=True):
                 tree = read_page(html.as_py() or "")
                 texts: dict[str, set[str]] = {}
                 for node, _, text, *_ in tree.blocks:
                     texts.setdefault(node, set()).add(text)
+                size = length(tree.blocks)
                 for node, own in texts.items():
-                    key = digest(node)
+                    key = node_key(host, node)
                     # Repeated children count once: ten paragraphs are laid out like two.
                     layout = ">".join(dict.fromkeys(tree.children.get(node, ())))
-                    found.append((host, key, "layout", digest(layout), sum(map(len, own))))
-                    found += [(host, key, "text", digest(t), 0) for t in own]
-                found.append((host, 0, "page", 0, length(tree.blocks)))
-            yield pa.RecordBatch.from_pylist([dict(zip(("host", "node", "kind", "feature", "chars"), x, strict=True)) for x in found], pa.schema([("host", pa.string()), ("node", pa.int64()), ("kind", pa.string()), ("feature", pa.int64()), ("chars", pa.int64())]))
+                    found.append((page, key, "layout", digest(layout), sum(map(len, own)), size))
+                    found += [(page, key, "text", digest(t), 0, 0) for t in own]
+            yield pa.RecordBatch.from_pylist([dict(zip(("page", "node", "kind", "feature", "chars", "page_chars"), x, strict=True)) for x in found], pa.schema([(k, pa.string() if k == "kind" else pa.int64()) for k in ("page", "node", "kind", "feature", "chars", "page_chars")]))
 
-    seen = pages.select("host", "html").mapInArrow(features, "host string, node long, kind string, feature long, chars long")
-    counts = seen.groupBy("host", "node", "kind", "feature").agg(F.count("*").alias("n"), F.sum("chars").alias("chars"))
+    seen = cut_lineage(pages.select("host", "page", "html").mapInArrow(features, "page long, node long, kind string, feature long, chars long, page_chars long"))
+    counts = seen.distinct().groupBy("node", "kind", "feature").agg(F.count("*").alias("n"), F.sum("chars").alias("chars"), F.sum("page_chars").alias("page_chars"))
     of = lambda kind, value: F.sum(F.when(F.col("kind") == kind, value))
     spread = F.col("n") * F.log("n")
-    nodes = cut_lineage(
-        counts.groupBy("host", "node").agg(
-            F.max("kind").alias("kind"), F.sum("chars").alias("chars"), F.coalesce(of("layout", F.col("n")), of("page", F.col("n"))).alias("pages"), of("layout", spread).alias("layouts"), (of("text", spread) / of("text", F.col("n"))).alias("texts")
-        )
+    nodes = counts.groupBy("node").agg(
+        F.sum("chars").alias("chars"), F.sum("page_chars").alias("page_chars"), of("layout", F.col("n")).alias("pages"), of("layout", spread).alias("layouts"), (of("text", spread) / of("text", F.col("n"))).alias("texts")
     )
-    hosts = nodes.where("kind = 'page'").select("host", F.col("pages").alias("host_pages"), F.col("chars").alias("host_chars"))
     base = F.log(F.col("pages"))
     # The layouts' entropy is 0 if all pages share one, 1 if each has its own; texts of all pages have entropy 1.
     importance = F.greatest(1 - F.col("layouts") / F.col("pages") / base, 1 - F.col("texts") / base)
-    judged = nodes.where(f"kind <> 'page' and pages >= {MIN_PAGES}").join(hosts, "host").where((F.col("pages") >= MIN_SHARE * F.col("host_pages")) & (2 * F.col("chars") < F.col("host_chars")))
-    return judged.where(importance < LOW_IMPORTANCE).groupBy("host").agg(F.collect_list("node").alias("nodes"))
+    low = cut_lineage(nodes.where(f"pages >= {MIN_PAGES} and 2 * chars < page_chars").where(importance < LOW_IMPORTANCE).select("node"))
+    return seen.where("kind = 'layout'").select("page", "node").join(small_enough(low), "node").groupBy("page").agg(F.collect_set("node").alias("nodes"))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -201,22 +204,23 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     Blocks stand in page order, joined by one space; white space inside a block is one
     space. Null and empty pages, and pages without main text, give an empty text. Pages
-    without a host are merged as one site. The node that holds most of a host's text is
-    never cut, so a site of copies keeps its articles. Repeated rows get equal texts;
+    without a host are merged as one site. A node that holds most of the text of its pages
+    is never cut, so a site of copies keeps its articles. Repeated rows get equal texts;
     an empty table stays empty.
     """
     small_batches(pages.sparkSession, 200)
     hosted = pages.withColumn("host_", url_host(F.col("url")))
-    cut = cut_lineage(site_style_tree(hosted.select(F.col("host_").alias("host"), "html")))
+    hosted = hosted.withColumn("page_", F.xxhash64("host_", "html"))
+    cut = cut_lineage(site_style_tree(hosted.select(F.col("host_").alias("host"), F.col("page_").alias("page"), "html")))
 
     @F.arrow_udf("string")
-    def main_text(html: pa.Array, nodes: pa.Array) -> pa.Array:
+    def main_text(html: pa.Array, hosts: pa.Array, nodes: pa.Array) -> pa.Array:
         texts = []
-        for page, low in zip(html, nodes.to_pylist(), strict=True):
+        for page, host, low in zip(html, hosts.to_pylist(), nodes.to_pylist(), strict=True):
             dropped = set(low or ())
-            texts.append(" ".join(t for node, _, t, *_ in read_page(page.as_py() or "").blocks if not dropped or digest(node) not in dropped))
+            texts.append(" ".join(t for node, _, t, *_ in read_page(page.as_py() or "").blocks if not dropped or node_key(host, node) not in dropped))
         return pa.array(texts, pa.string())
 
-    joined = hosted.drop("nodes_").join(small_enough(cut).select(F.col("host").alias("host_"), F.col("nodes").alias("nodes_")), "host_", "left")
-    extracted = joined.withColumn("text", main_text("html", "nodes_"))
-    return extracted.withColumn("n_chars", F.length("text").cast("long")).drop("host_", "nodes_")
+    joined = hosted.drop("nodes_").join(small_enough(cut).select(F.col("page").alias("page_"), F.col("nodes").alias("nodes_")), "page_", "left")
+    extracted = joined.withColumn("text", main_text("html", "host_", "nodes_"))
+    return extracted.withColumn("n_chars", F.length("text").cast("long")).drop("host_", "page_", "nodes_")

@@ -220,6 +220,18 @@ def test_page_text(spark):
     assert got[3].n_chars == len(got[3].text) and len(got) == 44
 
 
+def test_templates_of_small_sites_and_sections_go(spark):
+    page = "<div class=x1>Same words</div><div class=main><h1>Title {0}</h1><p>Long text number {0} of this site</div>"
+    plain = "<div class=main><h1>Title {0}</h1><p>Long text number {0} of this site</div>"
+    rows = [(i, f"http://small.org/{i}", page.format(i)) for i in range(4)]
+    rows += [(100 + i, f"http://large.org/{i}", (page if i < 5 else plain).format(i)) for i in range(200)]
+    rows += [(900, "http://copies.org/", page.format(1))] * 5
+    got = html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    want = lambda i: f"Title {i} Long text number {i} of this site"
+    assert all(r.text == want(r.page_id % 100 if r.page_id < 200 else r.page_id - 100) for r in got if r.page_id != 900)
+    assert [r.text for r in got if r.page_id == 900] == ["Same words " + want(1)] * 5
+
+
 def test_layout_names_hide_no_main_text():
     read = lambda html: " ".join(b.text for b in html_text.read_page(html).blocks)
     article = "<article><h1>Head</h1><p>All that the page says</article>"
