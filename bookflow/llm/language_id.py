@@ -17,8 +17,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bookflow.llm.text import once, small_batches
+from bookflow.session import cut_lineage
 
 BUCKETS = 1 << 15
+#: The matrix has at most so many cells; with many languages, n-grams share fewer buckets.
+CELLS = 1 << 24
 ORDERS = (1, 2, 3)
 SLICE = 1 << 18
 #: Overlapping n-grams repeat the same evidence; a text counts as this many at most.
@@ -28,11 +31,11 @@ EVIDENCE = 64
 @dataclass
 class LanguageModel:
     languages: list[str]
-    log_prob: np.ndarray  # (BUCKETS, languages)
+    log_prob: np.ndarray  # (buckets, languages); the number of buckets is a power of two
     log_prior: np.ndarray
 
 
-def ngram_buckets(text: str) -> np.ndarray:
+def ngram_buckets(text: str, buckets: int = BUCKETS) -> np.ndarray:
     """The hash buckets of all n-grams of a lower-cased text."""
     chars = np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), np.uint32)
     found = []
@@ -42,7 +45,7 @@ def ngram_buckets(text: str) -> np.ndarray:
             for k in range(n):
                 h = (h ^ chars[k : len(chars) - n + 1 + k]) * np.uint32(0x9E3779B1)
                 h ^= h >> np.uint32(15)
-            found.append(h & np.uint32(BUCKETS - 1))
+            found.append(h & np.uint32(buckets - 1))
     return np.concatenate(found) if found else np.empty(0, np.uint32)
 
 
@@ -52,37 +55,39 @@ def slices(text: str) -> Iterator[str]:
         yield text[at : at + SLICE + max(ORDERS) - 1]
 
 
-def train(labelled: DataFrame, max_docs: int = 10_000, max_languages: int = 500) -> LanguageModel:
+def train(labelled: DataFrame, max_docs: int = 10_000) -> LanguageModel:
     """Fit the model on rows with text and lang.
 
-    Reads at most about ``max_docs`` documents of each language, chosen by a hash of
-    the text, and the ``max_languages`` most frequent languages: both bound the work
-    and the matrix, whatever the size of the table. Rows with a null are skipped;
-    without any others the model has no languages.
+    Learns every language from at most about ``max_docs`` different texts, chosen by a
+    hash; copies count once. Rows with a null are skipped; without any others the model
+    has no languages.
     """
     rows = labelled.select("text", "lang").where("text is not null and lang is not null")
-    counts = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages).collect()
-    if not counts:
+    hashed = rows.select("lang", F.xxhash64("text").alias("hash")).distinct()
+    counts = cut_lineage(hashed.groupBy("lang").agg(F.count("*").alias("texts")))
+    languages = sorted(r["lang"] for r in counts.collect())
+    if not languages:
         return LanguageModel([], np.empty((BUCKETS, 0), np.float32), np.empty(0, np.float32))
-    share = F.create_map(*(F.lit(x) for r in counts for x in (r["lang"], min(1.0, max_docs / r["count"]))))
-    kept = rows.where((F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / (1 << 20)) < F.element_at(share, F.col("lang")))
+    buckets = min(BUCKETS, 1 << max(CELLS // len(languages), 1).bit_length() - 1)
+    # The hash is compared in full: a sample of a huge table is a small share of it.
+    place_in_order = F.xxhash64("text") / float(1 << 64) + 0.5
+    kept = rows.join(F.broadcast(counts), "lang").where(place_in_order * F.col("texts") < max_docs).select("text", "lang").distinct()
     small_batches(labelled.sparkSession)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
         for batch in batches:
             for text, lang in zip(batch["text"].to_pylist(), batch["lang"].to_pylist(), strict=True):
-                own = totals.setdefault(lang, np.zeros(BUCKETS, np.int64))
+                own = totals.setdefault(lang, np.zeros(buckets, np.int64))
                 for part in slices(text):
-                    own += np.bincount(ngram_buckets(part), minlength=BUCKETS)
+                    own += np.bincount(ngram_buckets(part, buckets), minlength=buckets)
         for lang, own in totals.items():
             used = np.flatnonzero(own)
             yield pa.RecordBatch.from_arrays([pa.array([lang] * len(used)), pa.array(used), pa.array(own[used])], names=["lang", "bucket", "n"])
 
     # One worker's totals cover many small partitions, which keeps the partial counts few.
     grams = kept.repartition(16).mapInArrow(count, "lang string, bucket long, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toArrow()
-    languages = sorted(r["lang"] for r in counts)
-    table = np.full((BUCKETS, len(languages)), 0.5)
+    table = np.full((buckets, len(languages)), 0.5)
     place = {x: i for i, x in enumerate(languages)}
     columns = np.fromiter((place[x] for x in grams["lang"].to_pylist()), np.int64, grams.num_rows)
     table[grams["bucket"].to_numpy(), columns] += grams["n"].to_numpy()
@@ -94,9 +99,10 @@ def language_scores(model: LanguageModel, text: str) -> np.ndarray:
     """The probability of each language, tempered by ``EVIDENCE``."""
     total, n = np.zeros(len(model.languages)), 0
     for part in slices(text):
-        ids = ngram_buckets(part)
-        for at in range(0, len(ids), SLICE):
-            total += model.log_prob[ids[at : at + SLICE]].sum(0, dtype=np.float64)
+        ids = ngram_buckets(part, len(model.log_prob))
+        step = max(1, 4 * SLICE // max(4, len(model.languages)))
+        for at in range(0, len(ids), step):
+            total += model.log_prob[ids[at : at + step]].sum(0, dtype=np.float64)
         n += len(ids)
     total = total * min(1.0, EVIDENCE / max(n, 1)) + model.log_prior
     odds = np.exp(total - total.max())

@@ -163,6 +163,15 @@ def test_languages(docs, empty):
     assert language_id.identify(docs, language_id.train(empty)).where("lang_pred <> 'und'").count() == 0
 
 
+def test_every_language_is_learned_from_different_texts(spark):
+    """600 made-up languages with a letter each, and one with many copies of few texts."""
+    rows = [(chr(0x4E00 + i) * 20, f"l{i:03}") for i in range(600)] + [(f"text {i % 4} " * 5, "copied") for i in range(400)]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    model = language_id.train(docs, max_docs=20)
+    assert len(model.languages) == 601
+    assert language_id.identify(docs, model).where("lang = lang_pred").count() > 980
+
+
 def test_quality_scores(docs, empty):
     rows = quality_classifier.add_statistics(docs)
     labelled = rows.withColumn("quality", F.when(F.col("text").rlike("##|30000"), 0).otherwise((F.col("doc_id") % 9 != 0).cast("int")))
