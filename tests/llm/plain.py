@@ -76,3 +76,69 @@ def word_scores(rows):
     total = sum(counts.values())
     base = lambda w: math.log10((counts[w] + 0.5) / (total + 0.5 * (len(counts) + 1)))
     return [(d, len(tokens(t)), sum(counts[w] > 0 for w in tokens(t)), total, sum(map(base, tokens(t)))) for d, t, _ in rows]
+
+
+RULES = {
+    "assign": (re.compile(r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""), 1, 8),
+    "access": (re.compile(r"AKIA[A-Z0-9]+"), 0, 16),
+    "hex": (re.compile(r"[0-9a-f]+"), 0, 32),
+}
+
+
+def rule_spans(text):
+    """kind:start:end of all matches with a long enough value."""
+    found = [(m.start(), i, f"{kind}:{m.start()}:{m.end()}") for i, (kind, (rule, group, least)) in enumerate(RULES.items()) for m in rule.finditer(text or "") if len(m[group]) >= least]
+    return [x[2] for x in sorted(found)]
+
+
+def fill_middle(doc_id, text):
+    """n, form, length of prefix and middle, output."""
+    text = text or ""
+    digest = hashlib.sha256(f"1:{doc_id}".encode()).hexdigest()
+    h = [int(digest[8 * i : 8 * i + 8], 16) for i in range(4)]
+    a, b = sorted(x % (len(text) + 1) for x in h[:2])
+    if not text or re.search("<[PSM]>", text) or h[2] % 100 >= 90:
+        return len(text), "plain", None, None, text
+    pieces = {"P": text[:a], "M": text[a:b], "S": text[b:]}
+    order = "SPM" if h[3] % 100 < 20 else "PSM"
+    return len(text), order.lower(), a, b - a, "".join(f"<{k}>{pieces[k]}" for k in order)
+
+
+def sha(text):
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
+def merkle_leaf(*values):
+    return sha("".join("-" if v is None else f"{len(str(v).encode())}:{v}" for v in values))
+
+
+def merkle_tree(leaves):
+    """The root over some digests, and for each the (left, right) siblings of every level."""
+    level, paths, at = leaves, [[] for _ in leaves], list(range(len(leaves)))
+    while len(level) > 1:
+        runs = [level[i : i + 16] for i in range(0, len(level), 16)]
+        for path, i in zip(paths, at, strict=True):
+            run, own = runs[i // 16], i % 16
+            path.append(("".join(run[:own]), "".join(run[own + 1 :])))
+        level, at = [sha("".join(run)) for run in runs], [i // 16 for i in at]
+    return level[0], paths
+
+
+def merkle_audit(rows):
+    """rows: (doc_id, source, lang, n_chars, text, current text) -> doc_id, leaf, subroot, root, proof, folded root, verified."""
+    trees = {}
+    for row in rows:
+        trees.setdefault(row[1], []).append((row, merkle_leaf(*row[:5])))
+    order = sorted(trees, key=lambda s: (s is not None, (s or "").encode()))
+    for tree in trees.values():
+        tree.sort(key=lambda x: (x[0][0] is not None, x[0][0] or 0, x[1]))
+    built = [merkle_tree([leaf for _, leaf in trees[s]]) for s in order]
+    root, tops = merkle_tree([subroot for subroot, _ in built])
+    found = []
+    for source, (subroot, paths), top in zip(order, built, tops, strict=True):
+        for (row, leaf), path in zip(trees[source], paths, strict=True):
+            folded = merkle_leaf(*row[:4], row[5])
+            for left, right in path + top:
+                folded = sha(left + folded + right)
+            found.append((row[0], leaf, subroot, root, sha("".join(a + b for a, b in path + top)), folded, folded == root))
+    return found
