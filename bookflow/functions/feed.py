@@ -29,10 +29,6 @@ def json_type(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
-def is_missing(v: Column) -> Column:
-    return v.isNull()
-
-
 def is_json_null(v: Column) -> Column:
     return v.isNotNull() & F.is_variant_null(v)
 

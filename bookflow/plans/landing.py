@@ -23,7 +23,7 @@ from bookflow.sources import landing as feedsrc
 from bookflow.sources import tables as src
 
 # First reason that applies when a landed cycle may not be loaded.
-CYCLE_RULES = ["bad_page", "broken_chain", "missing_key", "null_value"]
+CYCLE_RULES = ["bad_page", "broken_chain", "missing_key", "null_value", "bad_type"]
 
 
 class LandedFeed:
@@ -85,11 +85,9 @@ class LandedFeed:
             "cycle_id", F.lit(1).alias("rule")
         )
         c = self.items
-        missing = c.where(F.col("missing_key")).select("cycle_id", F.lit(2).alias("rule"))
-        nulls = c.where(F.col("first") & F.col("null_value")).select("cycle_id", F.lit(3).alias("rule"))
-        found = bad_page.unionByName(broken).unionByName(missing).unionByName(nulls).groupBy("cycle_id").agg(
-            F.min("rule").alias("rule")
-        )
+        broken_rule = F.when(F.col("missing_key"), 2).when(F.col("first") & F.col("null_value"), 3).when(F.col("first") & F.col("bad_type"), 4)
+        bad_item = c.select("cycle_id", broken_rule.alias("rule")).where("rule is not null")
+        found = bad_page.unionByName(broken).unionByName(bad_item).groupBy("cycle_id").agg(F.min("rule").alias("rule"))
         names = F.array(*[F.lit(r) for r in CYCLE_RULES])
         return found.select("cycle_id", F.element_at(names, F.col("rule") + 1).alias("reason"))
 

@@ -14,11 +14,9 @@ from pyspark.sql import functions as F
 
 from bookflow.functions import feed
 from bookflow.operators.cycles import cycle_regions, landed_cycles
+from bookflow.session import cut_lineage
 
-WALK_SCHEMA = (
-    "cycle_id long, region_id long, page_no int, url string, chain_pos int, "
-    "pages_read int, items long, ends string, unreached_pages int"
-)
+PAGE_KEY = ["cycle_id", "region_id", "url"]
 
 
 def landed_pages(pages: DataFrame, cycles: DataFrame) -> DataFrame:
@@ -73,86 +71,84 @@ def rejected_pages(parsed: DataFrame) -> DataFrame:
 def walk_chains(parsed: DataFrame, cycles: DataFrame) -> DataFrame:
     """Follow every polled region's page chain from page 1.
 
-    Returns one row per reached page (``chain_pos`` from 0) and one summary
-    row per polled region (``chain_pos`` NULL) with ``pages_read``,
-    ``items``, ``ends`` and ``unreached_pages``. The walk runs per
-    ``(cycle_id, region_id)`` on page metadata only: a few dozen bytes per
-    page, however large the pages are.
+    Returns one row per reached page (``chain_pos`` from 0) and one summary row per polled
+    region (``chain_pos`` NULL) with ``pages_read``, ``items``, ``ends`` and
+    ``unreached_pages``. Only page metadata takes part: a few dozen bytes per page, however
+    large the pages are.
     """
-    polled = cycle_regions(landed_cycles(cycles))
-    meta = parsed.select(
-        "cycle_id",
-        "region_id",
+    polled = cycle_regions(landed_cycles(cycles)).select("cycle_id", "region_id")
+    details = F.struct(
         "page_no",
-        "url",
-        "is_object",
+        (F.col("is_object") & (F.coalesce("reason", F.lit("")) != "not_json")).alias("is_object"),
         F.col("items").isNotNull().alias("has_items"),
         F.coalesce(F.size("items"), F.lit(0)).cast("long").alias("n_items"),
         "has_next",
         "next_href",
-        (F.col("reason") == "not_json").alias("not_json"),
-    ).join(polled.select("cycle_id", "region_id"), ["cycle_id", "region_id"], "left_semi")
-    walked = meta.groupBy("cycle_id", "region_id").applyInPandas(_walk, WALK_SCHEMA)
-    # Polled regions without any landed page never reach the walk.
-    empty = polled.join(meta.select("cycle_id", "region_id").distinct(), ["cycle_id", "region_id"], "left_anti").select(
-        "cycle_id",
-        "region_id",
-        F.lit(None).cast("int").alias("page_no"),
-        F.lit(None).cast("string").alias("url"),
-        F.lit(None).cast("int").alias("chain_pos"),
-        F.lit(0).alias("pages_read"),
-        F.lit(0).cast("long").alias("items"),
-        F.lit("no_page_one").alias("ends"),
-        F.lit(0).alias("unreached_pages"),
     )
-    return walked.unionByName(empty)
-
-
-def _walk(pdf):
-    import pandas as pd
-
-    cycle_id = int(pdf["cycle_id"].iloc[0])
-    region_id = int(pdf["region_id"].iloc[0])
-    pdf = pdf.sort_values(["page_no", "url"], kind="stable")
-    by_url = {}
-    for rec in pdf.itertuples(index=False):
-        by_url.setdefault(rec.url, rec)
-    starts = pdf[pdf["page_no"] == 1]
-    out = []
-    visited: set[str] = set()
-    items = 0
-    if starts.empty:
-        ends = "no_page_one"
-    else:
-        cur = next(starts.itertuples(index=False))
-        while True:
-            visited.add(cur.url)
-            out.append((cycle_id, region_id, int(cur.page_no), cur.url, len(out), None, None, None, None))
-            if cur.has_items:
-                items += int(cur.n_items)
-            if cur.not_json or not cur.is_object:
-                ends = "bad_page"
-                break
-            if not cur.has_next:
-                ends = "last_page" if cur.has_items else "bad_page"
-                break
-            if cur.next_href is None:
-                ends = "bad_page"
-                break
-            target = by_url.get(cur.next_href)
-            if target is None:
-                ends = "missing_target"
-                break
-            if cur.next_href in visited:
-                ends = "loop"
-                break
-            cur = target
-    unreached = int(sum(1 for rec in pdf.itertuples(index=False) if rec.url not in visited))
-    out.append((cycle_id, region_id, None, None, None, len(visited), items, ends, unreached))
-    return pd.DataFrame(
-        out,
-        columns=["cycle_id", "region_id", "page_no", "url", "chain_pos", "pages_read", "items", "ends", "unreached_pages"],
-    ).astype({"page_no": "Int32", "chain_pos": "Int32", "pages_read": "Int32", "items": "Int64", "unreached_pages": "Int32"})
+    landed = parsed.join(polled, ["cycle_id", "region_id"], "left_semi")
+    # A url that landed under two page numbers is one page.
+    pages = landed.groupBy(*PAGE_KEY).agg(F.min_by(details, "page_no").alias("page"), F.count("*").alias("copies"))
+    pages = cut_lineage(pages.select(*PAGE_KEY, "copies", "page.*"))
+    reached = pages.join(chain_positions(pages), PAGE_KEY)
+    last = F.max_by(F.struct("is_object", "has_items", "has_next", "next_href", "linked"), "chain_pos")
+    found = reached.groupBy("cycle_id", "region_id").agg(
+        F.count("chain_pos").cast("int").alias("pages_read"),
+        F.coalesce(F.sum(F.when(F.col("chain_pos").isNotNull(), F.col("n_items"))), F.lit(0)).alias("items"),
+        F.coalesce(F.sum(F.when(F.col("chain_pos").isNull(), F.col("copies"))), F.lit(0)).cast("int").alias("unreached_pages"),
+        last.alias("last"),
+    )
+    # The last page reached tells how the chain ended; it only links to a landed page if that was read before.
+    ends = (
+        F.when(F.coalesce("pages_read", F.lit(0)) == 0, "no_page_one")
+        .when(~F.col("last.is_object"), "bad_page")
+        .when(~F.col("last.has_next"), F.when(F.col("last.has_items"), "last_page").otherwise("bad_page"))
+        .when(F.col("last.next_href").isNull(), "bad_page")
+        .when(F.col("last.linked"), "loop")
+        .otherwise("missing_target")
+    )
+    counts = [F.coalesce(c, F.lit(0)).alias(c) for c in ("pages_read", "items")]
+    regions = polled.join(found, ["cycle_id", "region_id"], "left").select(
+        "cycle_id", "region_id", *counts, ends.alias("ends"), F.coalesce("unreached_pages", F.lit(0)).alias("unreached_pages")
+    )
+    chain = reached.where("chain_pos is not null").select(*PAGE_KEY, "page_no", "chain_pos")
+    return chain.unionByName(regions, allowMissingColumns=True)
+
+
+def chain_positions(pages: DataFrame) -> DataFrame:
+    """Each page's distance from page 1 along the links as ``chain_pos``, NULL if no chain leads to it.
+
+    ``linked`` tells whether its link names a page that landed. Links are followed by pointer
+    doubling: each round every page learns the page twice as far ahead, and pages that the
+    chain has reached pass on their distance. So a chain of n pages takes log2(n) rounds of
+    one join, no region's pages stand in one task, and loops do no harm.
+    """
+    region = ["cycle_id", "region_id"]
+    first = F.min(F.when(F.col("page_no") == 1, F.col("url")))
+    starts = pages.groupBy(*region).agg(first.alias("first_url"), F.count("*").alias("n"))
+    link = F.when(F.col("is_object") & F.col("has_next"), F.col("next_href"))
+    targets = pages.select(*region, F.col("url").alias("ahead"), F.lit(True).alias("linked"))
+    found = pages.select(*PAGE_KEY, link.alias("ahead")).join(targets, [*region, "ahead"], "left").join(starts, region)
+    state = cut_lineage(
+        found.select(
+            *PAGE_KEY,
+            F.coalesce("linked", F.lit(False)).alias("linked"),
+            F.when(F.col("linked"), F.col("ahead")).alias("ahead"),
+            F.when(F.col("url") == F.col("first_url"), 0).alias("chain_pos"),
+            "n",
+        )
+    )
+    longest = state.agg(F.max("n")).first()[0] or 1
+    state = state.drop("n")
+    for step in range((longest - 1).bit_length()):
+        beyond = state.select(*region, F.col("url").alias("ahead"), F.col("ahead").alias("beyond"))
+        own = F.struct("url", "linked", F.col("beyond").alias("ahead"), "chain_pos")
+        passed_on = F.struct(
+            F.col("ahead").alias("url"), F.lit(False).alias("linked"), F.lit(None).cast("string").alias("ahead"), (F.col("chain_pos") + 2**step).alias("chain_pos")
+        )
+        both = F.when(F.col("ahead").isNotNull() & F.col("chain_pos").isNotNull(), F.array(own, passed_on)).otherwise(F.array(own))
+        told = state.join(beyond, [*region, "ahead"], "left").select(*region, F.inline(both))
+        state = cut_lineage(told.groupBy(*PAGE_KEY).agg(F.max("linked").alias("linked"), F.max("ahead").alias("ahead"), F.min("chain_pos").alias("chain_pos")))
+    return state.drop("ahead")
 
 
 def chain_items(parsed: DataFrame, walked: DataFrame, cycles: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Landed-page rules on small handmade pages."""
 
 import json
+import random
 from datetime import datetime
 
 from bookflow.plans.landing import LandedFeed
@@ -52,6 +53,8 @@ def test_cycle_rules(spark):
         (4, 1, 3, T, 400, [7], "pages", T),  # first-seen price is null
         (5, 1, 4, T, 500, [7], "pages", T),  # later copy has a null price: fine
         (6, 1, 5, T, 600, [7], "pages", T),  # not JSON
+        (7, 1, 6, T, 700, [7], "pages", T),  # first-seen volume is no whole number
+        (8, 1, 7, T, 800, [7], "pages", T),  # later copy has a volume that is none: fine
     ]
     no_station = _item("31", True)
     del no_station["stationID"]
@@ -64,11 +67,51 @@ def test_cycle_rules(spark):
         _page(5, 7, 1, [_item("51", True)], nxt=2),
         _page(5, 7, 2, [_item("51", False, price=None)]),
         _page(6, 7, 1, [], raw="<html>busy</html>"),
+        _page(7, 7, 1, [_item("71", True, volume=2.5)]),
+        _page(8, 7, 1, [_item("51", True), _item("51", True, volume="many")]),
     ]
     feed = _feed(spark, manifests, pages)
     status = {r.cycle_id: r.reason for r in feed.replay().valid_cycles().collect()}
-    assert status == {1: "broken_chain", 2: "broken_chain", 3: "missing_key", 4: "null_value", 5: None, 6: "bad_page"}
+    assert status == {1: "broken_chain", 2: "broken_chain", 3: "missing_key", 4: "null_value", 5: None, 6: "bad_page", 7: "bad_type", 8: None}
     chains = {(r.cycle_id, r.region_id): r.ends for r in feed.walked.where("chain_pos is null").collect()}
     assert chains[(1, 8)] == "no_page_one" and chains[(2, 7)] == "loop" and chains[(6, 7)] == "bad_page"
     book = {r.id: r for r in feed.replay().book().collect()}
     assert set(book) == {"51"} and book["51"].buy is True
+
+
+def walk(pages):
+    """Follow one region's links page by page: the urls read, and how the chain ends."""
+    by_url, read = {p["url"]: p for p in sorted(pages, key=lambda p: -p["page_no"])}, []
+    page = min((p for p in pages if p["page_no"] == 1), key=lambda p: p["url"], default=None)
+    if page is None:
+        return [], "no_page_one"
+    while True:
+        read.append(page["url"])
+        if page["next"] is None:
+            return read, "last_page"
+        if page["next"] not in by_url:
+            return read, "missing_target"
+        if page["next"] in read:
+            return read, "loop"
+        page = by_url[page["next"]]
+
+
+def test_chains_of_any_shape(spark):
+    """Made-up links: long chains, loops into the middle, links to nowhere, pages that no chain reaches."""
+    rng = random.Random(4)
+    pages = {}
+    for region in range(40):
+        n = rng.choice([1, 2, 3, 9, 33])
+        order = rng.sample(range(1, n + 1), n)
+        following = dict(zip(order, order[1:] + [rng.choice([None, 99, order[0], order[n // 2]])], strict=True))
+        if region % 5 == 0:
+            following[rng.randint(1, n)] = rng.randint(1, n)
+        pages[region] = [{"page_no": k, "url": f"u{k}", "next": f"u{v}" if v else None} for k, v in following.items() if region != 7 or k > 1]
+    body = lambda p: json.dumps({"items": [1, 2]} | ({"next": {"href": p["next"]}} if p["next"] else {}))
+    landed = [(1, region, p["page_no"], p["url"], T, body(p)) for region, own in pages.items() for p in own]
+    walked = _feed(spark, [(1, 1, 0, T, 100, [*pages, 50], "pages", T)], landed).walked.collect()
+    positions = {(r.region_id, r.url): r.chain_pos for r in walked if r.chain_pos is not None}
+    summary = {r.region_id: (r.pages_read, r["items"], r.ends, r.unreached_pages) for r in walked if r.chain_pos is None}
+    expected = {region: walk(own) for region, own in pages.items()}
+    assert positions == {(region, url): i for region, (read, _) in expected.items() for i, url in enumerate(read)}
+    assert summary == {region: (len(read), 2 * len(read), ends, len(pages[region]) - len(read)) for region, (read, ends) in expected.items()} | {50: (0, 0, "no_page_one", 0)}
