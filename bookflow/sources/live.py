@@ -7,65 +7,13 @@ only if every chain came to its end; without one, later jobs don't load the cycl
 
 from __future__ import annotations
 
-import json
-import time
-from collections.abc import Iterator
 from datetime import datetime, timezone
-from urllib.request import urlopen
 
-import pyarrow as pa
 from pyspark.sql import SparkSession
 
+from bookflow.sources.order_feed import PAGE, register
 from bookflow.sources.tables import POLL_CYCLES
 
-PAGE = "region_id long, page_no int, url string, fetched_at timestamp, body string, error string"
-PAGE_ARROW = pa.schema(
-    {"region_id": pa.int64(), "page_no": pa.int32(), "url": pa.string(), "fetched_at": pa.timestamp("us", "UTC"), "body": pa.string(), "error": pa.string()}
-)
-
-
-def fetch(url: str, attempts: int = 3, timeout: float = 30.0) -> str:
-    """The response text of a url; a failed request is tried again after a growing pause."""
-    for attempt in range(1, attempts + 1):
-        try:
-            with urlopen(url, timeout=timeout) as response:
-                return response.read().decode("utf-8", "replace")
-        except OSError:
-            if attempt == attempts:
-                raise
-            time.sleep(0.2 * 4 ** (attempt - 1))
-
-
-def next_link(body: str) -> str | None:
-    """The url that a page names as the next one; None for a last page and for one that isn't usable."""
-    try:
-        return json.loads(body)["next"]["href"]
-    except (ValueError, KeyError, TypeError):
-        return None
-
-
-def follow_chain(url: str) -> Iterator[dict]:
-    """The pages from ``url`` on. ``error`` says why a chain broke off."""
-    seen = set()
-    while url:
-        seen.add(url)
-        page = {"page_no": len(seen), "url": url, "body": "", "error": None}
-        try:
-            page["body"] = fetch(url)
-        except (OSError, ValueError) as problem:
-            page["error"] = str(problem)
-        url = next_link(page["body"])
-        if url in seen:
-            page["error"], url = f"the next link leads back to {url}", None
-        yield page | {"fetched_at": datetime.now(timezone.utc)}
-
-
-def _fetch_regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start in batch.to_pylist():
-            for page in follow_chain(start["url"]):
-                yield pa.RecordBatch.from_pylist([page | {"region_id": start["region_id"]}], PAGE_ARROW)
-
 
 def capture_cycle(spark: SparkSession, endpoint: str, regions: list[int], out_dir: str, cycle_id: int, scanner_id: int = 1, cycle_no: int = 0) -> bool:
     """Fetch all regions once and land them under ``out_dir``; False if a feed failed.
@@ -75,10 +23,10 @@ def capture_cycle(spark: SparkSession, endpoint: str, regions: list[int], out_di
     read them. A cycle id can be captured only once.
     """
     started = datetime.now(timezone.utc)
-    starts = [(region, endpoint.format(region_id=region)) for region in dict.fromkeys(regions)]
     pages = f"{out_dir}/feed_pages.parquet/cycle_id={cycle_id}"
-    plan = spark.createDataFrame(starts, "region_id long, url string").repartition(max(len(starts), 1))
-    plan.mapInArrow(_fetch_regions, PAGE).write.parquet(pages)
+    register(spark)
+    feed = spark.read.format("order_feed").options(endpoint=endpoint, regions=",".join(map(str, regions)))
+    feed.load().write.parquet(pages)
     if not spark.read.schema(PAGE).parquet(pages).where("error is not null").isEmpty():
         return False
     loaded = datetime.now(timezone.utc)

@@ -102,6 +102,8 @@ def test_archive_stream_waits_for_open_cycles(spark, data_dir, tmp_path):
     arriving = spark.readStream.schema(src.ORDER_SNAPSHOTS).option("recursiveFileLookup", "true").parquet(str(inbox))
     stream.run(arriving, cycles, closings.join(still_open, "cycle_id", "left_anti"))
     assert same(stream.history(), batch.where(f"datetime < {open_from}"))
+    waiting = {int(f.name.split("=")[1]) for f in (tmp_path / "stream/waiting").glob("cycle_id=*") if list(f.glob("batch=*"))}
+    assert waiting == {r.cycle_id for r in rows.join(cycles.where(f"frame_ts > {open_from}"), "cycle_id").select("cycle_id").distinct().collect()}
     rows.join(still_open, "cycle_id", "left_semi").write.parquet(str(inbox / "b"))
     for _ in range(2):
         stream.run(arriving, cycles, closings)

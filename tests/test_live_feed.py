@@ -4,7 +4,8 @@ import json
 
 from bookflow.plans import landing
 from bookflow.sources import tables as src
-from bookflow.sources.live import capture_cycle, next_link
+from bookflow.sources.live import capture_cycle
+from bookflow.sources.order_feed import next_link, register
 
 
 def serve(folder, region, pages):
@@ -46,6 +47,17 @@ def test_a_broken_or_circular_chain_lands_without_a_manifest(spark, tmp_path):
     assert {r.cycle_id for r in landing.orphan_pages(spark, out).collect()} == {2, 3, 4}
 
 
+def test_feed_as_a_data_source(spark, tmp_path):
+    serve(tmp_path, 7, [([1], 2), ([2], None)])
+    serve(tmp_path, 8, [([3], 2)])
+    register(spark)
+    feed = spark.read.format("order_feed").option("endpoint", f"file://{tmp_path}/{{region_id}}/1")
+    pages = feed.option("regions", "8,7,8").load()
+    assert pages.rdd.getNumPartitions() == 2
+    assert sorted((p.region_id, p.page_no, p.error is None) for p in pages.collect()) == [(7, 1, True), (7, 2, True), (8, 1, True), (8, 2, False)]
+    assert feed.option("regions", "").load().count() == 0
+
+
 def test_next_link():
     assert next_link('{"next": {"href": "u"}}') == "u"
     assert [next_link(body) for body in ("", "<html>", "[]", "3", '{"next": null}', '{"next": {}}', '{"items": []}')] == [None] * 7
