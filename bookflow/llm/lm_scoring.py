@@ -35,9 +35,11 @@ from pyspark.sql import functions as F
 from bookflow.llm.text import small_batches
 from bookflow.session import cut_lineage
 
-FREQUENT = 1 << 19
+FREQUENT = 1 << 21
 #: Tokens that a worker gathers before it sends them on, and that one part holds on average.
 CHUNK = 1_500_000
+#: Bytes of text for each token, about.
+TOKEN_BYTES = 6
 #: Stands for the end of a text; no word holds a line break.
 END = b"\n"
 #: Marks the code of a word that isn't frequent; the rest of the code is its hash.
@@ -136,6 +138,8 @@ def part_of(keys: np.ndarray, parts: int) -> np.ndarray:
 def packed(parts: int, route: np.ndarray, arrays: dict[str, np.ndarray]) -> dict[int, dict[str, bytes]]:
     """Split parallel arrays by part and pack each piece as bytes."""
     where = part_of(route, parts)
+    if parts <= 1 << 16:
+        where = where.astype(np.uint16)  # short numbers are sorted in linear time
     order = np.argsort(where, kind="stable")
     ends = np.searchsorted(where[order], np.arange(parts + 1))
     sorted_arrays = {k: v[order] for k, v in arrays.items()}
@@ -214,7 +218,8 @@ def pair_groups(words: np.ndarray, contexts: np.ndarray, n: np.ndarray, vocabula
 
     All occurrences of a rare word are in one part, so its count comes from there.
     """
-    order = np.lexsort((contexts, words))
+    order = np.argsort(contexts)
+    order = order[np.argsort(words[order], kind="stable")]
     w, c, n = words[order], contexts[order], n[order]
     new_word = np.concatenate([[True], w[1:] != w[:-1]])
     new_pair = new_word | np.concatenate([[True], c[1:] != c[:-1]])
@@ -249,7 +254,8 @@ def deleted_cells(docs: DataFrame, vocabulary: Vocabulary, rare_counts: DataFram
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, words, contexts, _ in gathered(batches, shared.value):
-            order = np.lexsort((contexts, words))
+            # Equal pairs only need to stand together; should two keys clash, a pair is sent in pieces.
+            order = np.argsort(words * np.uint64(0x9E3779B97F4A7C15) ^ contexts)
             w, c = words[order], contexts[order]
             starts = np.flatnonzero(np.concatenate([[True], (w[1:] != w[:-1]) | (c[1:] != c[:-1])]))
             n = np.diff([*starts, len(w)]).astype(np.uint32)
@@ -319,7 +325,8 @@ def score_texts(docs: DataFrame) -> DataFrame:
     small_batches(docs.sparkSession)
     training = docs.where("train")
     vocabulary, rare = count_words(training)
-    parts = max(1, -(-vocabulary.total // CHUNK))
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = 1 + size // (TOKEN_BYTES * CHUNK)
     rare_counts = deal_counts(rare, parts)
     cells, frequent = deleted_cells(training, vocabulary, rare_counts, parts)
     weights = learn_weights(cells, vocabulary.distinct)

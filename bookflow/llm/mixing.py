@@ -2,13 +2,15 @@
 
 Every source is a queue of shuffled documents. A document's virtual finish time
 is its source's running word count, itself included, divided by the source's
-target. Taking documents from all queues in order of finish time until the total
-budget is spent gives each source its share at every point of the mix.
+target. Reading the documents of all queues in order of finish time gives each source
+its share at every point of the mix. At time 1 every queue has had its target and the
+total budget is spent, so the mix ends there.
 
 A source whose target exceeds its size is queued again, up to ``max_repeats``
-times. Within a source the order is a hash of id and text, so the mix is the same
-on every run. Running totals come from range totals and a window inside each
-range: no window spans a whole source or the whole mix.
+times. Where the next document of a queue would pass the target, shorter ones from
+further behind fill the gap. Within a source the order is a hash of id and text, so the
+mix is the same on every run. Running totals come from range totals and a window inside
+each range: no window spans a whole source or the whole mix.
 """
 
 from __future__ import annotations
@@ -56,47 +58,63 @@ def source_targets(weighted: DataFrame, budget_share: float = 1.0, max_repeats:
     return levels.withColumn("target", F.when(shared.isNull(), F.col("cap")).otherwise(F.least("cap", shared * F.col("weight")))).drop("level", "cap")
 
 
-def fair_queue_cutoffs(items: DataFrame, targets: DataFrame, max_repeats: int = 3) -> DataFrame:
-    """How far the mix reads each source: (source, round, last_key).
+def add_running(items: DataFrame) -> DataFrame:
+    """Add ``running``, the words of a source up to and including each document, and ``equal``, those of its key.
 
-    ``items`` has source, size and key. All documents of a source are taken
-    ``round - 1`` times, those up to ``last_key`` once more. Sources of which
-    nothing is taken are missing. The mix stops before the first document that
-    would exceed the sum of the targets.
+    ``items`` has source, size and key. Documents with one key stand at one place.
     """
-    filled = items.where("size > 0")
-    ranges = max(1, -(-filled.count() // RANGE_ROWS))
+    ranges = max(1, -(-items.count() // RANGE_ROWS))
     # A range of keys is a slice of the shuffled queue; doubles keep the order of the keys.
-    ranged = filled.withColumn("slice", F.floor((F.col("key") / F.lit(2.0**64) + 0.5) * ranges))
+    ranged = items.withColumn("slice", F.floor((F.col("key") / F.lit(2.0**64) + 0.5) * ranges))
     slices = ranged.groupBy("source", "slice").agg(F.sum("size").alias("slice_size"))
     by_source = Window.partitionBy("source").orderBy("slice")
     offsets = slices.select("source", "slice", (F.sum("slice_size").over(by_source) - F.col("slice_size")).alias("offset"))
     left, right = ranged.alias("l"), offsets.alias("r")
     placed = left.join(right, F.col("l.source").eqNullSafe(F.col("r.source")) & (F.col("l.slice") == F.col("r.slice"))).select("l.*", "r.offset")
-    in_slice = Window.partitionBy("source", "slice").orderBy("key")
-    running = placed.select("source", "size", "key", (F.col("offset") + F.sum("size").over(in_slice)).alias("running"))
-    t = targets.select(F.col("source").alias("of"), "source_size", "target")
-    queued = running.join(t, F.col("source").eqNullSafe(F.col("of"))).where("target > 0")
-    rounds = F.explode(F.sequence(F.lit(1), F.lit(max_repeats))).alias("round")
-    finish = ((F.col("round") - 1) * F.col("source_size") + F.col("running")) / F.col("target")
-    copies = queued.select("source", "size", "key", "source_size", "running", "target", rounds).withColumn("finish", finish)
-    # The queues advance together, so equal spans of finish time hold equal shares of the budget.
-    copies = copies.withColumn("span", F.floor(F.col("finish") * ranges)).select("source", "round", "key", "size", "finish", "span")
-    spans = copies.groupBy("span").agg(F.sum("size").alias("span_size"))
-    span_offsets = spans.select("span", (F.sum("span_size").over(Window.orderBy("span")) - F.col("span_size")).alias("before"))
-    in_span = Window.partitionBy("span").orderBy("finish", F.col("source").asc_nulls_last(), "key")
-    budget = targets.agg(F.round(F.sum("target")).alias("budget")).first()["budget"] or 0
-    reached = copies.join(span_offsets.where(F.col("before") < budget), "span")
-    taken = reached.withColumn("total", F.col("before") + F.sum("size").over(in_span)).where(F.col("total") <= budget)
-    last = taken.groupBy("source").agg(F.max(F.struct("round", "key")).alias("last"))
-    return last.select("source", F.col("last.round").alias("round"), F.col("last.key").alias("last_key"))
+    in_slice = Window.partitionBy("source", "slice")
+    running = F.col("offset") + F.sum("size").over(in_slice.orderBy("key"))
+    equal = F.sum("size").over(Window.partitionBy("source", "slice", "key"))
+    return placed.withColumns({"running": running, "equal": equal}).drop("slice", "offset")
+
+
+def fill_gaps(queued: DataFrame, max_repeats: int) -> DataFrame:
+    """Keys that fill up each source's last round: source, extra.
+
+    ``queued`` has source, key, equal, running, rounds and ``rest``, what the last round may
+    take. The gap is smaller than the document at which the queue stopped, so few documents
+    fill it. The first ones of each power of two in size are tried, unread ones before others,
+    and the longest that fit are taken. One more follows if the source then ends closer to
+    its target, though above it. No document is read more than ``max_repeats`` times.
+    """
+    read = (F.col("running") <= F.col("rest")).cast("int")
+    reached = F.sum(read * F.col("size"))
+    gaps = queued.groupBy("source").agg((F.max("rest") - F.coalesce(reached, F.lit(0))).alias("gap"))
+    known = small_enough(cut_lineage(gaps)).alias("g")
+    able = queued.withColumn("read", read).where(F.col("rounds") + F.col("read") < max_repeats).where("size > 0").alias("q")
+    near = able.join(known, F.col("q.source").eqNullSafe(F.col("g.source"))).where("equal < 2 * gap")
+    fitting = near.select("q.source", "gap", "key", "equal", "read", F.floor(F.log2("equal")).alias("class")).distinct()
+    place = F.row_number().over(Window.partitionBy("source", "class").orderBy("read", "key"))
+    longest_first = F.sort_array(F.collect_list(F.struct("equal", "key")), asc=False)
+    tried = fitting.withColumn("place", place).where("place <= 4").groupBy("source").agg(F.max("gap").alias("gap"), longest_first.alias("tried"))
+
+    def take(state: Column, x: Column) -> Column:
+        taken = F.struct((state["gap"] - x["equal"]).alias("gap"), F.array_append(state["keys"], x["key"]).alias("keys"))
+        return F.when(x["equal"] <= state["gap"], taken).otherwise(state)
+
+    filled = tried.withColumn("state", F.aggregate("tried", F.struct("gap", F.array().cast("array<long>").alias("keys")), take))
+    left, keys = F.col("state.gap"), F.col("state.keys")
+    closer = F.filter("tried", lambda x: ~F.array_contains(keys, x["key"]) & (x["equal"] > left) & (x["equal"] < 2 * left))
+    last = F.slice(F.sort_array(closer), 1, 1)
+    return filled.select("source", F.concat(keys, F.transform(last, lambda x: x["key"])).alias("extra"))
 
 
 def plan_mix(items: DataFrame, weights: DataFrame | None = None, budget_share: float = 1.0, max_repeats: int = 3) -> DataFrame:
-    """Per source its size, target and how far the mix reads it: of, source_size, target, round, last_key.
+    """Per source its size, target and how far the mix reads it: of, source_size, target, rounds, last_key, extra.
 
-    ``weights`` has source and weight; sources without a weight are left out. Without
-    it weights 1, 2, 3 are dealt out in turn.
+    All documents of a source are taken ``rounds`` times, those up to ``last_key`` once more,
+    and so are those in ``extra``. ``items`` has source, size, key, running and equal. ``weights``
+    has source and weight; sources without a weight are left out. Without it weights 1, 2, 3
+    are dealt out in turn.
     """
     sources = items.groupBy("source").agg(F.sum("size").alias("source_size"))
     if weights is None:
@@ -105,16 +123,21 @@ def plan_mix(items: DataFrame, weights: DataFrame | None = None, budget_share: f
         given = weights.select(F.col("source").alias("of"), F.col("weight").cast("double").alias("weight"))
         weighted = sources.join(given, F.col("source").eqNullSafe(F.col("of"))).drop("of")
     targets = cut_lineage(source_targets(weighted, budget_share, max_repeats))
-    cutoffs = fair_queue_cutoffs(items, targets, max_repeats)
-    joined = targets.alias("t").join(cutoffs.alias("c"), F.col("t.source").eqNullSafe(F.col("c.source")), "left")
-    return cut_lineage(joined.select(F.col("t.source").alias("of"), "source_size", "target", "round", "last_key"))
+    rounds = F.floor(F.col("target") / F.greatest("source_size", F.lit(1)) + 1e-9)
+    t = targets.select(F.col("source").alias("of"), "source_size", "target", rounds.alias("rounds"))
+    t = cut_lineage(t.withColumn("rest", F.greatest(F.col("target") - F.col("rounds") * F.col("source_size"), F.lit(0.0))))
+    queued = items.join(small_enough(t.select("of", "rounds", "rest")), F.col("source").eqNullSafe(F.col("of")))
+    last = queued.where("running <= rest").groupBy("source").agg(F.max("key").alias("last_key")).alias("l")
+    joined = t.join(last, F.col("of").eqNullSafe(F.col("l.source")), "left").join(fill_gaps(queued, max_repeats).alias("e"), F.col("of").eqNullSafe(F.col("e.source")), "left")
+    return cut_lineage(joined.select("of", "source_size", "target", "rounds", "last_key", "extra"))
 
 
 def with_copies(items: DataFrame, plan: DataFrame) -> DataFrame:
     """Join the plan to documents with source, size and key, and add how often each is taken: ``copies``."""
-    rounds = F.col("round") - F.when(F.col("key") <= F.col("last_key"), 0).otherwise(1)
-    copies = F.when(F.col("size") == 0, 0).otherwise(F.coalesce(rounds, F.lit(0)))
-    return items.join(small_enough(plan), F.col("source").eqNullSafe(F.col("of")), "left").withColumn("copies", copies)
+    again = [F.col("key") <= F.col("last_key"), F.array_contains("extra", F.col("key"))]
+    copies = F.col("rounds") + sum(F.coalesce(x, F.lit(False)).cast("int") for x in again)
+    joined = items.join(small_enough(plan), F.col("source").eqNullSafe(F.col("of")), "left")
+    return joined.withColumn("copies", F.when(F.col("size") == 0, 0).otherwise(F.coalesce(copies, F.lit(0))).cast("int"))
 
 
 def queue_items(docs: DataFrame, *more: Column | str) -> DataFrame:
@@ -123,13 +146,16 @@ def queue_items(docs: DataFrame, *more: Column | str) -> DataFrame:
 
 
 def mix_sources(docs: DataFrame, weights: DataFrame | None = None, budget_share: float = 1.0, max_repeats: int = 3) -> DataFrame:
-    """Per document how often the mix takes it: doc_id, source, size, source_size, target, copies, taken.
+    """Per document how often the mix takes it: doc_id, source, size, source_size, target, copies, taken, finish.
 
-    ``docs`` has doc_id, text and source; other columns are ignored. Null is a source
-    of its own. Null, empty and blank texts have size 0 and are never taken. Repeated
-    rows with one id and text stand at one place of the queue: they are taken or left
-    together. An empty table gives an empty mix.
+    Rows are sorted by ``finish``, the virtual finish time at which the mix first reads a
+    document, or would read it. ``docs`` has doc_id, text and source; other columns are
+    ignored. Null is a source of its own. Null, empty and blank texts have size 0 and are
+    never taken. Texts count whole, however long. Repeated rows with one id and text stand at
+    one place of the queue: they are taken or left together. An empty table gives an empty mix.
     """
-    items = cut_lineage(queue_items(docs, "doc_id"))
+    items = cut_lineage(add_running(cut_lineage(queue_items(docs, "doc_id"))))
     mixed = with_copies(items, plan_mix(items, weights, budget_share, max_repeats))
-    return mixed.select("doc_id", "source", "size", "source_size", F.coalesce("target", F.lit(0.0)).alias("target"), "copies", (F.col("size") * F.col("copies")).cast("long").alias("taken"))
+    target, taken = F.coalesce("target", F.lit(0.0)), (F.col("size") * F.col("copies")).cast("long")
+    timed = mixed.select("doc_id", "source", "size", "source_size", target.alias("target"), "copies", taken.alias("taken"), F.try_divide("running", "target").alias("finish"), "key")
+    return timed.repartitionByRange("finish", "key").sortWithinPartitions("finish", "key").drop("key")

@@ -142,3 +142,32 @@ def merkle_audit(rows):
                 folded = sha(left + folded + right)
             found.append((row[0], leaf, subroot, root, sha("".join(a + b for a, b in path + top)), folded, folded == root))
     return found
+
+
+def interpolated_scores(rows):
+    """rows: (text, train) -> log10 probability of each text under deleted interpolation."""
+    tokens = lambda t: [*split(lower(t)), "\n"]
+    pairs = lambda t: list(zip([None, *tokens(t)], tokens(t), strict=False))
+    counts = Counter(w for t, train in rows if train for w in tokens(t))
+    seen = Counter(p for t, train in rows if train for p in pairs(t))
+    total, uniform = sum(counts.values()), 1 / (len(counts) + 1)
+    before = lambda c: sum(train for _, train in rows) if c is None else counts[c]
+    bucket = lambda c: int(math.log2(max(before(c), 1)))
+    # Estimates without the occurrence itself are rounded to quarter powers of two.
+    rounded = lambda p: 2 ** (-round(-4 * math.log2(p)) / 4) if p > 0 else 0
+    deleted = {}
+    for (c, w), n in seen.items():
+        estimates = rounded((n - 1) / max(before(c) - 1, 1)), rounded((counts[w] - 1) / max(total - 1, 1)), uniform
+        deleted.setdefault(bucket(c), []).append((n, estimates))
+    weights = {}
+    for b, cells in deleted.items():
+        mix = [1 / 3] * 3
+        for _ in range(60):
+            expected = [0.01] * 3
+            for n, estimates in cells:
+                shares = [m * e for m, e in zip(mix, estimates, strict=True)]
+                expected = [x + n * s / sum(shares) for x, s in zip(expected, shares, strict=True)]
+            mix = [x / sum(expected) for x in expected]
+        weights[b] = mix
+    score = lambda c, w: sum(m * e for m, e in zip(weights.get(bucket(c), [1 / 3] * 3), (seen[c, w] / max(before(c), 1), counts[w] / max(total, 1), uniform), strict=True))
+    return [sum(math.log10(score(*p)) for p in pairs(t)) for t, _ in rows]

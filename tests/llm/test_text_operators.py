@@ -126,7 +126,8 @@ def test_word_scores(docs, rows, empty):
     key = lambda r: (r[0] is None, r[0] or 0, r[-1])
     for a, b in zip(sorted([(r.doc_id, r.n_tokens, r.n_known, r.train_tokens, r.base_score) for r in got], key=key), sorted(want, key=key), strict=True):
         assert a[:4] == b[:4] and a[4] == pytest.approx(b[4], abs=1e-6)
-    assert all(np.isfinite(r.score) and r.score < 0 for r in got)
+    scores = plain.interpolated_scores([(r[1], r[0] is None or r[0] % 4 != 1) for r in rows])
+    assert sorted(r.score for r in got) == pytest.approx(sorted(scores), rel=1e-6)
     assert lm_scoring.score_texts(empty.withColumn("train", F.lit(True))).count() == 0
 
 
@@ -195,6 +196,23 @@ def test_mix_meets_its_targets(spark, empty):
     assert mixing.mix_sources(empty).count() == 0
 
 
+def test_sources_with_few_long_documents_meet_their_targets(spark, data_dir):
+    for scale in ("sf0.001", "sf0.01"):
+        mixed = mixing.mix_sources(spark.read.parquet(f"{data_dir}/{scale}/documents.parquet")).cache()
+        sums = mixed.groupBy("source").agg(F.first("target").alias("target"), F.sum("taken").alias("taken")).collect()
+        assert {r.source: r.taken / r.target for r in sums} == {r.source: pytest.approx(1, abs=0.05) for r in sums}
+        assert mixed.where("copies > 3").count() == 0
+
+
+def test_mix_of_repeated_and_very_long_texts(spark):
+    """Equal rows stand at one place; one text holds most of its source; extra columns clash with results."""
+    rows = [(1, "a b c", "x")] * 5 + [(i, "w " * i, "y") for i in range(2, 60)] + [(99, "v " * 40_000, "y"), (None, None, None)]
+    df = spark.createDataFrame([(*r, 7, "mine") for r in rows], "doc_id long, text string, source string, size int, taken string")
+    got = mixing.mix_sources(df).collect()
+    assert len(got) == len(rows) and len({r.taken for r in got if r.doc_id == 1}) == 1
+    assert [r.finish for r in got if r.finish is not None] == sorted(r.finish for r in got if r.finish is not None)
+
+
 def test_url_verdicts(spark):
     rules = [("allow", "com", "/"), ("block", "example.com", "/en/"), ("allow", "www.example.com", "/en/"), ("block", "net", "/es/")]
     urls = {
