@@ -47,9 +47,9 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the mix takes, and how often."""
-    plan = mixing.plan_mix(cut_lineage(mixing.queue_items(docs)))
-    return mixing.with_copies(mixing.queue_items(docs, F.struct("*").alias("row")), plan).where("copies > 0").select("row.*", "copies")
+    """Documents that the mix takes, and how often; a column ``copies`` of the input is replaced."""
+    plan = mixing.plan_mix(cut_lineage(mixing.add_running(cut_lineage(mixing.queue_items(docs)))))
+    return mixing.with_copies(mixing.queue_items(docs, F.struct("*").alias("row")), plan).where("copies > 0").select(F.col("row").dropFields("copies").alias("row"), "copies").select("row.*", "copies")
 
 
 STAGES = [
