@@ -3,9 +3,10 @@
 Fixed cutoffs reject whole sources that merely write differently. Here every
 measure gets an upper bound from its own distribution: the third quartile plus a
 multiple of the interquartile range. Quartiles come from KLL sketches per language
-and source. Sketches merge, so a group with few documents borrows the merged
-sketch of its language, or of the whole table. The bounds are joined to the
-documents, which pass if no measure exceeds its bound.
+and source. Sketches merge, so the bounds of a whole language and of the whole table
+come from the same ones. A group's bounds lean towards those of its language, and these
+towards the table's, the more so the fewer documents it has. The bounds are joined to
+the documents, which pass if no measure exceeds its bound.
 """
 
 from __future__ import annotations
@@ -20,7 +21,8 @@ from bookflow.session import cut_lineage
 #: bounds where nearly all documents of a group share one value.
 MEASURES = {"symbols_per_word": 0.05, "duplicate_lines": 0.1, "repeated_words": 0.15, "capitals": 0.05, "word_length": 0.4}
 FENCE = 3.0
-MIN_GROUP = 200
+#: How many documents of a group weigh as much as the bounds of the group above it.
+PRIOR = 20
 
 
 def repeated_word_count(windows: Column) -> Column:
@@ -43,7 +45,8 @@ def repeated_word_count(windows: Column) -> Column:
 def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     """Add n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words and the ratios in ``MEASURES``.
 
-    Null, empty and blank texts have no words and measure 0 throughout.
+    Null, empty and blank texts have no words and measure 0 throughout. Texts are measured
+    whole, however long.
     """
     col = F.coalesce(F.col(text), F.lit(""))
     lines = F.filter(F.split(col, "\n"), lambda line: F.btrim(line, F.lit(BLANKS)) != "")
@@ -95,11 +98,14 @@ def upper_bounds(sketches: DataFrame) -> DataFrame:
     own = bounds(sketches, "lang", "source").alias("own")
     by_lang = bounds(merge_sketches(sketches, "lang"), "lang").alias("lang")
     overall = bounds(merge_sketches(sketches).where("n > 0")).first()
-    every = F.struct(*(F.lit(overall["bounds"][m] if overall else None).cast("double").alias(m) for m in MEASURES))
     joined = own.join(by_lang, F.col("own.lang").eqNullSafe(F.col("lang.lang")))
-    best = F.when(F.col("own.n") >= MIN_GROUP, F.col("own.bounds")).when(F.col("lang.n") >= MIN_GROUP, F.col("lang.bounds")).otherwise(every)
-    limits = joined.select(F.col("own.lang").alias("lang"), F.col("own.source").alias("source"), best.alias("b"))
-    return cut_lineage(limits.select("lang", "source", *(F.col(f"b.{m}").alias(f"max_{m}") for m in MEASURES)))
+
+    def leaning(level: str, m: str, above: Column) -> Column:
+        return (F.col(f"{level}.n") * F.col(f"{level}.bounds.{m}") + PRIOR * above) / (F.col(f"{level}.n") + PRIOR)
+
+    best = {m: leaning("own", m, leaning("lang", m, F.lit(overall["bounds"][m] if overall else None).cast("double"))) for m in MEASURES}
+    limits = joined.select(F.col("own.lang").alias("lang"), F.col("own.source").alias("source"), *(x.alias(f"max_{m}") for m, x in best.items()))
+    return cut_lineage(limits)
 
 
 def judge(measured: DataFrame, bounds: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ import plain
 import pytest
 from pyspark.sql import functions as F
 
-from bookflow.llm import components, decontaminate, html_text, language_id, lm_scoring, mixing, quality_classifier, quality_rules, simhash, token_rollup, url_filter
+from bookflow.llm import components, decontaminate, html_text, language_id, lm_scoring, mixing, quality_classifier, quality_rules, queries, simhash, token_rollup, url_filter
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, score string, n_words string"
 WORDS = {"en": "the of house river Stone walk green under table light".split(), "fr": "été dans maison où rivière forêt élève garçon être là".split()}
@@ -278,3 +278,48 @@ def test_rollup_counts_each_batch_once(spark, tmp_path):
     rollup.commit("2", token_rollup.deleted(counts(("a", "en", "v1", 5))).unionByName(token_rollup.revised(counts(("a", "en", "v1", 7)), counts(("a", "en", "v2", 9)))))
     rollup.commit("3", token_rollup.inserted(counts(("a", "en", "v1", 1)).limit(0)))
     assert {tuple(r) for r in rollup.totals().collect()} == {("b", None, "v1", 1, 0), ("a", "en", "v2", 1, 9)}
+
+
+def test_a_lost_commit_is_repeated_whole(spark, tmp_path, monkeypatch):
+    """The run dies after its rows are written, before they are published."""
+    rows = spark.createDataFrame([("a", "en", "v1", i) for i in range(9)], "source string, lang string, tokenizer string, tokens long").repartition(3)
+    rollup = token_rollup.TokenRollup(spark, str(tmp_path / "totals"))
+    with monkeypatch.context() as lost, pytest.raises(KeyboardInterrupt):
+        lost.setattr(rollup, "_publish", lambda *_: (_ for _ in ()).throw(KeyboardInterrupt))
+        rollup.commit("1", token_rollup.inserted(rows))
+    assert rollup.totals().count() == 0
+    rollup.commit("1", token_rollup.inserted(rows))
+    assert [tuple(r) for r in rollup.totals().collect()] == [("a", "en", "v1", 9, 36)]
+
+
+def test_rollup_follows_a_change_log(spark, tmp_path):
+    """Changes that come late, twice, or for deleted documents, in several deliveries."""
+    rng = random.Random(2)
+    changes = [(rng.randrange(12), i, rng.randrange(30), rng.choice(["insert", "version", "delete"]), rng.choice(["a", "b", None]), "en", "v1", rng.choice([None, 3, 8])) for i in range(300)]
+    changes += changes[:5]
+    log = spark.createDataFrame(changes, "batch_id long, change_id long, doc_id long, kind string, source string, lang string, tokenizer string, tokens long")
+    rollup = token_rollup.TokenRollup(spark, str(tmp_path / "totals"))
+    for upto in (3, 3, 11):
+        rollup.follow(log.where(f"batch_id <= {upto}"))
+        held = {}
+        for _, _, doc, kind, source, _, _, tokens in sorted((c for c in changes if c[0] <= upto), key=lambda c: c[1]):
+            held[doc] = None if kind == "delete" else (source, tokens or 0)
+        want = {s: [t for x in held.values() if x for source, t in [x] if source == s] for s in ("a", "b", None)}
+        assert {r.source: (r.docs, r.tokens) for r in rollup.totals().collect()} == {s: (len(t), sum(t)) for s, t in want.items() if t}
+
+
+def test_token_counts(spark):
+    df = spark.createDataFrame([(None,), ("",), ("the house",), ("the house " * 50_000,)], "text string")
+    counted = token_rollup.count_tokens(df, f"{queries.TOKENIZERS}/{queries.TOKENIZER}.tiktoken").collect()
+    assert [r.tokens for r in counted[:2]] == [0, 0] and 0 < counted[2].tokens < counted[3].tokens
+
+
+def test_bounds_change_smoothly_with_the_size_of_a_group(spark):
+    """One more document never lets a group's bounds jump."""
+    def bound(n):
+        rows = [("en", "big", 4.0 + i % 3) for i in range(300)] + [("en", "new", 12.0)] * n
+        df = spark.createDataFrame(rows, "lang string, source string, word_length double")
+        df = df.withColumns({m: F.lit(0.0) for m in quality_rules.MEASURES if m != "word_length"})
+        return quality_rules.upper_bounds(quality_rules.quartile_sketches(df)).where("source = 'new'").first().max_word_length
+
+    assert all(abs(bound(n + 1) - bound(n)) < 0.5 for n in (1, 19, 20, 199))
