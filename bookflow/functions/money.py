@@ -66,6 +66,21 @@ def moment_aggs(prefix: str, volume: Column, price: Column, condition: Column |
     ]
 
 
+def merged_moments(prefix: str) -> list[Column]:
+    """Sums of :func:`moment_aggs` over several groups, from the sums of each.
+
+    A sum that overflowed in one group stays NULL.
+    """
+
+    def exact(name: str) -> Column:
+        sums = F.col(f"{prefix}_{name}")
+        whole = F.count_if((F.col(f"{prefix}_n") > 0) & sums.isNull()) == 0
+        return F.when(whole, F.try_sum(sums)).alias(f"{prefix}_{name}")
+
+    plain = [F.sum(f"{prefix}_{name}").alias(f"{prefix}_{name}") for name in ("w", "n", "inexact", "d1", "d2")]
+    return plain + [exact(name) for name in ("s1", "a", "b", "c")]
+
+
 def _int_div(col: Column, divisor: int) -> Column:
     """Integer part of ``col / divisor`` for an integral decimal, exactly."""
     # Decimal remainder is exact; subtracting it leaves an exact multiple.

@@ -97,6 +97,7 @@ class ArchiveReplay:
     deduplicated (those of landed pages). Either or both may be given. ``stored_as`` picks the
     manifests, None takes all. ``prechecked`` names landed cycles that broke a page or item rule.
     ``held`` is the stored book that the cycles are applied to; without it the book starts empty.
+    ``by_order`` tells that ``snapshots`` are stored by order id, so that they aren't shuffled.
     """
 
     def __init__(
@@ -107,8 +108,10 @@ class ArchiveReplay:
         stored_as: str | None = "rows",
         prechecked: dict[int, str] | None = None,
         held: DataFrame | None = None,
+        by_order: bool = False,
     ):
         self.spark: SparkSession = cycles.sparkSession
+        self._place = (lambda rows: rows) if by_order else by_order_id
         self.snapshots = snapshots
         self.deduplicated = first_seen_rows
         self.prechecked = prechecked or {}
@@ -147,7 +150,7 @@ class ArchiveReplay:
         parts = []
         if self.snapshots is not None:
             wanted = self.snapshots.join(cycles.select("cycle_id"), "cycle_id", "left_semi")
-            parts.append(first_seen(by_order_id(wanted)))
+            parts.append(first_seen(self._place(wanted)))
         if self.deduplicated is not None:
             parts.append(self.deduplicated.select(*FIRST_SEEN_COLUMNS))
         return reduce(DataFrame.unionByName, parts).join(cycles, "cycle_id")
@@ -160,7 +163,7 @@ class ArchiveReplay:
         if self.snapshots is not None:
             cycles = self._cycle_table().select("cycle_id")
             narrow = self.snapshots.join(cycles, "cycle_id", "left_semi").select(*columns, missing)
-            parts.append(first_seen(by_order_id(narrow), [*columns, "missing"]))
+            parts.append(first_seen(self._place(narrow), [*columns, "missing"]))
         if self.deduplicated is not None:
             parts.append(self.deduplicated.select(*columns, missing))
         listed = small(self.polled.select("cycle_id", "region_id", F.lit(True).alias("_listed")), self._pairs_bound())

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bookflow.functions.money import best_price, moment_aggs, weighted_mean, weighted_stddev
+from bookflow.functions.money import best_price, merged_moments, moment_aggs, weighted_mean, weighted_stddev
 
 MARKET = ["type_id", "region_id", "station_id"]
 
@@ -125,8 +125,12 @@ def sell_side_stats(rows: DataFrame) -> DataFrame:
 
 def market_totals(rows: DataFrame) -> DataFrame:
     """Both sides pooled per cycle and market: volume, weighted mean and order count."""
-    m = rows.groupBy("cycle_id", *MARKET).agg(*moment_aggs("all", F.col("volume"), F.col("price")))
-    return m.select(
+    return totals_of(rows.groupBy("cycle_id", *MARKET).agg(*moment_aggs("all", F.col("volume"), F.col("price"))))
+
+
+def totals_of(moments: DataFrame) -> DataFrame:
+    """The rows of :func:`market_totals` from the moments of each cycle and market."""
+    return moments.select(
         "cycle_id",
         *MARKET,
         F.col("all_w").cast("long").alias("all_volume"),
@@ -163,6 +167,16 @@ def type_frame(rows: DataFrame) -> DataFrame:
         best_price(p, buy, highest=True).alias("max_buy"),
         best_price(p, ~buy, highest=False).alias("min_sell"),
     )
+    return _type_columns(m)
+
+
+def type_frame_of(moments: DataFrame) -> DataFrame:
+    """The rows of :func:`type_frame` from the moments of each cycle and market."""
+    merged = [*merged_moments("buy"), *merged_moments("sell"), F.max("max_buy").alias("max_buy"), F.min("min_sell").alias("min_sell")]
+    return _type_columns(moments.groupBy("cycle_id", "type_id").agg(*merged))
+
+
+def _type_columns(m: DataFrame) -> DataFrame:
     return m.select(
         "cycle_id",
         "type_id",

@@ -63,14 +63,17 @@ def with_training_share(neighbours: DataFrame, cycles: DataFrame, share: float =
 
 
 def fill_probability_model(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Probability that an open order is gone by its scanner's next good snapshot."""
+    """Probability that an open order is gone by its scanner's next good snapshot; no rows if nothing trains it."""
     replay = archive.replay_archive(spark, base_dir)
     neighbours = small(with_training_share(archive.neighbours(replay), replay.valid_table()), replay.n_cycles)
+    scores = "cycle_id long, order_id string, probability double"
     examples = cut_lineage(fill_examples(replay.valid_rows(), neighbours, replay.polled))
     stages = [
         VectorAssembler(inputCols=FEATURES, outputCol="features"),
         LogisticRegression(labelCol="label", regParam=REGULARISATION),
     ]
+    if examples.where("train").isEmpty():
+        return spark.createDataFrame([], scores)
     model = Pipeline(stages=stages).fit(examples.where("train"))
     scored = model.transform(examples.where("not train"))
     return scored.select("cycle_id", "order_id", vector_to_array("probability")[1].alias("probability"))
