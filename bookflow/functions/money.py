@@ -59,8 +59,8 @@ def moment_aggs(prefix: str, volume: Column, price: Column, condition: Column |
         F.try_sum(when(F.try_multiply(F.try_multiply(v_dec, hi), hi))).alias(f"{prefix}_a"),
         F.try_sum(when(F.try_multiply(F.try_multiply(v_dec, hi), lo))).alias(f"{prefix}_b"),
         F.try_sum(when(F.try_multiply(F.try_multiply(v_dec, lo), lo))).alias(f"{prefix}_c"),
-        # Rows whose price does not fit the tick range are summed only in double.
-        F.count_if(cond & price.isNotNull() & t.isNull()).alias(f"{prefix}_inexact"),
+        # Rows whose price does not fit the tick range are summed only in double; without volume they add nothing.
+        F.count_if(cond & price.isNotNull() & t.isNull() & (volume != 0)).alias(f"{prefix}_inexact"),
         F.sum(when(volume.cast("double") * p_double)).alias(f"{prefix}_d1"),
         F.sum(when(volume.cast("double") * p_double * p_double)).alias(f"{prefix}_d2"),
     ]

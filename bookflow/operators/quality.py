@@ -20,34 +20,26 @@ def _known(df: DataFrame, key: str, alias: str) -> DataFrame:
 def archive_quality_report(snapshots: DataFrame, item_types: DataFrame, stations: DataFrame) -> DataFrame:
     """Per archived cycle: repeats, duplicates, missing values, zero volumes, absurd prices, unknown ids.
 
-    Exact repeats are collapsed first with their multiplicity, so every
-    later step works on distinct rows; counts are weighted back.
+    A row and its exact repeats share their place in the cycle, so repeats are counted from
+    the places alone; everything else is a plain sum per cycle.
     """
-    cols = snapshots.columns
-    grouped = snapshots.groupBy(*cols).agg(F.count("*").alias("_k"))
+    place = ["cycle_id", "region_rank", "page_no", "item_pos"]
+    places = snapshots.groupBy(*place).agg(F.lit(1).alias("_one")).groupBy("cycle_id").agg(F.count("*").alias("_places"))
     types = _known(item_types, "type_id", "_t")
     known_st = _known(stations, "station_id", "_s")
-    g = grouped.join(types, grouped["type_id"] == types["_t"], "left").join(
-        known_st, grouped["station_id"] == known_st["_s"], "left"
-    )
-    k = F.col("_k")
-
-    def weighted(cond):
-        return F.coalesce(F.sum(F.when(cond, k)), F.lit(0)).cast("long")
-
-    absurd = (F.col("price") <= ABSURD_LOW) | (F.col("price") >= ABSURD_HIGH)
-    return g.groupBy("cycle_id").agg(
-        F.sum(k).cast("long").alias("rows"),
-        (F.sum(k) - F.count("*")).cast("long").alias("repeated_rows"),
-        weighted(F.col("station_id").isNull()).alias("null_station"),
-        weighted(F.col("buy").isNull()).alias("null_buy"),
-        weighted(F.col("price").isNull()).alias("null_price"),
-        weighted(F.col("volume").isNull()).alias("null_volume"),
-        weighted(F.col("volume") == 0).alias("zero_volume"),
-        weighted(absurd).alias("absurd_price"),
-        weighted(F.col("type_id").isNotNull() & F.col("_t_known").isNull()).alias("unknown_type"),
-        weighted(F.col("station_id").isNotNull() & F.col("_s_known").isNull()).alias("unknown_station"),
-    )
+    rows = snapshots.join(types, F.col("type_id") == F.col("_t"), "left").join(known_st, F.col("station_id") == F.col("_s"), "left")
+    counted = {
+        "null_station": F.col("station_id").isNull(),
+        "null_buy": F.col("buy").isNull(),
+        "null_price": F.col("price").isNull(),
+        "null_volume": F.col("volume").isNull(),
+        "zero_volume": F.col("volume") == 0,
+        "absurd_price": (F.col("price") <= ABSURD_LOW) | (F.col("price") >= ABSURD_HIGH),
+        "unknown_type": F.col("type_id").isNotNull() & F.col("_t_known").isNull(),
+        "unknown_station": F.col("station_id").isNotNull() & F.col("_s_known").isNull(),
+    }
+    sums = rows.groupBy("cycle_id").agg(F.count("*").alias("rows"), *(F.count_if(c).alias(name) for name, c in counted.items()))
+    return sums.join(places, "cycle_id").select("cycle_id", "rows", (F.col("rows") - F.col("_places")).alias("repeated_rows"), *counted)
 
 
 def unknown_references(snapshots: DataFrame, item_types: DataFrame, stations: DataFrame) -> DataFrame:
