@@ -4,6 +4,10 @@ Every stage takes a session, the documents that the one before kept, and the dat
 folder; its result is written and read again, so a lost executor repeats one stage
 at most. All stages but the last return the columns they got. The last one adds
 ``copies``: how often a training run reads the document.
+
+Null, empty and blank texts go in the first stage. Null sources and languages are groups of
+their own. Repeated rows are judged alike, and near-dedup keeps one of them, as of all ties.
+Texts are read whole, whatever their length. An empty table passes through all stages.
 """
 
 from __future__ import annotations
@@ -23,7 +27,10 @@ def packed(docs: DataFrame, *columns: str) -> DataFrame:
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules of their language and source."""
-    measured = quality_rules.measure(packed(docs, "text", "lang", "source"))
+    # The bounds need all measures first; measuring a text costs more than storing the result.
+    path = scratch_path(spark, "measured")
+    quality_rules.measure(packed(docs, "text", "lang", "source")).drop("text").write.parquet(path)
+    measured = spark.read.parquet(path)
     bounds = quality_rules.upper_bounds(quality_rules.quartile_sketches(measured))
     return quality_rules.judge(measured, bounds).where("kept").select("row.*")
 
