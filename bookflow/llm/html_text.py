@@ -1,22 +1,26 @@
 """Extract the main text of web pages with a style tree of each site.
 
-Pages of one host share templates. Their trees are merged: a node is a path of
-elements with their classes, and the merged tree counts in how many pages a node has
-which layout of children and which texts. Entropy tells templates from content. A
-node that looks alike on every page and repeats its texts has low importance and is
-cut from every page of the host. A node that varies carries content.
-
-Many branches state their role. ``nav`` and ``footer`` are never main text, however few
-pages a host has, and an ``article`` is main text wherever there is one. A class such as
-``sidebar`` is only a hint, as it may also describe the layout around the main text: it
-counts for branches with less than half of a page's text, and not for an article inside.
+Pages of one host share templates. Their whole trees are merged: a node is a path of
+elements with their classes, and the merged tree counts in how many pages the branch
+below it has which layout and which text. Entropy gives both an importance, and a branch
+is cut from every page of the host if both are low:
+
+* Its layout and its text are the same nearly everywhere, as in a menu.
+* Its layout is the same and it holds little text beside the branch with most of the text.
+  Adverts and footers are such, even if each page has another one.
+
+The roles of elements decide what the tree can't, above all on hosts with few pages.
+``nav`` and ``footer`` are never main text, and an ``article`` is main text wherever there
+is one. A class such as ``sidebar`` is only a hint, as it may also describe the layout
+around the main text: it counts for branches with less than half of a page's text, and
+not for an article inside.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -33,24 +37,30 @@ from bookflow.session import cut_lineage
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements inside a line of text; all others begin a new block.
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
-#: Elements that never hold main text.
-ASIDE = frozenset("aside audio button canvas dialog footer head iframe menu nav noscript object script select style svg template textarea title video".split())
+#: Elements whose content is no text of the page.
+UNREAD = frozenset("audio button canvas head iframe noscript object script select style svg template textarea title video".split())
+#: Elements that stand beside the main text.
+ASIDE = frozenset("aside dialog footer menu nav".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Words of a class or id that name a branch beside the main text.
 ASIDE_NAMES = frozenset("ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer masthead menu modal nav navbar navigation newsletter notice notification pagination popup promo related share sidebar social sponsor sponsored subscribe toolbar widget".split())
 ASIDE_ROLES = frozenset("alert banner complementary contentinfo dialog form menu menubar navigation search".split())
 #: Elements that a new block or item of the same kind ends.
 SELF_CLOSING = frozenset("p li dt dd tr td th option".split())
 
-#: A node is judged if it stands on so many different pages. Two that agree may hold one article twice;
-#: on few pages, only a node without any variation has an entropy this low.
+#: A branch is judged if it stands on so many different pages. Two that agree may hold one article twice;
+#: on few pages, only a branch without any variation has an entropy this low.
 MIN_PAGES = 3
 LOW_IMPORTANCE = 0.2
 
+BRANCHES = "site long, page long, node long, parent long, layout long, text long, chars long, page_chars long, holds boolean, fixed boolean"
+
 
 class Block(NamedTuple):
-    """A text with its node path and the numbers of the hinted branches around it."""
+    """A text with its node and the numbers of the hinted branches around it."""
 
-    node: str
+    node: int
+    beside: bool
     in_article: bool
     text: str
     lifted: bool  # inside an article or main element
@@ -58,25 +68,39 @@ class Block(NamedTuple):
     inner: list[int]  # hinted branches inside that element
 
 
+class Element(NamedTuple):
+    tag: str
+    node: int
+    unread: bool
+    beside: bool
+    hint: int  # its number if it is hinted, else 0
+
+
 class PageTree(HTMLParser):
-    """Reads a page into text blocks."""
+    """Reads a page into text blocks and the nodes of its site's tree; ``site`` is the root node."""
 
-    def __init__(self) -> None:
+    def __init__(self, site: int = 0) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, bool, int]] = []  # tag, node name, beside the main text, number if hinted
+        self.site = site
+        self.open: list[Element] = []
         self.blocks: list[Block] = []
-        self.children: dict[str, list[str]] = {}
+        self.parents: dict[int, int] = {}  # parents come before their children
+        self.children: dict[int, dict[str, None]] = {}
+        self.fixed: set[int] = set()  # headings and all inside an article, which aren't judged by size
         self.text: list[str] = []
-        self.hidden = self.articles = self.hints = 0
+        self.unread = self.beside = self.articles = self.mains = self.hints = 0
 
     def end_block(self) -> None:
         if self.text:
             if text := " ".join("".join(self.text).split()):
-                top = next((i for i, x in enumerate(self.open) if x[0] in ("article", "main")), len(self.open))
-                outer, inner = ([x[3] for x in part if x[3]] for part in (self.open[:top], self.open[top:]))
-                self.blocks.append(Block("/".join(x[1] for x in self.open), self.articles > 0, text, top < len(self.open), outer, inner))
+                top = next((i for i, x in enumerate(self.open) if x.tag in ("article", "main")), len(self.open))
+                outer, inner = ([x.hint for x in part if x.hint] for part in (self.open[:top], self.open[top:]))
+                self.blocks.append(Block(self.here(), self.beside > 0, self.articles > 0, text, top < len(self.open), outer, inner))
             self.text = []
 
+    def here(self) -> int:
+        return self.open[-1].node if self.open else self.site
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
             self.text.append(" ")
@@ -84,40 +108,64 @@ class PageTree(HTMLParser):
             return
         values = dict(attrs)
         named = f"{values.get('class') or ''} {values.get('id') or ''}".lower()
-        beside = tag in ASIDE or tag == "header" and not self.articles or "hidden" in values
+        unread = tag in UNREAD or "hidden" in values
+        beside = tag in ASIDE or tag == "header" and not self.articles
         hinted = tag == "form" or not ASIDE_NAMES.isdisjoint(re.split(r"[^a-z0-9]+", named)) or (values.get("role") or "").lower() in ASIDE_ROLES
         if tag in ("html", "body", "article", "main"):
-            beside = hinted = False
-        if tag in INLINE and not beside and not hinted:
+            unread = beside = hinted = False
+        if tag in INLINE and not unread and not hinted:
             return
         self.end_block()
-        if tag in SELF_CLOSING and self.open and self.open[-1][0] == tag:
+        if tag in SELF_CLOSING and self.open and self.open[-1].tag == tag:
             self.close_to(len(self.open) - 1)
         name = ".".join([tag, *sorted(set((values.get("class") or "").split()))])
-        if not self.hidden:
-            self.children.setdefault("/".join(x[1] for x in self.open), []).append(name)
+        node = digest(f"{self.here()}\n{name}")
+        if not self.unread and not unread:
+            # Repeated children count once: ten paragraphs are laid out like two.
+            self.children.setdefault(self.here(), {})[name] = None
+            self.parents.setdefault(node, self.here())
+            if self.mains or tag in HEADINGS or tag in ("article", "main"):
+                self.fixed.add(node)
         self.hints += hinted
-        self.open.append((tag, name, beside, self.hints if hinted else 0))
-        self.hidden += beside
-        self.articles += tag == "article"
+        self.open.append(Element(tag, node, unread, beside, self.hints if hinted else 0))
+        self.count(self.open[-1], 1)
 
     def handle_endtag(self, tag: str) -> None:
         for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] == tag:
+            if self.open[i].tag == tag:
                 self.end_block()
                 self.close_to(i)
                 break
 
+    def count(self, element: Element, step: int) -> None:
+        self.unread += step * element.unread
+        self.beside += step * element.beside
+        self.articles += step * (element.tag == "article")
+        self.mains += step * (element.tag in ("article", "main"))
+
     def close_to(self, depth: int) -> None:
-        for tag, _, beside, _ in self.open[depth:]:
-            self.hidden -= beside
-            self.articles -= tag == "article"
+        for element in self.open[depth:]:
+            self.count(element, -1)
         del self.open[depth:]
 
     def handle_data(self, data: str) -> None:
-        if not self.hidden:
+        if not self.unread:
             self.text.append(data)
 
+    def branches(self) -> Iterator[tuple[int, int | None, int, int, int, bool, bool]]:
+        """Every node with text below it: node, parent, layout, text, characters, holds other nodes, fixed."""
+        sizes, texts = Counter(), Counter()
+        for b in self.blocks:
+            sizes[b.node] += len(b.text)
+            texts[b.node] += digest(b.text)
+        for node, parent in reversed(self.parents.items()):
+            sizes[parent] += sizes[node]
+            texts[parent] += texts[node]
+        for node in (self.site, *self.parents):
+            if sizes[node]:
+                layout = self.children.get(node, ())
+                yield node, self.parents.get(node), digest(">".join(layout)), texts[node] % (1 << 63), sizes[node], bool(layout), node in self.fixed
+
 
 def length(blocks: list[Block]) -> int:
     return sum(len(b.text) for b in blocks)
@@ -140,87 +188,90 @@ def without_asides(blocks: list[Block]) -> list[Block]:
     return lifted if length(lifted) > length(plain) and not any(b.lifted for b in plain) else plain
 
 
-def read_page(html: str) -> PageTree:
-    tree = PageTree()
+def read_page(html: str, site: int = 0) -> PageTree:
+    tree = PageTree(site)
     tree.feed(html)
     tree.close()
     tree.end_block()
-    tree.blocks = without_asides(tree.blocks)
-    if any(b.in_article for b in tree.blocks):
-        tree.blocks = [b for b in tree.blocks if b.in_article]
     return tree
 
 
-def digest(text: str) -> int:
-    return xxhash.xxh64_intdigest(text.encode("utf-8", "surrogatepass")) >> 1
+def main_blocks(tree: PageTree, cut: Iterable[int] = (), use_roles: bool = True) -> list[Block]:
+    """The blocks of a page outside the cut branches and, by their role, not beside the main text."""
+    gone = set(cut)
+    for node, parent in tree.parents.items():
+        if parent in gone:
+            gone.add(node)
+    blocks = [b for b in tree.blocks if b.node not in gone]
+    if use_roles:
+        blocks = without_asides([b for b in blocks if not b.beside])
+        if any(b.in_article for b in blocks):
+            blocks = [b for b in blocks if b.in_article]
+    return blocks
 
 
-def node_key(host: str | None, node: str) -> int:
-    return digest(f"{host or ''}\n{node}")
+def digest(text: str) -> int:
+    return xxhash.xxh64_intdigest(text.encode("utf-8", "surrogatepass")) >> 1
 
 
-def site_style_tree(pages: DataFrame) -> DataFrame:
-    """Low-importance nodes of each page that has any: (page, nodes).
+def site_style_tree(pages: DataFrame, use_roles: bool = True) -> DataFrame:
+    """The branches of low importance of each site that has any: (site, node).
 
-    ``pages`` has host, html and page, a key that equal pages of a host share; they count
-    once. Everything is a sum over (node, feature) counts, so a host of any size is
-    merged in parallel. A node is judged among the pages it stands on, so a section's
-    template goes like one of the whole host.
+    ``pages`` has html, site, a number for the host, and page, a key that equal pages of a
+    host share; they count once. Everything is a sum over (node, feature) counts, so a
+    host of any size is merged in parallel. A branch is judged among the pages it stands
+    on, so a section's template goes like one of the whole host.
     """
 
-    def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def branches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
-            for host, page, html in zip(batch["host"].to_pylist(), batch["page"].to_pylist(), batch["html"], strict=True):
-                tree = read_page(html.as_py() or "")
-                texts: dict[str, set[str]] = {}
-                for node, _, text, *_ in tree.blocks:
-                    texts.setdefault(node, set()).add(text)
-                size = length(tree.blocks)
-                for node, own in texts.items():
-                    key = node_key(host, node)
-                    # Repeated children count once: ten paragraphs are laid out like two.
-                    layout = ">".join(dict.fromkeys(tree.children.get(node, ())))
-                    found.append((page, key, "layout", digest(layout), sum(map(len, own)), size))
-                    found += [(page, key, "text", digest(t), 0, 0) for t in own]
-            yield pa.RecordBatch.from_pylist([dict(zip(("page", "node", "kind", "feature", "chars", "page_chars"), x, strict=True)) for x in found], pa.schema([(k, pa.string() if k == "kind" else pa.int64()) for k in ("page", "node", "kind", "feature", "chars", "page_chars")]))
-
-    seen = cut_lineage(pages.select("host", "page", "html").mapInArrow(features, "page long, node long, kind string, feature long, chars long, page_chars long"))
-    counts = seen.distinct().groupBy("node", "kind", "feature").agg(F.count("*").alias("n"), F.sum("chars").alias("chars"), F.sum("page_chars").alias("page_chars"))
+            for site, page, html in zip(batch["site"].to_pylist(), batch["page"].to_pylist(), batch["html"], strict=True):
+                own = list(read_page(html.as_py() or "", site).branches())
+                found += [(site, page, *x[:5], own[0][4], *x[5:]) for x in own]
+            columns = zip(*found, strict=True) if found else [()] * 10
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64() if i < 8 else pa.bool_()) for i, c in enumerate(columns)], names=[x.split()[0] for x in BRANCHES.split(", ")])
+
+    seen = pages.select("site", "page", "html").mapInArrow(branches, BRANCHES).distinct()
+    key = ("site", "node", "parent")
+    sizes = lambda rows: [F.sum(F.when(rows, F.col(c))).alias(c) for c in ("chars", "page_chars")] + [F.max(c).alias(c) for c in ("holds", "fixed")]
+    features = seen.select(*key, "chars", "page_chars", "holds", "fixed", F.explode(F.create_map(F.lit("layout"), "layout", F.lit("text"), "text")).alias("kind", "feature"))
+    counts = features.groupBy(*key, "kind", "feature").agg(F.count("*").alias("n"), *sizes(F.lit(True)))
     of = lambda kind, value: F.sum(F.when(F.col("kind") == kind, value))
     spread = F.col("n") * F.log("n")
-    nodes = counts.groupBy("node").agg(
-        F.sum("chars").alias("chars"), F.sum("page_chars").alias("page_chars"), of("layout", F.col("n")).alias("pages"), of("layout", spread).alias("layouts"), (of("text", spread) / of("text", F.col("n"))).alias("texts")
-    )
-    base = F.log(F.col("pages"))
-    # The layouts' entropy is 0 if all pages share one, 1 if each has its own; texts of all pages have entropy 1.
-    importance = F.greatest(1 - F.col("layouts") / F.col("pages") / base, 1 - F.col("texts") / base)
-    low = cut_lineage(nodes.where(f"pages >= {MIN_PAGES} and 2 * chars < page_chars").where(importance < LOW_IMPORTANCE).select("node"))
-    return seen.where("kind = 'layout'").select("page", "node").join(small_enough(low), "node").groupBy("page").agg(F.collect_set("node").alias("nodes"))
-
-
-def extract_text(pages: DataFrame) -> DataFrame:
+    merged = counts.groupBy(*key).agg(of("layout", F.col("n")).alias("pages"), of("layout", spread).alias("layouts"), of("text", spread).alias("texts"), *sizes(F.col("kind") == "layout"))
+    # The entropy of a feature is 1 if each page has its own and 0 if all pages share one.
+    entropy = lambda shared: F.when(F.col("pages") > 1, 1 - F.col(shared) / F.col("pages") / F.log("pages")).otherwise(1.0)
+    nodes = cut_lineage(merged.withColumns({"layout": entropy("layouts"), "text": entropy("texts")}))
+
+    judged = nodes.where(f"pages >= {MIN_PAGES} and layout < {LOW_IMPORTANCE} and 2 * chars < page_chars")
+    # Where whole branches repeat, only the highest is judged: the heading of a copied article is no template.
+    varied = nodes.where("text >= 0.5").select(F.col("node").alias("parent"))
+    repeated = judged.where(f"text < {LOW_IMPORTANCE}").join(varied, "parent", "left_semi")
+    rest = nodes.where("parent is null").select("site", "chars").unionByName(repeated.select("site", (-F.col("chars")).alias("chars"))).groupBy("site").agg(F.sum("chars").alias("site_chars"))
+    main = nodes.where("holds and parent is not null").join(rest, "site").where("2 * chars >= site_chars").select("parent").distinct()
+    beside = judged.where(~F.col("fixed") if use_roles else F.lit(True)).join(main, "parent", "left_semi").join(rest, "site").where(F.col("chars") < LOW_IMPORTANCE * F.col("site_chars"))
+    return repeated.select("site", "node").union(beside.select("site", "node")).distinct()
+
+
+def extract_text(pages: DataFrame, use_roles: bool = True) -> DataFrame:
     """Add ``text``, the main text of ``html``, and ``n_chars`` to pages with url and html.
 
     Blocks stand in page order, joined by one space; white space inside a block is one
     space. Null and empty pages, and pages without main text, give an empty text. Pages
-    without a host are merged as one site. A node that holds most of the text of its pages
+    without a host are merged as one site. A branch that holds most of the text of its pages
     is never cut, so a site of copies keeps its articles. Repeated rows get equal texts;
-    an empty table stays empty.
+    an empty table stays empty. Without ``use_roles``, the style tree alone decides.
     """
     small_batches(pages.sparkSession, 200)
-    hosted = pages.withColumn("host_", url_host(F.col("url")))
-    hosted = hosted.withColumn("page_", F.xxhash64("host_", "html"))
-    cut = cut_lineage(site_style_tree(hosted.select(F.col("host_").alias("host"), F.col("page_").alias("page"), "html")))
+    hosted = pages.withColumn("site_", F.xxhash64(url_host(F.col("url"))))
+    tree = site_style_tree(hosted.select(F.col("site_").alias("site"), F.xxhash64("site_", "html").alias("page"), "html"), use_roles)
+    cut = small_enough(cut_lineage(tree.groupBy(F.col("site").alias("site_")).agg(F.collect_set("node").alias("cut_"))))
 
     @F.arrow_udf("string")
-    def main_text(html: pa.Array, hosts: pa.Array, nodes: pa.Array) -> pa.Array:
-        texts = []
-        for page, host, low in zip(html, hosts.to_pylist(), nodes.to_pylist(), strict=True):
-            dropped = set(low or ())
-            texts.append(" ".join(t for node, _, t, *_ in read_page(page.as_py() or "").blocks if not dropped or node_key(host, node) not in dropped))
-        return pa.array(texts, pa.string())
-
-    joined = hosted.drop("nodes_").join(small_enough(cut).select(F.col("page").alias("page_"), F.col("nodes").alias("nodes_")), "page_", "left")
-    extracted = joined.withColumn("text", main_text("html", "host_", "nodes_"))
-    return extracted.withColumn("n_chars", F.length("text").cast("long")).drop("host_", "page_", "nodes_")
+    def main_text(html: pa.Array, sites: pa.Array, cuts: pa.Array) -> pa.Array:
+        rows = zip(html, sites.to_pylist(), cuts.to_pylist(), strict=True)
+        return pa.array([" ".join(b.text for b in main_blocks(read_page(page.as_py() or "", site), nodes or (), use_roles)) for page, site, nodes in rows], pa.string())
+
+    extracted = hosted.drop("cut_").join(cut, "site_", "left").withColumn("text", main_text("html", "site_", "cut_"))
+    return extracted.withColumn("n_chars", F.length("text").cast("long")).drop("site_", "cut_")

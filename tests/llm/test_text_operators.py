@@ -1,6 +1,8 @@
 """Operators against plain Python versions, on made-up rows with odd ones among them."""
 
 import random
+import re
+from html import unescape
 
 import numpy as np
 import plain
@@ -259,8 +261,38 @@ def test_templates_of_small_sites_and_sections_go(spark):
     assert [r.text for r in got if r.page_id == 900] == ["Same words " + want(1)] * 5
 
 
+def test_style_tree_alone_finds_menus_adverts_and_footers(spark, data_dir):
+    """Without any knowledge of roles, pages of sites with enough pages keep exactly their article."""
+    pages = spark.read.parquet(f"{data_dir}/sf0.01/pages.parquet")
+    site = F.regexp_extract("url", "://([^/?#]*)", 1)
+    large = pages.join(pages.groupBy(site.alias("site")).count().where("count >= 3"), site == F.col("site"), "left_semi")
+
+    def article(html):
+        inner = re.search("<article>(.*?)(</article>|$)", html, re.S)[1]
+        blocks = re.split("</?(?:p|h1|footer|body|html)>", re.sub("</?b>", "", inner.replace("<br>", " ")))
+        return " ".join(" ".join(unescape(b).split()) for b in blocks if b.strip())
+
+    rows = html_text.extract_text(large, use_roles=False).select("html", "text").collect()
+    assert len(rows) > 100 and all(r.text == article(r.html) for r in rows)
+
+
+def test_copied_articles_are_no_template(spark):
+    page = "<div class=top>Site {1}</div><div class=main><h1>Copied title</h1><p>A text that every page of this site has, word for word</div>"
+    rows = [(i, f"http://copies.org/{i}", page.format(i, "ab"[i % 2] * 3)) for i in range(9)]
+    got = html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.text.partition("Copied")[2] for r in got} == {" title A text that every page of this site has, word for word"}
+    assert html_text.extract_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
+def test_very_long_and_deep_pages_are_read_whole(spark):
+    long = "<article>" + "<p>some words of text</p>" * 50_000 + "</article>"
+    deep = "<div>" * 3_000 + "deep" + "</div>" * 3_000
+    got = {r.page_id: r.text for r in html_text.extract_text(spark.createDataFrame([(1, "http://a.org/", long), (2, "http://b.org/", deep)], "page_id long, url string, html string")).collect()}
+    assert got == {1: " ".join(["some words of text"] * 50_000), 2: "deep"}
+
+
 def test_layout_names_hide_no_main_text():
-    read = lambda html: " ".join(b.text for b in html_text.read_page(html).blocks)
+    read = lambda html: " ".join(b.text for b in html_text.main_blocks(html_text.read_page(html)))
     article = "<article><h1>Head</h1><p>All that the page says</article>"
     assert read(f"<div class='layout has-sidebar'>{article}<div class=sidebar>more</div></div>") == "Head All that the page says"
     assert read(f"<form id=f><nav>menu</nav>{article}</form>") == "Head All that the page says"
