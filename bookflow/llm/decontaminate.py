@@ -2,8 +2,9 @@
 
 Every batch of documents is a shard: its words form one array, whose suffixes are
 sorted. All suffixes of the benchmark items are searched in it by bisection, which
-yields the longest verbatim matches and where they are. The benchmark is small and
-broadcast, documents never leave their partition, and nothing is shuffled.
+yields the longest verbatim matches and where they are. The benchmark is broadcast in
+parts of bounded size, one pass over the documents each; most fit into one. Documents
+never leave their partition, and nothing is shuffled.
 
 A suffix whose first words don't all occur in the benchmark can't match, so the
 array leaves it out. This loses no match and keeps the array small.
@@ -16,18 +17,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bookflow.llm.text import once, small_batches
+from bookflow.session import cut_lineage
 
 WINDOW = 10
-#: Benchmark text that is broadcast at most; larger ones must be searched in parts.
-MAX_BENCHMARK_BYTES = 256 << 20
+#: About how much benchmark text is held in memory at a time; its index takes some forty times as much.
+PART_BYTES = 16 << 20
 #: Lower-cases A-Z and turns every other ASCII character but letters and digits into a space.
 FOLD = bytes(ord(chr(c).lower()) if c >= 128 or chr(c) in string.ascii_letters + string.digits else 32 for c in range(128)) + bytes(range(128, 256))
 
-RESULT = "n_words long, n_hit long, items array<string>, matches array<struct<item:string,start:int,words:int>>"
+MATCHES = "array<struct<item:string,start:int,words:int>>"
 
 
 def item_words(text: bytes) -> list[bytes]:
@@ -114,35 +116,52 @@ def search(bench: Benchmark, texts: list[bytes]) -> list[tuple[int, int, list[st
     return found
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
+def words_inside(matches: Column) -> Column:
+    """How many words lie inside any of the matches, which may overlap."""
+    spans = F.array_sort(F.transform(matches, lambda m: F.struct(m["start"].alias("start"), (m["start"] + m["words"]).alias("end"))))
+    none = F.struct(F.lit(0).alias("end"), F.lit(0).cast("long").alias("words"))
+    longer = lambda seen, span: F.struct(F.greatest(seen["end"], span["end"]).alias("end"), (seen["words"] + F.greatest(F.lit(0), span["end"] - F.greatest(seen["end"], span["start"]))).alias("words"))
+    return F.aggregate(spans, none, longer)["words"]
+
+
+def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", part_bytes: int = PART_BYTES) -> DataFrame:
     """Add n_words, n_hit, n_items, items_sha256, contaminated and matches to every document.
 
     A match is a run of ten or more words that an item has too, or a whole item of
     fewer words. ``benchmark`` has item_id and text. Null texts have no words and match
     nothing; items with a null id count under the empty name. Repeated items and
-    documents are reported alike, and empty tables give empty or clean results.
+    documents are reported alike, and empty tables give empty or clean results. A benchmark
+    of more than ``part_bytes`` is searched in parts, with the same result.
     """
     spark = docs.sparkSession
     small_batches(spark)
-    size = benchmark.agg(F.sum(F.octet_length("text")).alias("n")).first()["n"] or 0
-    if size > MAX_BENCHMARK_BYTES:
-        raise ValueError(f"the benchmark has {size} bytes; search it in parts of {MAX_BENCHMARK_BYTES} at most")
-    items = [(r["item"], r["text"].encode("utf-8", "surrogatepass")) for r in benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item"), "text").where("text is not null").distinct().collect()]
-    shared = spark.sparkContext.broadcast(Benchmark.build(items))
-
-    @F.arrow_udf(RESULT)
-    def searched(texts: pa.Array) -> pa.Array:
-        rows = search(shared.value, [x or b"" for x in texts.cast(pa.binary()).to_pylist()])
-        kind = pa.struct([("n_words", pa.int64()), ("n_hit", pa.int64()), ("items", pa.list_(pa.string())), ("matches", pa.list_(pa.struct([("item", pa.string()), ("start", pa.int32()), ("words", pa.int32())])))])
-        return pa.array([{"n_words": n, "n_hit": h, "items": i, "matches": [{"item": a, "start": b, "words": c} for a, b, c in m]} for n, h, i, m in rows], kind)
-
-    found = docs.withColumn("leak_", once(searched)(F.col(text)))
+    items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item"), "text").where("text is not null").distinct()
+    parts = 1 + (benchmark.agg(F.sum(F.octet_length("text")).alias("n")).first()["n"] or 0) // part_bytes
+
+    def searched(part: int) -> Column:
+        rows = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(parts)) == part).collect()
+        shared = spark.sparkContext.broadcast(Benchmark.build([(r["item"], r["text"].encode("utf-8", "surrogatepass")) for r in rows]))
+
+        @F.arrow_udf(f"n_words long, matches {MATCHES}")
+        def search_texts(texts: pa.Array) -> pa.Array:
+            found = search(shared.value, [x or b"" for x in texts.cast(pa.binary()).to_pylist()])
+            kind = pa.struct([("n_words", pa.int64()), ("matches", pa.list_(pa.struct([("item", pa.string()), ("start", pa.int32()), ("words", pa.int32())])))])
+            return pa.array([{"n_words": n, "matches": [dict(zip(("item", "start", "words"), m, strict=True)) for m in matches]} for n, _, _, matches in found], kind)
+
+        return once(search_texts)(F.col(text))
+
+    found = docs.withColumn("leak_", searched(0))
+    for part in range(1, parts):
+        # Each pass is finished before the next, so workers hold one part at a time.
+        more = cut_lineage(found).withColumn("more_", searched(part))
+        found = more.withColumn("leak_", F.struct("leak_.n_words", F.concat("leak_.matches", "more_.matches").alias("matches"))).drop("more_")
+    found = found.withColumn("items_", F.array_sort(F.array_distinct("leak_.matches.item")))
     results = {
         "n_words": F.col("leak_.n_words"),
-        "n_hit": F.col("leak_.n_hit"),
-        "n_items": F.size("leak_.items").cast("long"),
-        "items_sha256": F.sha2(F.array_join("leak_.items", ","), 256),
-        "contaminated": F.col("leak_.n_hit") > 0,
-        "matches": F.col("leak_.matches"),
+        "n_hit": words_inside(F.col("leak_.matches")),
+        "n_items": F.size("items_").cast("long"),
+        "items_sha256": F.sha2(F.array_join("items_", ","), 256),
+        "contaminated": F.size("leak_.matches") > 0,
+        "matches": F.array_sort("leak_.matches"),
     }
-    return found.withColumns(results).drop("leak_")
+    return found.withColumns(results).drop("leak_", "items_")

@@ -1,8 +1,8 @@
 """Judge urls against a rule list held as a sorted array of digests.
 
-Rules name a host and the start of a path. They are written once to a file: the
-sorted 64-bit xxhash digests of all rules, then their full strings. Executors
-fetch the file and map it into memory, so workers of one machine share its pages.
+Rules name a host and the start of a path. They are written once to a file, or to
+several if there are very many: the sorted 64-bit xxhash digests of all rules, then
+their full strings. Executors fetch the file and map it into memory, so workers of one machine share its pages.
 Every url is split into the (host, path start) keys that a rule could hold; a
 vectorised binary search looks all keys of a batch up at once, and the stored
 string confirms each hit against hash collisions.
@@ -15,6 +15,7 @@ import string
 import tempfile
 from collections.abc import Iterable
 from functools import lru_cache
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +26,8 @@ from pyspark.sql import functions as F
 
 from bookflow.llm.text import lower_ascii
 
-#: Rules that one list may hold: about 1 GB on each machine at 100 bytes a rule.
-MAX_RULES = 10_000_000
+#: Rules in one file, which are sorted in memory together.
+FILE_RULES = 10_000_000
 
 
 def url_host(url: Column) -> Column:
@@ -53,8 +54,6 @@ def write_rules(rules: Iterable[tuple[str, str, str]], path: str) -> dict[str, l
             raise ValueError(f"two verdicts for {key}")
         depths.add(host.count(".") + 1)
         lengths.add(len(start))
-        if len(verdicts) > MAX_RULES:
-            raise ValueError(f"more than {MAX_RULES} rules")
     stored = sorted((xxhash.xxh64_intdigest(k.encode()), f"{v} {k}".encode()) for k, v in verdicts.items())
     with open(path, "wb") as out:
         np.array([len(stored)], np.uint64).tofile(out)
@@ -91,7 +90,7 @@ class DigestArray:
         return found
 
 
-@lru_cache(maxsize=4)
+@lru_cache(maxsize=64)
 def mapped(path: str) -> DigestArray:
     return DigestArray(path)
 
@@ -103,7 +102,7 @@ def rule_keys(host: str, path: str, depths: list[int], lengths: list[int]) -> li
     return [end + path[:n] for end in set(ends) for n in lengths if n <= len(path)]
 
 
-def judge_urls(df: DataFrame, rules: Iterable[tuple[str, str, str]], url: str = "url", default: str = "allow") -> DataFrame:
+def judge_urls(df: DataFrame, rules: Iterable[tuple[str, str, str]], url: str = "url", default: str = "allow", file_rules: int = FILE_RULES) -> DataFrame:
     """Add host, path, rule and verdict to every row.
 
     A rule fits its host and all subdomains if the path starts with the rule's; the
@@ -113,18 +112,29 @@ def judge_urls(df: DataFrame, rules: Iterable[tuple[str, str, str]], url: str =
     """
     spark: SparkSession = df.sparkSession
     folder = tempfile.mkdtemp(prefix="url-rules-")
-    name = f"url-rules-{os.urandom(6).hex()}"
-    used = write_rules(rules, os.path.join(folder, name))
-    spark.sparkContext.addFile(os.path.join(folder, name))
+    names: list[str] = []
+    depths: set[int] = set()
+    lengths: set[int] = set()
+    for some in batched(rules, file_rules):
+        names.append(f"url-rules-{os.urandom(6).hex()}")
+        used = write_rules(some, os.path.join(folder, names[-1]))
+        depths.update(used["depths"])
+        lengths.update(used["lengths"])
+        spark.sparkContext.addFile(os.path.join(folder, names[-1]))
 
     @F.arrow_udf("rule string, verdict string")
     def look_up(hosts: pa.Array, paths: pa.Array) -> pa.Array:
         keys: list[str] = []
         ends = []
         for host, path in zip(hosts.to_pylist(), paths.to_pylist(), strict=True):
-            keys += rule_keys(host, path, **used)
+            keys += rule_keys(host, path, sorted(depths), sorted(lengths))
             ends.append(len(keys))
-        hits = mapped(SparkFiles.get(name)).find(keys)
+        hits: list[tuple[str, str] | None] = [None] * len(keys)
+        for name in names:
+            for i, hit in enumerate(mapped(SparkFiles.get(name)).find(keys)):
+                if hit and hits[i] and hit != hits[i]:
+                    raise ValueError(f"two verdicts for {keys[i]}")
+                hits[i] = hits[i] or hit
         best = [max((h for h in hits[a:b] if h), key=lambda h: len(h[1]), default=(default, None)) for a, b in zip([0, *ends], ends, strict=False)]
         return pa.StructArray.from_arrays([pa.array([r for _, r in best], pa.string()), pa.array([v for v, _ in best], pa.string())], names=["rule", "verdict"])
 

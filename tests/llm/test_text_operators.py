@@ -76,6 +76,7 @@ def test_leaks(spark, docs, rows, empty):
     found = decontaminate.find_leaks(docs, bench)
     same(found, [(r[0], *plain.leaks(r[1], items)) for r in rows], ["doc_id", "n_words", "n_hit", "n_items", "items_sha256", "contaminated"])
     assert decontaminate.find_leaks(empty, bench).count() == 0
+    assert sorted(decontaminate.find_leaks(docs, bench, part_bytes=400).collect(), key=repr) == sorted(found.collect(), key=repr)
     assert decontaminate.find_leaks(docs, bench.limit(0)).where("contaminated").count() == 0
 
 
@@ -230,6 +231,8 @@ def test_url_verdicts(spark):
     got = url_filter.judge_urls(df, rules)
     assert {r.url: (r.host, r.path, r.rule, r.verdict) for r in got.collect()} == urls
     assert url_filter.judge_urls(df.limit(0), rules).count() == 0
+    in_files = url_filter.judge_urls(df, rules, file_rules=2)
+    assert {r.url: (r.host, r.path, r.rule, r.verdict) for r in in_files.collect()} == urls
 
 
 def test_colliding_digests_are_told_apart(tmp_path, monkeypatch):
