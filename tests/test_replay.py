@@ -4,8 +4,10 @@ import os
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 import bruteforce as bf
+from bookflow.operators import dedup
 from bookflow.operators.replay import ArchiveReplay
 from bookflow.sources import tables as src
 
@@ -74,3 +76,10 @@ def test_key_clash_sequence(spark):
     clash = r.id_conflicts().collect()
     assert [(c.cycle_id, c.order_id, c.region_id, c.held_region_id) for c in clash] == [(2, "x", 10, 20)]
     assert sorted((b.id, b.region_id) for b in r.book().collect()) == [("x", 10), ("y", 20)]
+
+
+def test_more_orders_make_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(dedup, "ROWS_PER_TASK", 100)
+    rows = spark.range(5_000).select(F.col("id").cast("string").alias("order_id"))
+    sizes = dedup.by_order_id(rows).groupBy(F.spark_partition_id()).count().collect()
+    assert len(sizes) > 40 and max(r["count"] for r in sizes) < 200
