@@ -4,7 +4,10 @@ import json
 import random
 from datetime import datetime
 
+import pytest
+
 from bookflow.plans.landing import LandedFeed
+from bookflow.sources.landing import chain_positions
 
 MANIFEST = "cycle_id long, scanner_id long, cycle_no int, started_at timestamp, frame_ts long, regions array<long>, stored_as string, written_at timestamp"
 PAGE = "cycle_id long, region_id long, page_no int, url string, fetched_at timestamp, body string"
@@ -115,3 +118,16 @@ def test_chains_of_any_shape(spark):
     expected = {region: walk(own) for region, own in pages.items()}
     assert positions == {(region, url): i for region, (read, _) in expected.items() for i, url in enumerate(read)}
     assert summary == {region: (len(read), 2 * len(read), ends, len(pages[region]) - len(read)) for region, (read, ends) in expected.items()} | {50: (0, 0, "no_page_one", 0)}
+
+
+@pytest.mark.parametrize("links", [{1: 2, 2: 3}, {1: 3, 3: 2}, {1: 2, 2: 1}, {2: 3}, {1: 2, 3: 4}, {1: 2, 2: 2, 3: 1}])
+def test_chain_positions_follow_the_links(spark, links):
+    pages = [(1, 1, f"u{n}", n, True, n in links, f"u{links.get(n)}") for n in (1, 2, 3)]
+    table = spark.createDataFrame(pages, "cycle_id long, region_id long, url string, page_no int, is_object boolean, has_next boolean, next_href string")
+    want, at = {}, 1
+    while at in (1, 2, 3) and at not in want:
+        want[at] = len(want)
+        at = links.get(at)
+    found = chain_positions(table).collect()
+    assert {r.url: r.chain_pos for r in found} == {f"u{n}": want.get(n) for n in (1, 2, 3)}
+    assert {r.url for r in found if r.linked} == {f"u{n}" for n, to in links.items() if to < 4}
