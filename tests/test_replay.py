@@ -83,3 +83,16 @@ def test_more_orders_make_more_tasks(spark, monkeypatch):
     rows = spark.range(5_000).select(F.col("id").cast("string").alias("order_id"))
     sizes = dedup.by_order_id(rows).groupBy(F.spark_partition_id()).count().collect()
     assert len(sizes) > 40 and max(r["count"] for r in sizes) < 200
+
+
+def test_ids_that_may_clash_are_dealt_by_count(spark, monkeypatch):
+    """However narrow their rows are, more of them make more tasks, not larger ones."""
+    monkeypatch.setattr(dedup, "ROWS_PER_TASK", 100)
+    cycles = spark.sql("select id cycle_id, 1L scanner_id, id frame_ts, array(id) regions, 'rows' stored_as from range(1, 3)")
+    snapshots = spark.sql(
+        "select c.id cycle_id, c.id region_id, 0 region_rank, 0 page_no, int(o.id) item_pos, string(o.id) order_id, 1 type_id, 1L station_id,"
+        " 1 volume_entered, 1 volume, 1 min_volume, true buy, 1D price, 'x' issued_date, '1' duration from range(1, 3) c, range(2000) o"
+    )
+    _, ids = ArchiveReplay(cycles, snapshots)._prepare()
+    sizes = [r["count"] for r in ids.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 4000 and max(sizes) < 250
