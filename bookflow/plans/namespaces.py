@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bookflow.plans.archive import book_replay, history_series
+from bookflow.plans.archive import replay_archive, store_book, store_history
 from bookflow.session import scratch_path
 from bookflow.sinks.tables import history_ddl
 from bookflow.sources.tables import BOOK
@@ -39,7 +39,12 @@ def contents(spark: SparkSession, namespaces: list[str]) -> DataFrame:
 def market_namespaces(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fill a production and a dev namespace from the archive, then set up both again, dev with a reset."""
     names = ["production", "dev"]
-    rows = {"orders": book_replay(spark, base_dir), "history": history_series(spark, base_dir)}
+    # Both tables come from one replay, so which cycles are valid is settled once.
+    replay = replay_archive(spark, base_dir)
+    rows = {
+        "orders": store_book(replay, scratch_path(spark, "order_book")).rows(),
+        "history": store_history(replay, scratch_path(spark, "market_history")),
+    }
     for namespace in names:
         set_up(spark, namespace, scratch_path(spark, namespace))
         for name, table in rows.items():
