@@ -6,6 +6,7 @@ from html import unescape
 
 import numpy as np
 import plain
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -147,6 +148,18 @@ def test_rare_contexts_keep_their_own_counts(docs, monkeypatch):
         assert a == pytest.approx(b, abs=1e-6)
 
 
+def test_texts_are_split_and_hashed_together():
+    """Equal words get equal hashes wherever they stand; words alike in their first or last letters don't."""
+    long = "x" * 64
+    texts = ["One two\tONE\n", None, "", f"{long} {long}x {long}y two", " \x0b\x1c\xa0é É a\x00 a aa", "abcdefgh abcdefghi abcdefgh1 bcdefghi", "one"]
+    words = [[*(t or "").encode().lower().split(), b"\n"] for t in texts]
+    hashes, sizes = lm_scoring.token_hashes(pa.array(texts))
+    assert sizes.tolist() == [len(w) for w in words]
+    flat = [w for own in words for w in own]
+    assert len(set(zip(flat, hashes.tolist(), strict=True))) == len(set(flat)) == len(set(hashes.tolist()))
+    assert hashes.min() >= 0 and not len(lm_scoring.token_hashes(pa.array([], pa.string()))[0])
+
+
 def test_familiar_order_scores_higher(spark):
     rng = random.Random(5)
     phrases = [[f"w{rng.randrange(400)}" for _ in range(12)] for _ in range(30)]
