@@ -160,6 +160,14 @@ def test_texts_are_split_and_hashed_together():
     assert hashes.min() >= 0 and not len(lm_scoring.token_hashes(pa.array([], pa.string()))[0])
 
 
+def test_numbers_travel_compressed():
+    numbers = np.repeat(np.arange(500, dtype=np.uint64) * 3, 40)
+    data = lm_scoring.to_bytes(numbers)
+    assert len(data) < len(numbers) / 4 and lm_scoring.plain_size(data) == 8 * len(numbers)
+    assert (lm_scoring.from_bytes(data, np.uint64) == numbers).all()
+    assert not len(lm_scoring.from_bytes(lm_scoring.to_bytes(numbers[:0]), np.uint64))
+
+
 def test_familiar_order_scores_higher(spark):
     rng = random.Random(5)
     phrases = [[f"w{rng.randrange(400)}" for _ in range(12)] for _ in range(30)]
